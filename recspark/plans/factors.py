@@ -16,6 +16,8 @@ from recspark.functions.text import fixed_decimals
 from recspark.functions.vectors import dot, norm
 from recspark.operators.scoring import top_k_scores
 from recspark.plans.news import target_keys, usable_log
+from recspark.session import work_dir
+from recspark.sinks import files
 from recspark.sources import tables
 
 # The popular news items: keys 100003, 100010, ... (first key, step, count).
@@ -203,3 +205,19 @@ def approx_similar_items(
     order = Window.partitionBy("query_key").orderBy(F.col("cosine").desc(), F.col("item_key").asc())
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= NEIGHBOURS_PER_ITEM)
     return ranked.select("query_key", F.col("rank").cast("int"), "item_key", "cosine")
+
+
+def write_recommendation_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the unseen-recommendation lines as CRLF text and return (user_key, line)."""
+    out = work_dir(spark, "recommendation_lines")
+    table = spark.read.parquet(files.write_table(recommendation_lines(spark, folder), f"{out}/table"))
+    files.write_lines(table, f"{out}/total_recommend", files.CRLF)
+    return table
+
+
+def write_export_submission(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the submission lines 'user_key,item item ...' (LF) and return (user_key, items)."""
+    out = work_dir(spark, "export_submission")
+    table = spark.read.parquet(files.write_table(export_submission(spark, folder), f"{out}/table"))
+    files.write_lines(submission_lines(table), f"{out}/submission", files.LF, column="value")
+    return table

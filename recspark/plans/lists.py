@@ -115,3 +115,10 @@ def explicit_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
 def explicit_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Count and share of each explicit rating value."""
     return profile.rating_distribution(explicit_training_rows(spark, folder))
+
+
+def parse_title_file(spark: SparkSession, folder: str) -> DataFrame:
+    """One title per film id; logs how many lines were rejected."""
+    rejected = rejected_title_lines(spark, folder).agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    log.info("parse_title_lines: rejected %d lines", rejected)
+    return parse_title_lines(spark, folder)

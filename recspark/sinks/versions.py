@@ -1,0 +1,76 @@
+"""A keyed table updated by whole-batch merges, with a log of applied batches.
+
+Each merge writes the merged table as a new version folder and then appends
+one row to a commit log naming the batch tag and the folder. Readers take
+the newest committed version, so a merge that dies half way leaves the table
+as it was. A tag already in the log is skipped, which makes re-applying a
+batch a no-op and gives a stream's ``foreachBatch`` exactly-once effect on
+replay. Nothing is ever deleted: an uncommitted attempt stays in its own
+uniquely named folder.
+
+This is the merge step a table format with MERGE support would do in place;
+it rewrites the table per batch, so batches should be coarse (a day, a
+trigger interval), not per row.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMIT_SCHEMA = "version long, tag string, folder string, note string"
+
+
+def commits(spark: SparkSession, root: str) -> DataFrame:
+    """The commit log: one row per applied batch (version, tag, folder, note)."""
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits")
+    except AnalysisException:
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+
+
+def _latest_commit(spark: SparkSession, root: str):
+    return commits(spark, root).orderBy(F.col("version").desc()).limit(1).collect()
+
+
+def is_applied(spark: SparkSession, root: str, tag: str) -> bool:
+    return commits(spark, root).where(F.col("tag") == tag).limit(1).count() > 0
+
+
+def current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version, or None before the first merge."""
+    latest = _latest_commit(spark, root)
+    return spark.read.parquet(latest[0]["folder"]) if latest else None
+
+
+def current_note(spark: SparkSession, root: str) -> str | None:
+    latest = _latest_commit(spark, root)
+    return latest[0]["note"] if latest else None
+
+
+def merge_batch(
+    spark: SparkSession,
+    root: str,
+    tag: str,
+    updates: DataFrame,
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    note: str | None = None,
+) -> bool:
+    """Apply one batch unless its tag was applied before; True when it was applied now.
+
+    ``merge(current_or_none, updates)`` returns the whole new table.
+    """
+    if is_applied(spark, root, tag):
+        return False
+    latest = _latest_commit(spark, root)
+    version = latest[0]["version"] + 1 if latest else 1
+    folder = f"{root}/v{version:08d}-{uuid.uuid4().hex}"
+    base = spark.read.parquet(latest[0]["folder"]) if latest else None
+    merge(base, updates).write.mode("errorifexists").parquet(folder)
+    row = spark.createDataFrame([(version, tag, folder, note)], COMMIT_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+    return True
