@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from recspark.functions.actions import is_tracked_action, rating_from_mask
 from recspark.operators import profile, ratings
-from recspark.plans.lists import item_dictionary, user_dictionary
+from recspark.plans.lists import ITEM_DICTIONARY_SQL, USER_DICTIONARY_SQL, item_dictionary, user_dictionary
 from recspark.plans.news import rating_matrix_wide, usable_log
 from recspark.session import work_dir
 from recspark.sinks import files
@@ -229,3 +229,70 @@ def rating_matrix_file(spark: SparkSession, folder: str) -> DataFrame:
     wide = spark.read.parquet(files.write_table(rating_matrix_wide(spark, folder), f"{out}/table"))
     files.write_csv(wide, f"{out}/csv")
     return wide
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the jobs above.
+
+# Usable log rows, the weights, and the user and item dictionaries.
+ENCODED_CTE = f"""
+WITH usable AS (
+    SELECT * FROM news_actions
+    WHERE item_key IS NOT NULL AND action IN ('view', 'deep_view', 'comment', 'collect', 'share')
+),
+weights(action, w) AS (VALUES ('view', 1), ('deep_view', 2), ('comment', 3), ('collect', 4), ('share', 5)),
+users AS ({USER_DICTIONARY_SQL}),
+items AS ({ITEM_DICTIONARY_SQL}),
+used AS (SELECT u.user_id, i.item_id, a.* FROM usable a JOIN users u USING (user_key) JOIN items i USING (item_key)),
+encoded AS (
+    SELECT user_id, item_id, CAST(SUM(w) AS INTEGER) AS rating
+    FROM (SELECT DISTINCT user_id, item_id, action FROM used) JOIN weights USING (action)
+    GROUP BY user_id, item_id
+)
+"""
+
+BUILD_USER_DICTIONARY_SQL = USER_DICTIONARY_SQL
+BUILD_ITEM_DICTIONARY_SQL = ITEM_DICTIONARY_SQL
+
+BUILD_RATINGS_SQL = ENCODED_CTE + """
+SELECT user_id, item_id, rating FROM encoded
+"""
+
+BUILD_RATINGS_TRUE_COUNTS_SQL = ENCODED_CTE + """
+SELECT user_id, item_id, CAST(SUM(w) AS INTEGER) AS rating FROM used JOIN weights USING (action) GROUP BY user_id, item_id
+"""
+
+QUARANTINE_ACTION_ROWS_SQL = f"""
+WITH users AS ({USER_DICTIONARY_SQL})
+SELECT user_key, item_key, action_ts, action, ingest_ts, client_info,
+       CASE WHEN item_key IS NULL THEN 'null_item'
+            WHEN action IS NULL THEN 'null_action'
+            WHEN action NOT IN ('view', 'deep_view', 'comment', 'collect', 'share') THEN 'unknown_action'
+            WHEN user_key NOT IN (SELECT user_key FROM users) THEN 'unknown_user'
+            WHEN item_key NOT IN (SELECT item_key FROM news_catalog) THEN 'unknown_item'
+       END AS reason
+FROM news_actions
+WHERE reason IS NOT NULL
+"""
+
+ACTION_COUNT_LINES_SQL = ENCODED_CTE + """
+SELECT user_id, item_id,
+       CAST(user_id AS VARCHAR) || '|' || CAST(item_id AS VARCHAR) || '|' || string_agg(action || ':1', '|' ORDER BY action) AS line
+FROM (SELECT DISTINCT user_id, item_id, action FROM used)
+GROUP BY user_id, item_id
+"""
+
+RATING_LINES_SQL = ENCODED_CTE + """
+SELECT user_id, item_id, CAST(user_id AS VARCHAR) || ',' || CAST(item_id AS VARCHAR) || ',' || CAST(rating AS VARCHAR) AS line
+FROM encoded
+"""
+
+PROFILE_RATINGS_SQL = ENCODED_CTE + """
+SELECT CAST(COUNT(rating) AS BIGINT) AS n, MIN(rating) AS min_rating, MAX(rating) AS max_rating,
+       AVG(rating) AS mean_rating, CAST(FLOOR(AVG(rating)) AS BIGINT) AS mean_floor,
+       CAST(MEDIAN(CAST(rating AS DOUBLE)) AS DOUBLE) AS median_rating, STDDEV_POP(rating) AS stddev_pop,
+       CAST(COUNT(*) AS DOUBLE) / NULLIF(COUNT(DISTINCT user_id), 0) AS ratings_per_user,
+       CAST(COUNT(*) AS DOUBLE) / NULLIF(COUNT(DISTINCT item_id), 0) AS ratings_per_item,
+       CAST(FLOOR(CAST(COUNT(*) AS DOUBLE) / NULLIF(COUNT(DISTINCT user_id), 0)) AS BIGINT) AS per_user_floor,
+       CAST(FLOOR(CAST(COUNT(*) AS DOUBLE) / NULLIF(COUNT(DISTINCT item_id), 0)) AS BIGINT) AS per_item_floor
+FROM encoded
+"""

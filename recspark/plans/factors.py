@@ -221,3 +221,106 @@ def write_export_submission(spark: SparkSession, folder: str) -> DataFrame:
     table = spark.read.parquet(files.write_table(export_submission(spark, folder), f"{out}/table"))
     files.write_lines(submission_lines(table), f"{out}/submission", files.LF, column="value")
     return table
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the jobs above.
+
+# Double-precision dot products of user and item vectors, seen pairs and targets.
+SCORES_CTE = """
+WITH usable AS (
+    SELECT * FROM news_actions
+    WHERE item_key IS NOT NULL AND action IN ('view', 'deep_view', 'comment', 'collect', 'share')
+),
+seen AS (SELECT DISTINCT user_key, item_key FROM usable),
+targets AS (SELECT DISTINCT split_part(line, ',', 1) AS user_key FROM target_lines),
+scores AS (
+    SELECT u.user_key, i.item_key,
+           list_dot_product(CAST(u.features AS DOUBLE[]), CAST(i.features AS DOUBLE[])) AS score
+    FROM user_factors u CROSS JOIN item_factors i
+)
+"""
+
+# The popular keys and cosines of every item pair with a popular query item.
+COSINE_CTE = """
+WITH popular AS (SELECT CAST(100003 + 7 * range AS VARCHAR) AS item_key FROM range(200)),
+v AS (
+    SELECT item_key, CAST(features AS DOUBLE[]) AS f,
+           sqrt(list_dot_product(CAST(features AS DOUBLE[]), CAST(features AS DOUBLE[]))) AS nrm
+    FROM item_factors
+),
+pairs AS (
+    SELECT q.item_key AS query_key, c.item_key,
+           CASE WHEN q.nrm = 0 OR c.nrm = 0 THEN NULL ELSE list_dot_product(q.f, c.f) / (q.nrm * c.nrm) END AS cosine,
+           CASE WHEN q.nrm = 0 OR c.nrm = 0 THEN NULL ELSE list_dot_product(c.f, q.f) / c.nrm * q.nrm END AS legacy
+    FROM v q CROSS JOIN v c
+),
+titles AS (SELECT item_key, arg_max(title, line_no) AS title FROM news_catalog GROUP BY item_key)
+"""
+
+LOOKUP_ITEM_FACTORS_SQL = """
+SELECT item_key, features, sqrt(list_dot_product(CAST(features AS DOUBLE[]), CAST(features AS DOUBLE[]))) AS norm
+FROM item_factors
+WHERE item_key IN (SELECT CAST(100003 + 7 * range AS VARCHAR) FROM range(200))
+"""
+
+PREDICT_PAIRS_FIXED_SQL = SCORES_CTE + """
+SELECT s.user_key, s.item_key, s.score AS prediction FROM scores s JOIN seen USING (user_key, item_key)
+"""
+
+RECOMMEND_TOP5_FIXED_SQL = SCORES_CTE + """
+SELECT user_key, CAST(rank AS INTEGER) AS rank, item_key, score FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY user_key ORDER BY score DESC, item_key) AS rank FROM scores
+) WHERE rank <= 5
+"""
+
+RECOMMEND_UNSEEN_FIXED_SQL = SCORES_CTE + """
+SELECT user_key, CAST(rank AS INTEGER) AS rank, item_key, score FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY user_key ORDER BY score DESC, item_key) AS rank
+    FROM scores s WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.user_key = s.user_key AND seen.item_key = s.item_key)
+) WHERE rank <= 5
+"""
+
+RECOMMEND_TARGETS_FIXED_SQL = SCORES_CTE + """
+SELECT user_key, CAST(rank AS INTEGER) AS rank, item_key, score FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY user_key ORDER BY score DESC, item_key) AS rank
+    FROM scores s
+    WHERE user_key IN (SELECT user_key FROM targets)
+      AND NOT EXISTS (SELECT 1 FROM seen WHERE seen.user_key = s.user_key AND seen.item_key = s.item_key)
+) WHERE rank <= 5
+"""
+
+RANK_ALL_ITEMS_TARGETS_SQL = SCORES_CTE + """
+SELECT user_key, CAST(ROW_NUMBER() OVER (PARTITION BY user_key ORDER BY score DESC, item_key) AS INTEGER) AS rank,
+       item_key, score
+FROM scores WHERE user_key IN (SELECT user_key FROM targets)
+"""
+
+RECOMMENDATION_LINES_SQL = "WITH recs AS (" + RECOMMEND_UNSEEN_FIXED_SQL + """)
+SELECT user_key, user_key || '|' || string_agg(item_key || ':' || printf('%.6f', score), '|' ORDER BY rank) AS line
+FROM recs GROUP BY user_key
+"""
+
+EXPORT_SUBMISSION_SQL = "WITH recs AS (" + RECOMMEND_TARGETS_FIXED_SQL + """)
+SELECT user_key, LIST(item_key ORDER BY rank) AS items FROM recs GROUP BY user_key
+"""
+
+ITEM_COSINE_FIXED_SQL = COSINE_CTE + """
+SELECT item_key, cosine FROM pairs WHERE query_key = '100003'
+"""
+
+ITEM_COSINE_LEGACY_SQL = COSINE_CTE + """
+SELECT item_key, legacy AS similarity FROM pairs WHERE query_key = '100003'
+"""
+
+SIMILAR_ITEMS_FIXED_SQL = COSINE_CTE + """
+SELECT query_key, CAST(rank AS INTEGER) AS rank, item_key, cosine FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY query_key ORDER BY cosine DESC NULLS LAST, item_key) AS rank
+    FROM pairs WHERE query_key IN (SELECT item_key FROM popular)
+) WHERE rank <= 10
+"""
+
+SIMILAR_ITEMS_NAMED_SQL = "WITH near AS (" + SIMILAR_ITEMS_FIXED_SQL + """),
+titles AS (SELECT item_key, arg_max(title, line_no) AS title FROM news_catalog GROUP BY item_key)
+SELECT n.query_key, q.title AS query_title, n.rank, n.item_key, t.title, n.cosine
+FROM near n LEFT JOIN titles t ON t.item_key = n.item_key LEFT JOIN titles q ON q.item_key = n.query_key
+"""

@@ -116,3 +116,108 @@ def precision_at_k_fixed(spark: SparkSession, folder: str) -> DataFrame:
 def map_at_k_fixed(spark: SparkSession, folder: str) -> DataFrame:
     """Mean AP at 10."""
     return ranking_means(ranking_lists_fixed(spark, folder)).select("n_users", F.col("map_at_k").alias("map_at_10"))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the jobs above.
+
+# Training and truth rows around the cutoff, held-out ratings, top-10 unseen rankings and truth.
+HOLDOUT_CTE = """
+WITH usable AS (
+    SELECT * FROM news_actions
+    WHERE item_key IS NOT NULL AND action IN ('view', 'deep_view', 'comment', 'collect', 'share')
+),
+weights(action, w) AS (VALUES ('view', 1), ('deep_view', 2), ('comment', 3), ('collect', 4), ('share', 5)),
+train AS (SELECT DISTINCT user_key, item_key FROM usable WHERE action_ts < TIMESTAMPTZ '2026-03-25 00:00:00+00'),
+truth_rows AS (SELECT * FROM usable WHERE action_ts >= TIMESTAMPTZ '2026-03-25 00:00:00+00'),
+truth AS (SELECT DISTINCT user_key, item_key FROM truth_rows),
+held_out AS (
+    SELECT user_key, item_key, CAST(SUM(w) AS INTEGER) AS rating
+    FROM (SELECT DISTINCT user_key, item_key, action FROM truth_rows) JOIN weights USING (action)
+    GROUP BY user_key, item_key
+),
+truth_lists AS (
+    SELECT user_key, LIST(item_key ORDER BY item_key) AS items, CAST(COUNT(*) AS INTEGER) AS n_items
+    FROM truth GROUP BY user_key
+),
+scores AS (
+    SELECT u.user_key, i.item_key,
+           list_dot_product(CAST(u.features AS DOUBLE[]), CAST(i.features AS DOUBLE[])) AS score
+    FROM user_factors u CROSS JOIN item_factors i
+    WHERE u.user_key IN (SELECT user_key FROM truth)
+),
+recs AS (
+    SELECT * FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY user_key ORDER BY score DESC, item_key) AS rank
+        FROM scores s
+        WHERE NOT EXISTS (SELECT 1 FROM train t WHERE t.user_key = s.user_key AND t.item_key = s.item_key)
+    ) WHERE rank <= 10
+),
+marked AS (
+    SELECT r.user_key, r.rank, r.item_key, t.item_key IS NOT NULL AS hit FROM recs r
+    LEFT JOIN truth t ON t.user_key = r.user_key AND t.item_key = r.item_key
+),
+cumulative AS (
+    SELECT *, SUM(CASE WHEN hit THEN 1 ELSE 0 END) OVER (PARTITION BY user_key ORDER BY rank) AS hits_so_far FROM marked
+),
+ap AS (
+    SELECT c.user_key, CAST(SUM(CASE WHEN hit THEN 1 ELSE 0 END) AS INTEGER) AS hits,
+           SUM(CASE WHEN hit THEN hits_so_far / rank ELSE 0 END) AS s, MAX(l.n_items) AS n_actual
+    FROM cumulative c JOIN truth_lists l USING (user_key) GROUP BY c.user_key
+)
+"""
+
+JOIN_PREDICTIONS_FIXED_SQL = HOLDOUT_CTE + """
+SELECT h.user_key, h.item_key, h.rating,
+       list_dot_product(CAST(u.features AS DOUBLE[]), CAST(i.features AS DOUBLE[])) AS prediction
+FROM held_out h JOIN user_factors u USING (user_key) JOIN item_factors i USING (item_key)
+"""
+
+REGRESSION_METRICS_FIXED_SQL = "WITH p AS (" + JOIN_PREDICTIONS_FIXED_SQL + """)
+SELECT CAST(COUNT(*) AS BIGINT) AS n, AVG(power(rating - prediction, 2)) AS mse,
+       sqrt(AVG(power(rating - prediction, 2))) AS rmse
+FROM p
+"""
+
+HOLDOUT_TRUTH_LISTS_SQL = HOLDOUT_CTE + """
+SELECT user_key, items, n_items FROM truth_lists
+"""
+
+RANKING_LISTS_FIXED_SQL = HOLDOUT_CTE + """
+SELECT r.user_key, LIST(r.item_key ORDER BY r.rank) AS predicted, MAX(l.items) AS actual
+FROM recs r JOIN truth_lists l USING (user_key) GROUP BY r.user_key
+"""
+
+AP_AT_K_FIXED_SQL = HOLDOUT_CTE + """
+SELECT user_key, hits, CASE WHEN n_actual = 0 THEN 0.0 ELSE s / LEAST(n_actual, 10) END AS ap FROM ap
+"""
+
+AP_AT_K_LEGACY_SQL = HOLDOUT_CTE + """
+, walked AS (
+    SELECT l.user_key, t.item_key, ROW_NUMBER() OVER (PARTITION BY l.user_key ORDER BY t.item_key) AS pos
+    FROM truth_lists l JOIN truth t USING (user_key)
+    WHERE l.user_key IN (SELECT user_key FROM recs)
+),
+kept AS (SELECT * FROM walked WHERE pos <= 11),
+flagged AS (
+    SELECT k.*, NOT EXISTS (SELECT 1 FROM recs r WHERE r.user_key = k.user_key AND r.item_key = k.item_key) AS miss
+    FROM kept k
+),
+running AS (
+    SELECT *, SUM(CASE WHEN miss THEN 1 ELSE 0 END) OVER (PARTITION BY user_key ORDER BY pos) AS misses FROM flagged
+)
+SELECT user_key, SUM(CASE WHEN miss THEN misses / pos ELSE 0 END) / LEAST(COUNT(*), 10) AS legacy_ap
+FROM running GROUP BY user_key
+"""
+
+MEAN_AVERAGE_PRECISION_FIXED_SQL = HOLDOUT_CTE + """
+SELECT CAST(COUNT(*) AS BIGINT) AS n_users, AVG(CASE WHEN n_actual = 0 THEN 0.0 ELSE s / n_actual END) AS map FROM ap
+"""
+
+PRECISION_AT_K_FIXED_SQL = HOLDOUT_CTE + """
+SELECT CAST(COUNT(*) AS BIGINT) AS n_users, AVG(hits / 10.0) AS precision_at_10 FROM ap
+"""
+
+MAP_AT_K_FIXED_SQL = HOLDOUT_CTE + """
+SELECT CAST(COUNT(*) AS BIGINT) AS n_users, AVG(CASE WHEN n_actual = 0 THEN 0.0 ELSE s / LEAST(n_actual, 10) END) AS map_at_10
+FROM ap
+"""

@@ -101,3 +101,29 @@ def upsert_ratings_by_day(spark: SparkSession, folder: str) -> DataFrame:
     for day in arrival_days(log_rows):
         apply_day(spark, log_rows, root, day)
     return ratings_with_dates(spark, root)
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the jobs above.
+
+INGEST_ACTION_LOG_SQL = """
+SELECT DISTINCT user_key, item_key, action_ts, action, ingest_ts, client_info,
+       CAST(DATE '1970-01-01' + CAST(floor(epoch_us(action_ts) / 86400000000) AS INTEGER) AS DATE) AS action_date
+FROM news_actions
+WHERE item_key IS NOT NULL AND action IN ('view', 'deep_view', 'comment', 'collect', 'share')
+"""
+
+UPSERT_RATINGS_BY_DAY_SQL = """
+WITH usable AS (
+    SELECT *, CAST(DATE '1970-01-01' + CAST(floor(epoch_us(ingest_ts) / 86400000000) AS INTEGER) AS DATE) AS arrived
+    FROM news_actions
+    WHERE item_key IS NOT NULL AND action IN ('view', 'deep_view', 'comment', 'collect', 'share')
+),
+weights(action, w) AS (VALUES ('view', 1), ('deep_view', 2), ('comment', 3), ('collect', 4), ('share', 5)),
+rated AS (
+    SELECT user_key, item_key, CAST(SUM(w) AS INTEGER) AS rating
+    FROM (SELECT DISTINCT user_key, item_key, action FROM usable) JOIN weights USING (action)
+    GROUP BY user_key, item_key
+),
+dated AS (SELECT user_key, item_key, MAX(arrived) AS updated_on FROM usable GROUP BY user_key, item_key)
+SELECT user_key, item_key, rating, updated_on FROM rated JOIN dated USING (user_key, item_key)
+"""

@@ -122,3 +122,73 @@ def parse_title_file(spark: SparkSession, folder: str) -> DataFrame:
     rejected = rejected_title_lines(spark, folder).agg(F.count(F.lit(1)).alias("n")).first()["n"]
     log.info("parse_title_lines: rejected %d lines", rejected)
     return parse_title_lines(spark, folder)
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the jobs above.
+
+# The ASCII white space stripped around candidate lines: space, tab, LF, VT, FF, CR.
+ASCII_SPACE_SQL = "(' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
+USER_DICTIONARY_SQL = f"""
+SELECT key AS user_key, CAST(MAX(pos) AS INTEGER) AS user_id
+FROM (SELECT trim(line, {ASCII_SPACE_SQL}) AS key, ROW_NUMBER() OVER (ORDER BY line_no) AS pos FROM candidate_lines)
+GROUP BY key
+"""
+
+ITEM_DICTIONARY_SQL = """
+SELECT item_key, CAST(MAX(pos) AS INTEGER) AS item_id
+FROM (SELECT item_key, ROW_NUMBER() OVER (ORDER BY line_no) AS pos FROM news_catalog)
+GROUP BY item_key
+"""
+
+TARGET_USER_LIST_SQL = """
+SELECT split_part(line, ',', 1) AS user_key, MIN(line_no) AS first_line, CAST(COUNT(*) AS BIGINT) AS n_lines
+FROM target_lines GROUP BY 1
+"""
+
+READ_EXPLICIT_RATINGS_SQL = """
+SELECT user_id, item_id, rating FROM movie_ratings WHERE rating IS NOT NULL
+"""
+
+PARSE_TITLE_LINES_SQL = """
+WITH f AS (SELECT line_no, string_split(line, '|') AS fields FROM title_lines)
+SELECT CAST(fields[1] AS BIGINT) AS item_id, arg_max(fields[2], line_no) AS name
+FROM f
+WHERE regexp_full_match(fields[1], '-?[0-9]+') AND TRY_CAST(fields[1] AS BIGINT) IS NOT NULL AND len(fields) >= 2
+GROUP BY 1
+"""
+
+KEY_CARDINALITY_SQL = f"""
+SELECT 'news_actions' AS source, 'user_key' AS key_name, CAST(COUNT(*) AS BIGINT) AS n_rows,
+       CAST(COUNT(*) FILTER (WHERE user_key IS NULL) AS BIGINT) AS n_null, CAST(COUNT(DISTINCT user_key) AS BIGINT) AS n_distinct
+FROM news_actions
+UNION ALL
+SELECT 'news_actions', 'item_key', COUNT(*), COUNT(*) FILTER (WHERE item_key IS NULL), COUNT(DISTINCT item_key) FROM news_actions
+UNION ALL
+SELECT 'news_catalog', 'item_key', COUNT(*), COUNT(*) FILTER (WHERE item_key IS NULL), COUNT(DISTINCT item_key) FROM news_catalog
+UNION ALL
+SELECT 'candidate_lines', 'user_key', COUNT(*), COUNT(*) FILTER (WHERE line IS NULL),
+       COUNT(DISTINCT trim(line, {ASCII_SPACE_SQL})) FROM candidate_lines
+UNION ALL
+SELECT 'target_lines', 'user_key', COUNT(*), COUNT(*) FILTER (WHERE line IS NULL), COUNT(DISTINCT split_part(line, ',', 1))
+FROM target_lines
+UNION ALL
+SELECT 'movie_ratings', 'user_id', COUNT(*), COUNT(*) FILTER (WHERE user_id IS NULL), COUNT(DISTINCT user_id) FROM movie_ratings
+UNION ALL
+SELECT 'movie_ratings', 'item_id', COUNT(*), COUNT(*) FILTER (WHERE item_id IS NULL), COUNT(DISTINCT item_id) FROM movie_ratings
+"""
+
+EXPLICIT_RATING_SUMMARY_SQL = """
+WITH r AS (SELECT * FROM movie_ratings WHERE rating IS NOT NULL)
+SELECT CAST(COUNT(rating) AS BIGINT) AS n, MIN(rating) AS min_rating, MAX(rating) AS max_rating,
+       AVG(rating) AS mean_rating, CAST(FLOOR(AVG(rating)) AS BIGINT) AS mean_floor,
+       CAST(MEDIAN(rating) AS DOUBLE) AS median_rating, STDDEV_POP(rating) AS stddev_pop,
+       CAST(COUNT(*) AS DOUBLE) / NULLIF(COUNT(DISTINCT user_id), 0) AS ratings_per_user,
+       CAST(COUNT(*) AS DOUBLE) / NULLIF(COUNT(DISTINCT item_id), 0) AS ratings_per_item
+FROM r
+"""
+
+EXPLICIT_RATING_DISTRIBUTION_SQL = """
+SELECT rating, CAST(COUNT(*) AS BIGINT) AS n, CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER () AS share
+FROM movie_ratings WHERE rating IS NOT NULL GROUP BY rating
+"""

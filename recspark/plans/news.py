@@ -139,3 +139,124 @@ def approx_top_items(spark: SparkSession, folder: str, n: int = 20) -> DataFrame
         "item_key",
         F.col("n").cast("double").alias("n_estimate"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the jobs above.
+
+# Usable log rows, the action weights and the presence-weighted ratings.
+USABLE_RATINGS_CTE = """
+WITH usable AS (
+    SELECT * FROM news_actions
+    WHERE item_key IS NOT NULL AND action IN ('view', 'deep_view', 'comment', 'collect', 'share')
+),
+weights(action, w) AS (VALUES ('view', 1), ('deep_view', 2), ('comment', 3), ('collect', 4), ('share', 5)),
+ratings AS (
+    SELECT user_key, item_key, CAST(SUM(w) AS INTEGER) AS rating
+    FROM (SELECT DISTINCT user_key, item_key, action FROM usable) JOIN weights USING (action)
+    GROUP BY user_key, item_key
+)
+"""
+
+ACTION_PRESENCE_SQL = USABLE_RATINGS_CTE + """
+SELECT DISTINCT user_key, item_key, action, CAST(1 AS BIGINT) AS n FROM usable
+"""
+
+ACTION_COUNTS_SQL = USABLE_RATINGS_CTE + """
+SELECT user_key, item_key, action, CAST(COUNT(*) AS BIGINT) AS n FROM usable GROUP BY user_key, item_key, action
+"""
+
+WEIGHTED_RATINGS_SQL = USABLE_RATINGS_CTE + """
+SELECT user_key, item_key, rating FROM ratings
+"""
+
+WEIGHTED_RATINGS_TRUE_COUNTS_SQL = USABLE_RATINGS_CTE + """
+SELECT user_key, item_key, CAST(SUM(w) AS BIGINT) AS rating
+FROM usable JOIN weights USING (action) GROUP BY user_key, item_key
+"""
+
+USER_PROFILES_SQL = USABLE_RATINGS_CTE + """
+, per_item AS (
+    SELECT user_key, item_key,
+           MAP_FROM_ENTRIES(LIST({'key': action, 'value': CAST(1 AS BIGINT)} ORDER BY action)) AS actions,
+           CAST(SUM(w) AS INTEGER) AS rating
+    FROM (SELECT DISTINCT user_key, item_key, action FROM usable) JOIN weights USING (action)
+    GROUP BY user_key, item_key
+)
+SELECT user_key, MAP_FROM_ENTRIES(LIST({'key': item_key, 'value': {'actions': actions, 'rating': rating}})) AS items
+FROM per_item GROUP BY user_key
+"""
+
+SEEN_ITEMS_SQL = USABLE_RATINGS_CTE + """
+SELECT user_key, LIST(DISTINCT item_key ORDER BY item_key) AS items FROM usable GROUP BY user_key
+"""
+
+TARGET_USER_HISTORY_SQL = USABLE_RATINGS_CTE + """
+SELECT user_key, item_key, rating FROM ratings
+WHERE user_key IN (SELECT split_part(line, ',', 1) FROM target_lines)
+"""
+
+RATING_MATRIX_WIDE_SQL = USABLE_RATINGS_CTE + """
+SELECT user_key AS "userID",
+       CAST(COALESCE(MAX(rating) FILTER (WHERE item_key = '100003'), 0) AS INTEGER) AS "100003",
+       CAST(COALESCE(MAX(rating) FILTER (WHERE item_key = '100010'), 0) AS INTEGER) AS "100010",
+       CAST(COALESCE(MAX(rating) FILTER (WHERE item_key = '100017'), 0) AS INTEGER) AS "100017",
+       CAST(COALESCE(MAX(rating) FILTER (WHERE item_key = '100024'), 0) AS INTEGER) AS "100024",
+       CAST(COALESCE(MAX(rating) FILTER (WHERE item_key = '100031'), 0) AS INTEGER) AS "100031"
+FROM ratings GROUP BY user_key
+"""
+
+RATING_SUMMARY_SQL = USABLE_RATINGS_CTE + """
+SELECT CAST(COUNT(rating) AS BIGINT) AS n, MIN(rating) AS min_rating, MAX(rating) AS max_rating,
+       CAST(AVG(rating) AS DOUBLE) AS mean_rating, CAST(FLOOR(AVG(rating)) AS BIGINT) AS mean_floor,
+       CAST(STDDEV_POP(rating) AS DOUBLE) AS stddev_pop
+FROM ratings
+"""
+
+RATING_MEDIAN_SQL = USABLE_RATINGS_CTE + """
+SELECT CAST(MEDIAN(CAST(rating AS DOUBLE)) AS DOUBLE) AS median_rating FROM ratings
+"""
+
+RATINGS_PER_ENTITY_SQL = USABLE_RATINGS_CTE + """
+, c AS (SELECT COUNT(*) AS n, COUNT(DISTINCT user_key) AS u, COUNT(DISTINCT item_key) AS i FROM ratings)
+SELECT CAST(n AS BIGINT) AS n_ratings, CAST(u AS BIGINT) AS n_users, CAST(i AS BIGINT) AS n_items,
+       CAST(n AS DOUBLE) / NULLIF(u, 0) AS ratings_per_user, CAST(n AS DOUBLE) / NULLIF(i, 0) AS ratings_per_item,
+       CAST(FLOOR(CAST(n AS DOUBLE) / NULLIF(u, 0)) AS BIGINT) AS per_user_floor,
+       CAST(FLOOR(CAST(n AS DOUBLE) / NULLIF(i, 0)) AS BIGINT) AS per_item_floor
+FROM c
+"""
+
+RATING_DISTRIBUTION_SQL = USABLE_RATINGS_CTE + """
+SELECT rating, CAST(COUNT(*) AS BIGINT) AS n, CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER () AS share
+FROM ratings GROUP BY rating
+"""
+
+USER_ACTIVITY_COUNTS_SQL = USABLE_RATINGS_CTE + """
+SELECT user_key, CAST(COUNT(*) AS BIGINT) AS n_ratings FROM ratings GROUP BY user_key
+"""
+
+ITEM_ACTIVITY_COUNTS_SQL = USABLE_RATINGS_CTE + """
+SELECT item_key, CAST(COUNT(*) AS BIGINT) AS n_ratings FROM ratings GROUP BY item_key
+"""
+
+USER_ACTIVITY_HISTOGRAM_SQL = USABLE_RATINGS_CTE + """
+, counts AS (SELECT user_key, COUNT(*) AS x FROM ratings GROUP BY user_key),
+s AS (SELECT MIN(x) AS lo, MAX(x) AS hi, COUNT(*) AS total FROM counts),
+p AS (
+    SELECT lo, hi, total,
+           CASE WHEN hi = lo THEN lo - 0.5 ELSE CAST(lo AS DOUBLE) END AS lo_d,
+           CASE WHEN hi = lo THEN hi + 0.5 ELSE CAST(hi AS DOUBLE) END AS hi_d
+    FROM s
+),
+binned AS (
+    SELECT CASE WHEN hi = lo THEN 100 ELSE LEAST((x - lo) * 200 // (hi - lo), 199) END AS bin, COUNT(*) AS n
+    FROM counts, p GROUP BY 1
+),
+grid AS (SELECT CAST(range AS INTEGER) AS bin FROM range(200))
+SELECT g.bin,
+       lo_d + g.bin * ((hi_d - lo_d) / 200.0) AS bin_lo,
+       lo_d + (g.bin + 1) * ((hi_d - lo_d) / 200.0) AS bin_hi,
+       CAST(COALESCE(b.n, 0) AS BIGINT) AS n,
+       COALESCE(b.n, 0) / (total * ((hi_d - lo_d) / 200.0)) AS density
+FROM grid g CROSS JOIN p LEFT JOIN binned b ON b.bin = g.bin
+WHERE total > 0
+"""

@@ -39,3 +39,33 @@ def stream_item_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "stream_item_daily_counts")
     jobs.start_daily_counts_stream(_log_stream(spark, folder), f"{out}/daily", f"{out}/checkpoint").awaitTermination()
     return jobs.daily_counts(spark, f"{out}/daily")
+
+
+# Reference SQL (DuckDB, tables registered as views by name): the final tables of the streams.
+
+# Usable log rows with their UTC action day.
+STREAM_CTE = """
+WITH usable AS (
+    SELECT *, CAST(DATE '1970-01-01' + CAST(floor(epoch_us(action_ts) / 86400000000) AS INTEGER) AS DATE) AS day
+    FROM news_actions
+    WHERE item_key IS NOT NULL AND action IN ('view', 'deep_view', 'comment', 'collect', 'share')
+),
+weights(action, w) AS (VALUES ('view', 1), ('deep_view', 2), ('comment', 3), ('collect', 4), ('share', 5))
+"""
+
+STREAM_RATINGS_SQL = STREAM_CTE + """
+SELECT user_key, item_key, CAST(SUM(w) AS INTEGER) AS rating
+FROM (SELECT DISTINCT user_key, item_key, action FROM usable) JOIN weights USING (action)
+GROUP BY user_key, item_key
+"""
+
+STREAM_DEDUP_ACTIONS_SQL = """
+SELECT DISTINCT user_key, item_key, action_ts, action, ingest_ts, client_info FROM news_actions
+"""
+
+STREAM_ITEM_DAILY_COUNTS_SQL = STREAM_CTE + """
+SELECT item_key, day, CAST(COUNT(*) AS BIGINT) AS n_actions,
+       CAST(COUNT(*) FILTER (WHERE action = 'view') AS BIGINT) AS n_views,
+       CAST(COUNT(DISTINCT user_key) AS BIGINT) AS n_users
+FROM usable GROUP BY item_key, day
+"""
