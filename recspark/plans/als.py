@@ -283,3 +283,11 @@ def evaluate_als_in_sample(spark: SparkSession, folder: str, depth: int = RANKIN
     errors = regression_metrics(_predict(rated, model)).select(F.col("n").alias("n_pairs"), "mse", "rmse")
     scores = _ranking_scores(model, model.userFactors, None, rated, depth).select("n_users", "map", f"precision_at_{depth}")
     return _beside(errors, scores)
+
+
+# Reference SQL (DuckDB, tables registered as views by name): the factor counts do not depend on the fit.
+MODEL_FACTOR_SIZES_SQL = "WITH r AS (" + build.BUILD_RATINGS_SQL + """)
+SELECT CAST(COUNT(DISTINCT user_id) AS BIGINT) AS n_user_factors, CAST(COUNT(DISTINCT item_id) AS BIGINT) AS n_item_factors,
+       CAST(50 AS INTEGER) AS rank
+FROM r
+"""
