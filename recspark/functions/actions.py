@@ -30,8 +30,12 @@ def is_tracked_action(action: str | Column = "action", weights: Mapping[str, int
 def is_usable_action(
     item: str | Column = "item_key", action: str | Column = "action", weights: Mapping[str, int] = ACTION_WEIGHTS
 ) -> Column:
-    """A log row that names an item and a tracked action; null-safe (false, never null)."""
-    return F.coalesce(_col(item).isNotNull() & is_tracked_action(action, weights), F.lit(False))
+    """A log row that names an item and a tracked action.
+
+    Null for a null action, which a filter treats as false; kept as a plain
+    conjunction so that both parts are pushed into the Parquet scan.
+    """
+    return _col(item).isNotNull() & is_tracked_action(action, weights)
 
 
 def action_weight(action: str | Column = "action", weights: Mapping[str, int] = ACTION_WEIGHTS) -> Column:

@@ -126,24 +126,42 @@ def top_k_scores(
 
     qblock = F.pmod(F.xxhash64("q"), F.lit(qb)).cast("int")
     cblock = F.pmod(F.xxhash64("c"), F.lit(cb)).cast("int")
-    q_rows = q.select(
-        qblock.alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("cb"), F.lit("q").alias("kind"),
-        "q", F.lit(None).cast(ctype).alias("c"), "f",
-    )
-    c_rows = c.select(
-        F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"), cblock.alias("cb"), F.lit("c").alias("kind"),
-        F.lit(None).cast(qtype).alias("q"), "c", "f",
-    )
-    parts = q_rows.unionByName(c_rows)
+    q_rows = q.select(qblock.alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("cb"), "q", "f")
+    c_rows = c.select(F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"), cblock.alias("cb"), "c", "f")
+    x_rows = None
     if exclude is not None:
         x = exclude.select(F.col(query_key).cast(qtype).alias("q"), F.col(cand_key).cast(ctype).alias("c"))
-        parts = parts.unionByName(x.select(
-            qblock.alias("qb"), cblock.alias("cb"), F.lit("x").alias("kind"), "q", "c",
-            F.lit(None).cast(ftype).alias("f"),
-        ))
-    scored = parts.groupBy("qb", "cb").applyInPandas(
-        _block_scores(metric, k), schema=f"q {qtype}, c {ctype}, score double"
+        x_rows = x.select(qblock.alias("qb"), cblock.alias("cb"), "q", "c")
+    scored = grouped_scores(q_rows, c_rows, ["qb", "cb"], k, metric=metric, exclude=x_rows)
+    return best_per_query(scored, k, query_out, cand_out, score_out)
+
+
+def grouped_scores(
+    q_rows: DataFrame, c_rows: DataFrame, groups: list[str], k: int | None, *, metric: str = "dot",
+    exclude: DataFrame | None = None,
+) -> DataFrame:
+    """Score queries against candidates of the same group; each group task keeps its best k per query.
+
+    ``q_rows`` has (groups..., q, f), ``c_rows`` (groups..., c, f) and
+    ``exclude`` optional (groups..., q, c). Returns (q, c, score) partial
+    lists; a query in several groups gets one list per group.
+    """
+    qtype = q_rows.schema["q"].dataType.simpleString()
+    ctype = c_rows.schema["c"].dataType.simpleString()
+    ftype = q_rows.schema["f"].dataType.simpleString()
+    parts = q_rows.select(*groups, F.lit("q").alias("kind"), "q", F.lit(None).cast(ctype).alias("c"), "f").unionByName(
+        c_rows.select(*groups, F.lit("c").alias("kind"), F.lit(None).cast(qtype).alias("q"), "c", F.col("f").cast(ftype))
     )
+    if exclude is not None:
+        parts = parts.unionByName(exclude.select(*groups, F.lit("x").alias("kind"), "q", "c", F.lit(None).cast(ftype).alias("f")))
+    return parts.groupBy(*groups).applyInPandas(_block_scores(metric, k), schema=f"q {qtype}, c {ctype}, score double")
+
+
+def best_per_query(scored: DataFrame, k: int | None, query_out: str, cand_out: str, score_out: str = "score") -> DataFrame:
+    """Merge partial lists: rank each query's candidates by score (nulls last, then key) and keep k.
+
+    Each (query, candidate) pair must come from one group only.
+    """
     order = Window.partitionBy("q").orderBy(F.col("score").desc_nulls_last(), F.col("c").asc())
     ranked = scored.withColumn("rank", F.row_number().over(order))
     if k is not None:

@@ -167,9 +167,20 @@ def build_ratings_job(spark: SparkSession, folder: str, true_counts: bool = Fals
     _write_quarantine(spark, folder, users, items, out)
     dicts = (users, items)
     if true_counts:
-        counts_lines, rated = true_count_lines(spark, folder, dicts), encoded_ratings_true_counts(spark, folder, dicts)
+        counts = spark.read.parquet(files.write_table(encoded_counts(spark, folder, dicts), f"{out}/action_counts"))
+        entries = F.array_sort(F.collect_list(F.struct("action", "n")))
+        grouped = counts.groupBy("user_id", "item_id").agg(entries.alias("entries"))
+        counts_lines = grouped.select(files.action_count_line("user_id", "item_id", F.col("entries")).alias("line"))
+        rated = ratings.rating_from_counts(counts, "user_id", "item_id").select(
+            "user_id", "item_id", F.col("rating").cast("int").alias("rating")
+        )
     else:
-        counts_lines, rated = action_count_lines(spark, folder, dicts), encoded_ratings(spark, folder, dicts)
+        # The pair masks are written once; the count lines and the ratings both derive from them.
+        masks = spark.read.parquet(files.write_table(encoded_masks(spark, folder, dicts), f"{out}/action_masks"))
+        counts_lines = masks.select(
+            files.action_count_line("user_id", "item_id", files.presence_entries("mask")).alias("line")
+        )
+        rated = masks.select("user_id", "item_id", rating_from_mask("mask").alias("rating"))
     files.write_lines(counts_lines, f"{out}/user_item_count", files.CRLF)
     table = spark.read.parquet(files.write_table(rated, f"{out}/ratings"))
     files.write_lines(

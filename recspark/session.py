@@ -63,10 +63,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="recspark-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    # spark.checkpoint.dir is fixed at startup; a running local session can
+    # still be given a checkpoint folder through its context.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="recspark-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
