@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,12 +61,20 @@ def ingest_action_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def day_updates(day_rows: DataFrame) -> DataFrame:
-    """One day's usable rows folded to (user_key, item_key, mask, updated_on)."""
+    """Usable rows folded to (user_key, item_key, mask, updated_on) per pair."""
     return day_rows.groupBy("user_key", "item_key").agg(
         F.bit_or(action_bit("action")).alias("mask"), F.max(utc_date("ingest_ts")).alias("updated_on")
     )
 
 
+def updates_by_arrival_day(log_rows: DataFrame) -> DataFrame:
+    """One pass over the log: each arrival day's pair updates, with the day as ``arrived``."""
+    usable = log_rows.where(is_usable_action()).withColumn("arrived", utc_date("ingest_ts"))
+    return usable.groupBy("arrived", "user_key", "item_key").agg(
+        F.bit_or(action_bit("action")).alias("mask"), F.max("arrived").alias("updated_on")
+    )
+
+
 def merge_day(base: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Insert new pairs and update changed ones: masks OR-ed, latest update date kept.
 
@@ -76,11 +85,23 @@ def merge_day(base: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 
 def apply_day(spark: SparkSession, log_rows: DataFrame, table_root: str, day) -> bool:
-    """Merge the usable rows that arrived on ``day`` (UTC) into the table; False if already applied."""
-    rows = log_rows.where(is_usable_action() & (utc_date("ingest_ts") == F.lit(day)))
+    """Merge the usable rows that arrived on ``day`` (UTC) into the table; False if already applied.
+
+    The day is selected by a range on ``ingest_ts``, which the Parquet scan
+    uses to skip row groups of other days.
+    """
+    start = datetime.combine(day, time.min, tzinfo=timezone.utc)
+    arrived = (F.col("ingest_ts") >= F.lit(start)) & (F.col("ingest_ts") < F.lit(start + timedelta(days=1)))
+    rows = log_rows.where(is_usable_action() & arrived)
     return versions.merge_batch(spark, table_root, f"day-{day.isoformat()}", day_updates(rows), merge_day)
 
 
+def apply_day_updates(spark: SparkSession, updates: DataFrame, table_root: str, day) -> bool:
+    """Merge one day's precomputed pair updates (a slice of ``updates_by_arrival_day``)."""
+    slice_ = updates.where(F.col("arrived") == F.lit(day)).drop("arrived")
+    return versions.merge_batch(spark, table_root, f"day-{day.isoformat()}", slice_, merge_day)
+
+
 def arrival_days(log_rows: DataFrame) -> list:
     """The distinct UTC arrival dates, ascending (one per calendar day, so a short list)."""
     days = log_rows.select(utc_date("ingest_ts").alias("d")).distinct().orderBy("d")
@@ -95,12 +116,19 @@ def ratings_with_dates(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def upsert_ratings_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the log one arrival day at a time, in date order, to a merged ratings table."""
-    root = f"{work_dir(spark, 'upsert_ratings_by_day')}/ratings"
-    log_rows = tables.news_actions(spark, folder)
-    for day in arrival_days(log_rows):
-        apply_day(spark, log_rows, root, day)
-    return ratings_with_dates(spark, root)
+    """Apply the log one arrival day at a time, in date order, to a merged ratings table.
+
+    The log is read once: its pair updates per arrival day are written
+    partitioned by day, and each day's merge reads only its partition.
+    """
+    out = work_dir(spark, "upsert_ratings_by_day")
+    updates = updates_by_arrival_day(tables.news_actions(spark, folder))
+    path = files.write_table(updates, f"{out}/updates_by_day", partition_by=["arrived"])
+    staged = spark.read.parquet(path)
+    days = [r["arrived"] for r in staged.select("arrived").distinct().orderBy("arrived").collect()]
+    for day in days:
+        apply_day_updates(spark, staged, f"{out}/ratings", day)
+    return ratings_with_dates(spark, f"{out}/ratings")
 
 
 # Reference SQL (DuckDB, tables registered as views by name) for the jobs above.

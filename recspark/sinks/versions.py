@@ -33,23 +33,28 @@ def commits(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-def _latest_commit(spark: SparkSession, root: str):
-    return commits(spark, root).orderBy(F.col("version").desc()).limit(1).collect()
+def _log_rows(spark: SparkSession, root: str) -> list:
+    # The log has one row per applied batch, so it is read whole.
+    return commits(spark, root).collect()
+
+
+def _latest(rows: list):
+    return max(rows, key=lambda r: r["version"]) if rows else None
 
 
 def is_applied(spark: SparkSession, root: str, tag: str) -> bool:
-    return commits(spark, root).where(F.col("tag") == tag).limit(1).count() > 0
+    return any(r["tag"] == tag for r in _log_rows(spark, root))
 
 
 def current(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed version, or None before the first merge."""
-    latest = _latest_commit(spark, root)
-    return spark.read.parquet(latest[0]["folder"]) if latest else None
+    latest = _latest(_log_rows(spark, root))
+    return spark.read.parquet(latest["folder"]) if latest else None
 
 
 def current_note(spark: SparkSession, root: str) -> str | None:
-    latest = _latest_commit(spark, root)
-    return latest[0]["note"] if latest else None
+    latest = _latest(_log_rows(spark, root))
+    return latest["note"] if latest else None
 
 
 def merge_batch(
@@ -64,12 +69,13 @@ def merge_batch(
 
     ``merge(current_or_none, updates)`` returns the whole new table.
     """
-    if is_applied(spark, root, tag):
+    rows = _log_rows(spark, root)
+    if any(r["tag"] == tag for r in rows):
         return False
-    latest = _latest_commit(spark, root)
-    version = latest[0]["version"] + 1 if latest else 1
+    latest = _latest(rows)
+    version = latest["version"] + 1 if latest else 1
     folder = f"{root}/v{version:08d}-{uuid.uuid4().hex}"
-    base = spark.read.parquet(latest[0]["folder"]) if latest else None
+    base = spark.read.parquet(latest["folder"]) if latest else None
     merge(base, updates).write.mode("errorifexists").parquet(folder)
     row = spark.createDataFrame([(version, tag, folder, note)], COMMIT_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
