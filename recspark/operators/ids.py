@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recspark.session import checkpoint_root
+
 # monotonically_increasing_id keeps the row index within a partition in its lower 33 bits.
 _ROW_BITS = 33
 
@@ -28,6 +30,11 @@ def ordinal_positions(df: DataFrame, order_col: str, position: str = "position",
     tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS)
     )
+    # The tags are read twice (sizes and rows); a reliable checkpoint in the
+    # shared folder computes the range shuffle once and keeps the tags fixed
+    # if a task is retried.
+    checkpoint_root(spark)
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
