@@ -207,9 +207,13 @@ def approx_similar_items(
     n = unit.count()
     k = clusters or max(1, round(math.sqrt(n)))
     probes = probes or max(1, math.ceil(probe_share * k))
+    # The centres are trained on a sample of about 64 vectors per cluster;
+    # every item is then assigned to its nearest centre.
+    share = min(1.0, 64.0 * k / max(n, 1))
+    training = unit if share >= 1.0 else unit.sample(fraction=share, seed=seed)
     model = KMeans(
         k=k, seed=seed, featuresCol="unit", predictionCol="cluster", distanceMeasure="cosine", maxIter=20
-    ).fit(unit)
+    ).fit(training)
     # One row per cluster centre; their number is the k chosen above.
     centres = spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "cluster int, features array<double>"
