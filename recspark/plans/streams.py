@@ -41,6 +41,14 @@ def stream_item_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.daily_counts(spark, f"{out}/daily")
 
 
+def closed_item_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The (item, day) counts the daily stream has closed: days that ended four or more days
+    before the latest action time it saw, which later rows can no longer change."""
+    out = work_dir(spark, "closed_item_daily_counts")
+    jobs.start_daily_counts_stream(_log_stream(spark, folder), f"{out}/daily", f"{out}/checkpoint").awaitTermination()
+    return jobs.closed_daily_counts(spark, f"{out}/daily")
+
+
 # Reference SQL (DuckDB, tables registered as views by name): the final tables of the streams.
 
 # Usable log rows with their UTC action day.
@@ -69,3 +77,13 @@ SELECT item_key, day, CAST(COUNT(*) AS BIGINT) AS n_actions,
        CAST(COUNT(DISTINCT user_key) AS BIGINT) AS n_users
 FROM usable GROUP BY item_key, day
 """
+
+CLOSED_ITEM_DAILY_COUNTS_SQL = STREAM_CTE + """
+, mark AS (SELECT MAX(epoch_us(action_ts)) - 4 * 86400000000 AS wm FROM usable)
+SELECT item_key, day, CAST(COUNT(*) AS BIGINT) AS n_actions,
+       CAST(COUNT(*) FILTER (WHERE action = 'view') AS BIGINT) AS n_views,
+       CAST(COUNT(DISTINCT user_key) AS BIGINT) AS n_users
+FROM usable
+WHERE (CAST(day - DATE '1970-01-01' AS BIGINT) + 1) * 86400000000 <= (SELECT wm FROM mark)
+GROUP BY item_key, day
+"""
