@@ -33,7 +33,7 @@ def usable_actions(
 def action_presence(log: DataFrame, user: str = "user_key", item: str = "item_key", action: str = "action") -> DataFrame:
     """Distinct (user, item, action) triples, each with n = 1.
 
-    This is how the original preprocessing counter behaves: a repeated
+    This is how the legacy preprocessing counter behaves: a repeated
     action never raises its count above one.
     """
     return log.groupBy(user, item, action).agg(F.lit(1).cast("bigint").alias("n"))

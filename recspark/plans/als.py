@@ -277,7 +277,7 @@ def evaluate_als_holdout(spark: SparkSession, folder: str, cutoff: datetime = CU
 
 
 def evaluate_als_in_sample(spark: SparkSession, folder: str, depth: int = RANKING_DEPTH) -> DataFrame:
-    """Fit on all ratings and score against the same ratings, as the original evaluation did:
+    """Fit on all ratings and score against the same ratings, as the legacy evaluation did:
     MSE, RMSE, and MAP and precision@10 of each user's top items, rated ones included."""
     out, rated, model = _news_model(spark, folder, "evaluate_als_in_sample")
     errors = regression_metrics(_predict(rated, model)).select(F.col("n").alias("n_pairs"), "mse", "rmse")

@@ -139,7 +139,7 @@ def item_cosine_fixed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_cosine_legacy(spark: SparkSession, folder: str) -> DataFrame:
-    """The original unparenthesized similarity dot(v, q) / |v| * |q| = cosine * |q|^2."""
+    """The legacy unparenthesized similarity dot(v, q) / |v| * |q| = cosine * |q|^2."""
     scored = top_k_scores(
         _query_item(spark, folder), tables.item_factors(spark, folder), "item_key", "item_key", None,
         metric="legacy_cosine", query_out="query_key", cand_out="item_key", score_out="similarity",

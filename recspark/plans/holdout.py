@@ -86,7 +86,7 @@ def ap_at_k_fixed(spark: SparkSession, folder: str, k: int = RANKING_DEPTH) -> D
 
 
 def ap_at_k_legacy(spark: SparkSession, folder: str, k: int = RANKING_DEPTH) -> DataFrame:
-    """The original per-user score at k, kept to compare with recorded runs."""
+    """The legacy per-user score at k, kept to compare with recorded runs."""
     lists = ranking_lists_fixed(spark, folder)
     return lists.select("user_key", ranking.legacy_average_precision("predicted", "actual", k).alias("legacy_ap"))
 

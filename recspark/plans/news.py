@@ -29,7 +29,7 @@ def news_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def action_presence(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct (user, item, action) triples with n = 1, as the original counter behaves."""
+    """Distinct (user, item, action) triples with n = 1, as the legacy counter behaves."""
     return ratings.action_presence(usable_log(spark, folder))
 
 
