@@ -45,8 +45,10 @@ def closed_item_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The (item, day) counts the daily stream has closed: days that ended four or more days
     before the latest action time it saw, which later rows can no longer change."""
     out = work_dir(spark, "closed_item_daily_counts")
-    jobs.start_daily_counts_stream(_log_stream(spark, folder), f"{out}/daily", f"{out}/checkpoint").awaitTermination()
-    return jobs.closed_daily_counts(spark, f"{out}/daily")
+    jobs.start_daily_counts_stream(
+        _log_stream(spark, folder), f"{out}/daily", f"{out}/checkpoint", closed_root=f"{out}/closed"
+    ).awaitTermination()
+    return jobs.closed_daily_counts(spark, f"{out}/closed")
 
 
 # Reference SQL (DuckDB, tables registered as views by name): the final tables of the streams.

@@ -80,3 +80,30 @@ def merge_batch(
     row = spark.createDataFrame([(version, tag, folder, note)], COMMIT_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
     return True
+
+
+def append_batch(spark: SparkSession, root: str, tag: str, rows: DataFrame, note: str | None = None) -> bool:
+    """Append one batch of rows as its own folder unless its tag was applied; True when appended now.
+
+    Readers see only committed folders (``appended``), so a batch that dies
+    before its commit row is never read, and its replay writes a new folder.
+    """
+    log = _log_rows(spark, root)
+    if any(r["tag"] == tag for r in log):
+        return False
+    latest = _latest(log)
+    version = latest["version"] + 1 if latest else 1
+    folder = f"{root}/v{version:08d}-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(folder)
+    spark.createDataFrame([(version, tag, folder, note)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{root}/_commits"
+    )
+    return True
+
+
+def appended(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All committed rows of an append-only table."""
+    folders = [r["folder"] for r in _log_rows(spark, root)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)

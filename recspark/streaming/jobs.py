@@ -11,9 +11,8 @@
 * ``start_daily_counts_stream`` counts actions per item and day of action
   time. It keeps per (item, day, user) counts in a versioned table, which
   gives exact distinct users and accepts late rows of any age; each commit
-  records a watermark four days behind the latest action time seen, and
-  ``closed_daily_counts`` returns only the days behind it, which can no
-  longer change.
+  records a watermark four days behind the latest action time seen, and the
+  days that fall behind it are appended once to a table of closed days.
 
 All merges and sums are order-independent, so results do not depend on how
 rows are batched.
@@ -93,15 +92,24 @@ def merge_daily(base: DataFrame | None, updates: DataFrame) -> DataFrame:
     )
 
 
+DAILY_SCHEMA = "item_key string, day date, n_actions bigint, n_views bigint, n_users bigint"
+_DAY_US = 86_400_000_000
+
+
 def start_daily_counts_stream(
     log_stream: DataFrame, table_root: str, checkpoint: str, lateness: timedelta = DAILY_LATENESS,
-    available_now: bool = True, processing_time: str | None = None,
+    available_now: bool = True, processing_time: str | None = None, closed_root: str | None = None,
 ) -> StreamingQuery:
-    """Maintain per item, day and user action counts of the streamed log."""
+    """Maintain per item, day and user action counts of the streamed log.
+
+    With ``closed_root``, each micro-batch also appends the days that closed
+    in it (ended at or before the new watermark, after the previous one) to
+    an append-only table, so every day is emitted once when it can no longer
+    change, also across restarts.
+    """
     usable = log_stream.where(is_usable_action()).select(
         "item_key", utc_date("action_ts").alias("day"), "user_key", "action", "action_ts"
     )
-
     lateness_us = int(lateness.total_seconds() * 1_000_000)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -113,16 +121,35 @@ def start_daily_counts_stream(
         previous = versions.current_note(spark, table_root)
         marks = [int(m) for m in (previous, None if latest is None else latest - lateness_us) if m is not None]
         note = str(max(marks)) if marks else None
-        versions.merge_batch(spark, table_root, f"batch-{batch_id}", updates, merge_daily, note=note)
+        tag = f"batch-{batch_id}"
+        versions.merge_batch(spark, table_root, tag, updates, merge_daily, note=note)
+        if closed_root:
+            emit_closed_days(spark, table_root, closed_root, tag)
 
     return _start(usable, checkpoint, available_now, processing_time, foreachBatch=apply)
 
 
+def _day_end_us() -> F.Column:
+    return (F.unix_date("day").cast("long") + 1) * F.lit(_DAY_US)
+
+
+def emit_closed_days(spark: SparkSession, table_root: str, closed_root: str, tag: str) -> bool:
+    """Append the days closed since the last emission; a replayed tag appends nothing."""
+    mark = versions.current_note(spark, table_root)
+    emitted_to = versions.current_note(spark, closed_root)
+    if versions.is_applied(spark, closed_root, tag) or mark is None:
+        return False
+    newly = daily_counts(spark, table_root).where(_day_end_us() <= F.lit(int(mark)))
+    if emitted_to is not None:
+        newly = newly.where(_day_end_us() > F.lit(int(emitted_to)))
+    return versions.append_batch(spark, closed_root, tag, newly, note=mark)
+
+
 def daily_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """Per (item_key, day): n_actions, n_views and distinct n_users so far."""
     table = versions.current(spark, table_root)
     if table is None:
-        return spark.createDataFrame([], "item_key string, day date, n_actions bigint, n_views bigint, n_users bigint")
+        return spark.createDataFrame([], DAILY_SCHEMA)
     return table.groupBy("item_key", "day").agg(
         F.sum("n").cast("bigint").alias("n_actions"),
         F.sum("n_views").cast("bigint").alias("n_views"),
@@ -130,15 +157,6 @@ def daily_counts(spark: SparkSession, table_root: str) -> DataFrame:
     )
 
 
-def closed_daily_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """The days that can no longer change: those that ended at or before the recorded watermark.
-
-    The watermark (microseconds since the epoch) trails the latest action
-    time seen by the allowed lateness.
-    """
-    mark = versions.current_note(spark, table_root)
-    counts = daily_counts(spark, table_root)
-    if not mark:
-        return counts.limit(0)
-    day_end_us = (F.unix_date("day").cast("long") + 1) * F.lit(86_400_000_000)
-    return counts.where(day_end_us <= F.lit(int(mark)))
+def closed_daily_counts(spark: SparkSession, closed_root: str) -> DataFrame:
+    """The emitted days: each (item_key, day) once, as it stood when its day closed."""
+    return versions.appended(spark, closed_root, DAILY_SCHEMA)

@@ -67,18 +67,23 @@ def test_dedup_stream_writes_each_row_once(spark, staged):
 
 def test_daily_counts_stream_matches_batch_and_closes_old_days(spark, staged):
     log, slices, scratch = staged
-    for write in slices:
-        write()
-    stream = action_log_stream(spark, flat_landing(f"{scratch}/landing"), max_files_per_trigger=1)
-    run(jobs.start_daily_counts_stream(stream, f"{scratch}/daily", f"{scratch}/cp"))
+    slices[0]()
+    landing = flat_landing(f"{scratch}/landing")
+    paths = dict(table_root=f"{scratch}/daily", checkpoint=f"{scratch}/cp", closed_root=f"{scratch}/closed")
+    run(jobs.start_daily_counts_stream(action_log_stream(spark, landing, max_files_per_trigger=1), **paths))
+    slices[1]()
+    slices[2]()
+    run(jobs.start_daily_counts_stream(action_log_stream(spark, landing, max_files_per_trigger=1), **paths))
     got = {(r[0], r[1]): tuple(r[2:]) for r in jobs.daily_counts(spark, f"{scratch}/daily").collect()}
     usable = ratings.usable_actions(log).withColumn("day", F.to_date(F.col("action_ts")))
     want_rows = usable.groupBy("item_key", "day").agg(
         F.count(F.lit(1)), F.count_if(F.col("action") == "view"), F.count_distinct("user_key")
     ).collect()
     assert got == {(r[0], r[1]): tuple(r[2:]) for r in want_rows}
-    closed = jobs.closed_daily_counts(spark, f"{scratch}/daily").collect()
-    assert 0 < len(closed) < len(got)
+    closed = jobs.closed_daily_counts(spark, f"{scratch}/closed").collect()
+    keys = [(r[0], r[1]) for r in closed]
+    assert 0 < len(keys) < len(got)
+    assert len(keys) == len(set(keys))
     assert all(got[(r[0], r[1])] == tuple(r[2:]) for r in closed)
 
 
