@@ -44,8 +44,10 @@ def write_clean_actions(clean: DataFrame, path: str) -> str:
     ``clean``, so writing the same input again leaves the same table and
     never appends a second copy.
     """
-    clean.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    clean.repartition("action_date").write.mode("overwrite").partitionBy("action_date").parquet(path)
+    # Rebalancing clusters rows by date for few files per date, and lets
+    # adaptive execution split a large date over several tasks.
+    writer = clean.hint("rebalance", "action_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("action_date").parquet(path)
     return path
 
 

@@ -28,6 +28,9 @@ def write_lines(lines: DataFrame, path: str, line_sep: str = CRLF, column: str =
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
     """Write a Parquet table."""
+    if partition_by:
+        # Few files per partition value; adaptive execution splits large values over several tasks.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
