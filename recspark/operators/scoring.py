@@ -170,3 +170,99 @@ def best_per_query(scored: DataFrame, k: int | None, query_out: str, cand_out: s
         F.col("q").alias(query_out), F.col("rank").cast("int").alias("rank"),
         F.col("c").alias(cand_out), F.col("score").alias(score_out),
     )
+
+
+def _rank_counts():
+    def count(pdf: pd.DataFrame) -> pd.DataFrame:
+        kind = pdf["kind"].to_numpy()
+        qs, cs, xs = pdf[kind == "q"], pdf[kind == "c"], pdf[kind == "x"]
+        if len(xs) == 0:
+            return pd.DataFrame({"q": xs["q"].to_numpy(), "c": xs["c"].to_numpy(), "above": np.zeros(0, dtype=np.int64)})
+        if len(qs) == 0 or len(cs) == 0:
+            return pd.DataFrame({"q": xs["q"].to_numpy(), "c": xs["c"].to_numpy(), "above": np.zeros(len(xs), dtype=np.int64)})
+        ckeys = cs["c"].to_numpy()
+        qkeys = qs["q"].to_numpy()
+        scores = np.stack(qs["f"].to_numpy()).astype(np.float64) @ np.stack(cs["f"].to_numpy()).astype(np.float64).T
+        qpos = pd.Series(np.arange(len(qkeys)), index=pd.Index(qkeys)).reindex(xs["q"].to_numpy()).to_numpy()
+        keep = ~np.isnan(qpos)
+        above = np.zeros(len(xs), dtype=np.int64)
+        if keep.any():
+            rows = scores[qpos[keep].astype(np.int64)]
+            target = xs["s"].to_numpy()[keep][:, None]
+            key = xs["c"].to_numpy()[keep][:, None]
+            other = ckeys[None, :] != key
+            higher = (rows > target) | ((rows == target) & (ckeys[None, :] < key))
+            above[keep] = (higher & other).sum(axis=1)
+        return pd.DataFrame({"q": xs["q"].to_numpy(), "c": xs["c"].to_numpy(), "above": above})
+
+    return count
+
+
+def pair_ranks(
+    queries: DataFrame,
+    candidates: DataFrame,
+    pairs: DataFrame,
+    query_key: str,
+    cand_key: str,
+    *,
+    features: str = "features",
+    block_size: int = 1024,
+) -> DataFrame:
+    """The full-list rank of given (query, candidate) pairs, without ranking every candidate.
+
+    A pair's rank is 1 + the number of candidates whose dot product with the
+    query is higher, or equal with a smaller key: its position if every
+    candidate were ranked for that query. Each pair's own score is computed
+    once; its (query block, candidate block) tasks count the candidates
+    above it, and the counts are summed. Output rows are the pairs, not
+    queries x candidates. Returns (query_key, cand_key, rank); pairs whose
+    query or candidate has no vector are dropped.
+    """
+    from recspark.functions.vectors import dot
+
+    qtype = queries.schema[query_key].dataType.simpleString()
+    ctype = candidates.schema[cand_key].dataType.simpleString()
+    ftype = queries.schema[features].dataType.simpleString()
+    q = queries.select(F.col(query_key).alias("q"), F.col(features).alias("f"))
+    c = candidates.select(F.col(cand_key).alias("c"), F.col(features).cast(ftype).alias("f"))
+    nq, nc = q.count(), c.count()
+    qb, cb = _block_count(nq, block_size), _block_count(nc, block_size)
+    qblock = F.pmod(F.xxhash64("q"), F.lit(qb)).cast("int")
+    cblock = F.pmod(F.xxhash64("c"), F.lit(cb)).cast("int")
+    scored = (
+        pairs.select(F.col(query_key).cast(qtype).alias("q"), F.col(cand_key).cast(ctype).alias("c"))
+        .join(q.withColumnRenamed("f", "qf"), "q")
+        .join(c.withColumnRenamed("f", "cf"), "c")
+        .select("q", "c", dot("qf", "cf").alias("s"))
+    )
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("cb")
+    parts = (
+        q.select(qblock.alias("qb"), every_block, F.lit("q").alias("kind"), "q",
+                 F.lit(None).cast(ctype).alias("c"), F.lit(None).cast("double").alias("s"), "f")
+        .unionByName(c.select(F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"), cblock.alias("cb"),
+                              F.lit("c").alias("kind"), F.lit(None).cast(qtype).alias("q"), "c",
+                              F.lit(None).cast("double").alias("s"), "f"))
+        .unionByName(scored.select(qblock.alias("qb"), every_block, F.lit("x").alias("kind"), "q", "c", "s",
+                                   F.lit(None).cast(ftype).alias("f")))
+    )
+    counts = parts.groupBy("qb", "cb").applyInPandas(_rank_counts(), schema=f"q {qtype}, c {ctype}, above long")
+    return counts.groupBy("q", "c").agg((F.sum("above") + 1).alias("rank")).select(
+        F.col("q").alias(query_key), F.col("c").alias(cand_key), "rank"
+    )
+
+
+def ranking_scores_from_ranks(ranks: DataFrame, user: str, k: int = 10) -> DataFrame:
+    """n_users, MAP over whole rankings and precision@k from the full-list ranks of each user's relevant items.
+
+    For a user with relevant items at ranks r_1 < r_2 < ..., AP is the mean
+    of i / r_i; precision@k counts the relevant ranks up to k, divided by k.
+    """
+    position = F.row_number().over(Window.partitionBy(user).orderBy("rank"))
+    per_item = ranks.select(user, "rank", position.alias("i"))
+    per_user = per_item.groupBy(user).agg(
+        F.avg(F.col("i") / F.col("rank")).alias("ap"),
+        (F.count_if(F.col("rank") <= k) / F.lit(float(k))).alias("precision"),
+    )
+    return per_user.agg(
+        F.count(F.lit(1)).alias("n_users"), F.avg("ap").alias("map"), F.avg("precision").alias(f"precision_at_{k}")
+    )

@@ -24,7 +24,7 @@ from recspark.functions import ranking
 from recspark.functions.text import before_first_comma, fixed_decimals
 from recspark.functions.vectors import dot
 from recspark.operators import ids, ratings
-from recspark.operators.scoring import top_k_scores
+from recspark.operators.scoring import pair_ranks, ranking_scores_from_ranks, top_k_scores
 from recspark.plans import build, lists
 from recspark.plans.factors import ranked_lists, submission_lines
 from recspark.plans.holdout import CUTOFF, RANKING_DEPTH, regression_metrics
@@ -278,10 +278,21 @@ def evaluate_als_holdout(spark: SparkSession, folder: str, cutoff: datetime = CU
 
 def evaluate_als_in_sample(spark: SparkSession, folder: str, depth: int = RANKING_DEPTH) -> DataFrame:
     """Fit on all ratings and score against the same ratings, as the legacy evaluation did:
-    MSE, RMSE, and MAP and precision@10 of each user's top items, rated ones included."""
+    MSE and RMSE, and MAP over each user's ranking of every item and precision@10, with
+    rated items as the relevant ones.
+
+    The full rankings are never built: each rated pair's position among all
+    items is counted inside the scoring blocks, so the work output is one
+    row per rating rather than one per user and item.
+    """
     out, rated, model = _news_model(spark, folder, "evaluate_als_in_sample")
     errors = regression_metrics(_predict(rated, model)).select(F.col("n").alias("n_pairs"), "mse", "rmse")
-    scores = _ranking_scores(model, model.userFactors, None, rated, depth).select("n_users", "map", f"precision_at_{depth}")
+    ranks = pair_ranks(
+        model.userFactors, model.itemFactors.withColumnRenamed("id", "item_id"),
+        rated.select(F.col("user_id").alias("id"), "item_id"), "id", "item_id",
+    )
+    ranks = spark.read.parquet(files.write_table(ranks, f"{out}/rated_item_ranks"))
+    scores = ranking_scores_from_ranks(ranks, "id", depth)
     return _beside(errors, scores)
 
 

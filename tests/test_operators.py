@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recspark.functions import ranking
 from recspark.functions.text import strip_ascii
 from recspark.operators import ids, profile, ratings
-from recspark.operators.scoring import top_k_scores
+from recspark.operators.scoring import pair_ranks, ranking_scores_from_ranks, top_k_scores
 from recspark.sinks import files, versions
 
 # A made-up action log: user, item, an unused field, action.
@@ -243,3 +243,26 @@ def test_versioned_merge_skips_applied_tags(spark, scratch):
     assert not versions.merge_batch(spark, root, "a", two, merge_masks)
     got = {(r[0], r[1]): r[2] for r in versions.current(spark, root).collect()}
     assert got == {("u", "i"): 5, ("v", "i"): 2}
+
+
+def test_pair_ranks_equal_positions_in_full_rankings(spark):
+    rng = random.Random(1)
+    users = spark.createDataFrame([(i, [rng.uniform(-1, 1) for _ in range(6)]) for i in range(120)], "id int, features array<float>")
+    items = spark.createDataFrame(
+        [(j, [rng.uniform(-1, 1) for _ in range(6)]) for j in range(90)] + [(90, [0.0] * 6), (91, [0.0] * 6)],
+        "item_id int, features array<float>",
+    )
+    pairs = spark.createDataFrame([(i, rng.randrange(92)) for i in range(120) for _ in range(5)], "id int, item_id int").distinct()
+    got = {(r[0], r[1]): r[2] for r in pair_ranks(users, items, pairs, "id", "item_id", block_size=16).collect()}
+    full = {(r["id"], r["item_id"]): r["rank"] for r in top_k_scores(users, items, "id", "item_id", None).collect()}
+    assert len(got) == pairs.count()
+    assert got == {k: full[k] for k in got}
+
+
+def test_ranking_scores_from_ranks(spark):
+    # Relevant items at full-list ranks 1 and 3 (AP (1/1 + 2/3) / 2) and at rank 2 (AP 1/2).
+    ranks = spark.createDataFrame([("a", 1), ("a", 3), ("b", 2)], "user string, rank long")
+    row = ranking_scores_from_ranks(ranks, "user", k=2).first()
+    assert row["n_users"] == 2
+    assert row["map"] == pytest.approx(((1 + 2 / 3) / 2 + 1 / 2) / 2)
+    assert row["precision_at_2"] == pytest.approx((1 / 2 + 1 / 2) / 2)
