@@ -56,10 +56,10 @@ def fit_als(
     the lineage ALS builds up across iterations.
     """
     checkpoint_root(ratings_df.sparkSession)
-    params = {**ALS_SETTINGS, **settings}
+    params = {"checkpointInterval": 5, **ALS_SETTINGS, **settings}
     als = ALS(
         userCol=user, itemCol=item, ratingCol=rating, seed=seed, numUserBlocks=blocks, numItemBlocks=blocks,
-        nonnegative=False, coldStartStrategy="nan", checkpointInterval=5, **params,
+        nonnegative=False, coldStartStrategy="nan", **params,
     )
     return als.fit(ratings_df.select(user, item, F.col(rating).cast("float").alias(rating)))
 
@@ -80,7 +80,7 @@ def _report_factors(model: ALSModel) -> None:
 def _news_model(spark: SparkSession, folder: str, job: str) -> tuple[str, DataFrame, ALSModel]:
     """Build ratings and dictionaries, fit, and save the model with the dictionaries."""
     out = work_dir(spark, job)
-    rated = build.build_ratings_job(spark, folder, out=out)
+    rated = build.build_ratings_job(spark, folder, out=out, with_files=False)
     model = fit_als(rated)
     model.write().save(f"{out}/model")
     return out, rated, model

@@ -156,15 +156,20 @@ def build_item_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return build_dictionary_job(spark, folder, "item")
 
 
-def build_ratings_job(spark: SparkSession, folder: str, true_counts: bool = False, out: str | None = None) -> DataFrame:
+def build_ratings_job(
+    spark: SparkSession, folder: str, true_counts: bool = False, out: str | None = None, with_files: bool = True
+) -> DataFrame:
     """Dictionaries, quarantine, count lines, rating lines and the ratings table.
 
     Returns the ratings read back from the written table, so later stages
-    start from the files rather than recomputing the log.
+    start from the files rather than recomputing the log. Without
+    ``with_files`` only the dictionaries and the ratings table are written,
+    which is all a model fit needs.
     """
     out = out or work_dir(spark, "build_ratings")
     users, items = _write_dictionaries(spark, folder, out)
-    _write_quarantine(spark, folder, users, items, out)
+    if with_files:
+        _write_quarantine(spark, folder, users, items, out)
     dicts = (users, items)
     if true_counts:
         counts = spark.read.parquet(files.write_table(encoded_counts(spark, folder, dicts), f"{out}/action_counts"))
@@ -181,11 +186,13 @@ def build_ratings_job(spark: SparkSession, folder: str, true_counts: bool = Fals
             files.action_count_line("user_id", "item_id", files.presence_entries("mask")).alias("line")
         )
         rated = masks.select("user_id", "item_id", rating_from_mask("mask").alias("rating"))
-    files.write_lines(counts_lines, f"{out}/user_item_count", files.CRLF)
     table = spark.read.parquet(files.write_table(rated, f"{out}/ratings"))
-    files.write_lines(
-        table.select(files.rating_line("user_id", "item_id", "rating").alias("line")), f"{out}/user_item_score", files.CRLF
-    )
+    if with_files:
+        files.write_lines(counts_lines, f"{out}/user_item_count", files.CRLF)
+        files.write_lines(
+            table.select(files.rating_line("user_id", "item_id", "rating").alias("line")), f"{out}/user_item_score",
+            files.CRLF,
+        )
     return table
 
 
