@@ -13,6 +13,11 @@ the data; only the number of tasks does.
 Excluded pairs (items a user has already seen) are routed to the same block
 task and masked there, which removes exactly those pairs with no
 over-fetching.
+
+``grouped_scores`` is the same block task with caller-chosen groups (the
+approximate neighbour search groups by cluster), and ``pair_ranks`` reuses
+the blocks to count, for given pairs, how many candidates score above them,
+which gives full-list ranks without full lists.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recspark.functions.vectors import dot
+
 METRICS = ("dot", "cosine", "legacy_cosine")
 
 
@@ -218,8 +225,6 @@ def pair_ranks(
     queries x candidates. Returns (query_key, cand_key, rank); pairs whose
     query or candidate has no vector are dropped.
     """
-    from recspark.functions.vectors import dot
-
     qtype = queries.schema[query_key].dataType.simpleString()
     ctype = candidates.schema[cand_key].dataType.simpleString()
     ftype = queries.schema[features].dataType.simpleString()

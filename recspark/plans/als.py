@@ -162,7 +162,8 @@ def recommend_targets_als(spark: SparkSession, folder: str) -> DataFrame:
         targets.join(served.select("user_key"), "user_key", "left_anti").agg(F.count(F.lit(1)).alias("n_not_served")),
         "targets not served",
     )
-    recs = _unseen_top(model, served.select(F.col("user_id").alias("id"), "features"), rated, RECOMMENDATIONS)
+    served_rated = rated.join(served.select("user_id"), "user_id", "left_semi")
+    recs = _unseen_top(model, served.select(F.col("user_id").alias("id"), "features"), served_rated, RECOMMENDATIONS)
     decoded = recs.join(users, "user_id").join(items, "item_id")
     result = spark.read.parquet(files.write_table(ranked_lists(decoded, "user_key", "item_key"), f"{out}/submission_table"))
     files.write_lines(submission_lines(result), f"{out}/submission", files.LF, column="value")

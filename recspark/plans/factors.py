@@ -76,10 +76,14 @@ def _target_factors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_targets_fixed(spark: SparkSession, folder: str) -> DataFrame:
-    """Five unseen items for each target user that has a vector."""
+    """Five unseen items for each target user that has a vector.
+
+    Only the targets' seen pairs are sent to the scoring tasks.
+    """
+    targets = _target_factors(spark, folder)
+    seen = seen_pairs(spark, folder).join(targets.select("user_key"), "user_key", "left_semi")
     return top_k_scores(
-        _target_factors(spark, folder), tables.item_factors(spark, folder), "user_key", "item_key",
-        RECOMMENDATIONS_PER_USER, exclude=seen_pairs(spark, folder),
+        targets, tables.item_factors(spark, folder), "user_key", "item_key", RECOMMENDATIONS_PER_USER, exclude=seen,
     )
 
 

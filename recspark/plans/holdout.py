@@ -66,7 +66,7 @@ def ranking_lists_fixed(spark: SparkSession, folder: str, cutoff: datetime = CUT
     train, _ = _split(spark, folder, cutoff)
     truth = holdout_truth_lists(spark, folder, cutoff)
     users = tables.user_factors(spark, folder).join(truth.select("user_key"), "user_key", "left_semi")
-    seen = train.select("user_key", "item_key").distinct()
+    seen = train.select("user_key", "item_key").distinct().join(users.select("user_key"), "user_key", "left_semi")
     recs = top_k_scores(users, tables.item_factors(spark, folder), "user_key", "item_key", depth, exclude=seen)
     predicted = ranked_lists(recs, "user_key", "item_key", as_items="predicted")
     # Every user in `users` has items, so an inner join keeps exactly the listed users.
