@@ -52,3 +52,19 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, job):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
 
     assert run(1) == run(13)
+
+
+def test_dates_are_utc_whatever_the_session_time_zone(spark, sf0001):
+    from recspark.plans import ingest, streams
+
+    def run(zone):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            clean = ingest.clean_actions(spark.read.parquet(f"{sf0001}/news_actions.parquet"))
+            days = sorted((r[0], r[1].isoformat()) for r in clean.select("ingest_ts", "action_date").collect())
+            daily = sorted(tuple(str(v) for v in r) for r in streams.stream_item_daily_counts(spark, sf0001).collect())
+            return [(ts.timestamp(), d) for ts, d in days], daily
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+    assert run("UTC") == run("America/Los_Angeles")
