@@ -13,7 +13,6 @@ returned vectors and ties are broken by ascending item id.
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -33,8 +32,6 @@ from recspark.session import checkpoint_root, work_dir
 from recspark.sinks import files
 from recspark.sources import tables
 
-log = logging.getLogger("recspark")
-
 # The fit settings of the project's training and similarity scripts.
 ALS_SETTINGS = {"rank": 50, "maxIter": 10, "regParam": 0.01, "implicitPrefs": False}
 # Pinned so that the same input gives the same factors.

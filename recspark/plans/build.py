@@ -13,8 +13,6 @@ row per item it touched, not as its raw rows.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +25,6 @@ from recspark.sinks import files
 from recspark.sources import tables
 from recspark.sources.tables import ACTION_COLUMNS
 
-log = logging.getLogger("recspark")
-
-REASONS = ["null_item", "null_action", "unknown_action", "unknown_user", "unknown_item"]
-
 
 def rejection_reason(log_rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """The log with a ``reason`` column: the first failed check, or null for a used row.

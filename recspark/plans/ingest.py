@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,6 @@ from recspark.sinks import files, versions
 from recspark.sources import tables
 from recspark.sources.tables import ACTION_COLUMNS
 
-log = logging.getLogger("recspark")
-
 
 def malformed_reason(item: str = "item_key", action: str = "action") -> F.Column:
     """The first reason a log row is malformed, or null when it is well formed."""
