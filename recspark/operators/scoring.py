@@ -89,6 +89,13 @@ def _block_count(n: int, block_size: int) -> int:
     return max(1, math.ceil(n / block_size))
 
 
+def _sizes(q: DataFrame, c: DataFrame) -> tuple[int, int]:
+    """Row counts of both sides in one job."""
+    sides = q.select(F.lit(0).alias("side")).unionByName(c.select(F.lit(1).alias("side")))
+    counts = {r["side"]: r["n"] for r in sides.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return counts.get(0, 0), counts.get(1, 0)
+
+
 def top_k_scores(
     queries: DataFrame,
     candidates: DataFrame,
@@ -122,7 +129,7 @@ def top_k_scores(
     ftype = queries.schema[features].dataType.simpleString()
     q = queries.select(F.col(query_key).alias("q"), F.col(features).alias("f"))
     c = candidates.select(F.col(cand_key).alias("c"), F.col(features).cast(ftype).alias("f"))
-    nq, nc = q.count(), c.count()
+    nq, nc = _sizes(q, c)
     spark = queries.sparkSession
     qb = _block_count(nq, block_size)
     cb = _block_count(nc, block_size)
@@ -230,7 +237,7 @@ def pair_ranks(
     ftype = queries.schema[features].dataType.simpleString()
     q = queries.select(F.col(query_key).alias("q"), F.col(features).alias("f"))
     c = candidates.select(F.col(cand_key).alias("c"), F.col(features).cast(ftype).alias("f"))
-    nq, nc = q.count(), c.count()
+    nq, nc = _sizes(q, c)
     qb, cb = _block_count(nq, block_size), _block_count(nc, block_size)
     qblock = F.pmod(F.xxhash64("q"), F.lit(qb)).cast("int")
     cblock = F.pmod(F.xxhash64("c"), F.lit(cb)).cast("int")
