@@ -8,9 +8,11 @@ batch a no-op and gives a stream's ``foreachBatch`` exactly-once effect on
 replay. Nothing is ever deleted: an uncommitted attempt stays in its own
 uniquely named folder.
 
-This is the merge step a table format with MERGE support would do in place;
-it rewrites the table per batch, so batches should be coarse (a day, a
-trigger interval), not per row.
+``merge_batch`` is the merge step a table format with MERGE support would do
+in place; it rewrites the table per batch, so batches should be coarse (a
+day). ``append_batch`` writes only the batch, for tables whose rows fold
+by key on read (masks OR-ed, counts summed); ``compact`` folds such a table
+into one folder so that reads stay bounded.
 """
 
 from __future__ import annotations
@@ -101,9 +103,28 @@ def append_batch(spark: SparkSession, root: str, tag: str, rows: DataFrame, note
     return True
 
 
+COMPACTED = "compact-"
+
+
 def appended(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All committed rows of an append-only table."""
-    folders = [r["folder"] for r in _log_rows(spark, root)]
+    """All committed rows of an append-only table, from its latest compaction on."""
+    log = _log_rows(spark, root)
+    bases = [r for r in log if r["tag"].startswith(COMPACTED)]
+    start = max(r["version"] for r in bases) if bases else 0
+    folders = [r["folder"] for r in sorted(log, key=lambda r: r["version"]) if r["version"] >= start]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
+
+
+def compact(spark: SparkSession, root: str, schema: str, fold: Callable[[DataFrame], DataFrame]) -> bool:
+    """Fold every committed row of an append-only table into one new folder.
+
+    The folded folder is committed as a compaction; readers then start from
+    it and read only later batches. Earlier folders stay where they are.
+    """
+    log = _log_rows(spark, root)
+    if not log:
+        return False
+    version = _latest(log)["version"]
+    return append_batch(spark, root, f"{COMPACTED}{version}", fold(appended(spark, root, schema)))

@@ -1,10 +1,10 @@
 """Structured Streaming jobs over the action log.
 
 * ``start_ratings_stream`` keeps a ratings table current. Each micro-batch
-  is folded to one action mask per (user, item) and merged into a versioned
-  table by ``bit_or``; the table itself is the state, so restarts resume from
-  the stream checkpoint, and a replayed batch is recognized by its id and
-  skipped.
+  is folded to one action mask per (user, item) and appended under its
+  batch id; the ratings are those rows OR-ed per pair, compacted from time
+  to time. Restarts resume from the stream checkpoint, and a replayed batch
+  is recognized by its id and skipped.
 * ``start_dedup_stream`` drops resent rows. Duplicates repeat the arrival
   time, so a watermark on ``ingest_ts`` bounds the deduplication state, and
   the file sink's own log makes restarts write nothing twice.
@@ -52,24 +52,40 @@ def merge_masks(base: DataFrame | None, updates: DataFrame) -> DataFrame:
     return both.groupBy("user_key", "item_key").agg(F.bit_or("mask").alias("mask"))
 
 
+MASK_SCHEMA = "user_key string, item_key string, mask int"
+
+
 def start_ratings_stream(
     log_stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Maintain presence-weighted ratings of the streamed log in a versioned table."""
+    """Maintain presence-weighted ratings of the streamed log.
+
+    Each micro-batch appends only its own (user_key, item_key, mask) rows,
+    committed under its batch id, so the work per batch follows the batch,
+    not the table. Masks combine with OR, which is order-free and
+    idempotent, so the ratings are the committed rows folded by pair.
+    """
     usable = log_stream.where(is_usable_action()).select("user_key", "item_key", "action")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        versions.merge_batch(batch.sparkSession, table_root, f"batch-{batch_id}", action_masks(batch), merge_masks)
+        versions.append_batch(batch.sparkSession, table_root, f"batch-{batch_id}", action_masks(batch))
 
     return _start(usable, checkpoint, available_now, processing_time, foreachBatch=apply)
 
 
+def ratings_masks(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current (user_key, item_key, mask) of every pair."""
+    return merge_masks(None, versions.appended(spark, table_root, MASK_SCHEMA))
+
+
 def ratings_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current ratings: (user_key, item_key, rating int)."""
-    table = versions.current(spark, table_root)
-    if table is None:
-        return spark.createDataFrame([], "user_key string, item_key string, rating int")
-    return table.select("user_key", "item_key", rating_from_mask("mask").alias("rating"))
+    """The current ratings: (user_key, item_key, rating int), one row per pair."""
+    return ratings_masks(spark, table_root).select("user_key", "item_key", rating_from_mask("mask").alias("rating"))
+
+
+def compact_ratings(spark: SparkSession, table_root: str) -> bool:
+    """Fold the appended batches into one folder; later reads start from it."""
+    return versions.compact(spark, table_root, MASK_SCHEMA, lambda rows: merge_masks(None, rows))
 
 
 def start_dedup_stream(

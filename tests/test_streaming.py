@@ -41,6 +41,9 @@ def test_ratings_stream_resumes_without_loss_or_double_count(spark, staged):
     schema = log.schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(flat_landing(f"{scratch}/landing"))
     run(jobs.start_ratings_stream(stream, f"{scratch}/ratings", f"{scratch}/cp"))
+    before = sorted(tuple(r) for r in jobs.ratings_table(spark, f"{scratch}/ratings").collect())
+    assert jobs.compact_ratings(spark, f"{scratch}/ratings")
+    assert sorted(tuple(r) for r in jobs.ratings_table(spark, f"{scratch}/ratings").collect()) == before
     slices[1]()
     slices[2]()
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(flat_landing(f"{scratch}/landing"))
