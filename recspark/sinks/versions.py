@@ -25,6 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "version long, tag string, folder string, note string"
+# Tag prefix of a compaction commit, and the partition column naming each appended attempt.
+COMPACTED = "compact-"
+ATTEMPT = "attempt"
 
 
 def commits(spark: SparkSession, root: str) -> DataFrame:
@@ -84,47 +87,65 @@ def merge_batch(
     return True
 
 
-def append_batch(spark: SparkSession, root: str, tag: str, rows: DataFrame, note: str | None = None) -> bool:
-    """Append one batch of rows as its own folder unless its tag was applied; True when appended now.
+def append_batch(
+    spark: SparkSession, root: str, tag: str, rows: DataFrame, note: str | None = None,
+    partition_by: list[str] | None = None,
+) -> bool:
+    """Append one batch of rows unless its tag was applied; True when appended now.
 
-    Readers see only committed folders (``appended``), so a batch that dies
-    before its commit row is never read, and its replay writes a new folder.
+    Every attempt writes its own ``attempt=`` directory under ``<root>/data``
+    and readers keep only committed attempts (``appended``), so a batch that
+    dies before its commit row is never read and its replay writes anew.
     """
     log = _log_rows(spark, root)
     if any(r["tag"] == tag for r in log):
         return False
     latest = _latest(log)
     version = latest["version"] + 1 if latest else 1
-    folder = f"{root}/v{version:08d}-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(folder)
+    attempt = f"{version:08d}-{uuid.uuid4().hex}"
+    folder = f"{root}/data/{ATTEMPT}={attempt}"
+    writer = rows.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
     spark.createDataFrame([(version, tag, folder, note)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root}/_commits"
     )
     return True
 
 
-COMPACTED = "compact-"
-
-
 def appended(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All committed rows of an append-only table, from its latest compaction on."""
+    """All committed rows of an append-only table, from its latest compaction on.
+
+    The batches share one root, so partition columns written by
+    ``append_batch`` are discovered as usual and filters on them prune.
+    """
     log = _log_rows(spark, root)
     bases = [r for r in log if r["tag"].startswith(COMPACTED)]
     start = max(r["version"] for r in bases) if bases else 0
-    folders = [r["folder"] for r in sorted(log, key=lambda r: r["version"]) if r["version"] >= start]
-    if not folders:
+    attempts = [r["folder"].rsplit(f"{ATTEMPT}=", 1)[1] for r in log if r["version"] >= start]
+    if not attempts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    table = spark.read.schema(f"{schema}, {ATTEMPT} string").option("basePath", f"{root}/data").parquet(f"{root}/data")
+    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+    return table.where(F.col(ATTEMPT).isin(attempts)).select(*columns)
 
 
-def compact(spark: SparkSession, root: str, schema: str, fold: Callable[[DataFrame], DataFrame]) -> bool:
+def compact(
+    spark: SparkSession, root: str, schema: str, fold: Callable[[DataFrame], DataFrame],
+    partition_by: list[str] | None = None,
+) -> bool:
     """Fold every committed row of an append-only table into one new folder.
 
-    The folded folder is committed as a compaction; readers then start from
-    it and read only later batches. Earlier folders stay where they are.
+    The folded folder is committed as a compaction carrying the latest note;
+    readers then start from it and read only later batches. Earlier folders
+    stay where they are.
     """
     log = _log_rows(spark, root)
     if not log:
         return False
-    version = _latest(log)["version"]
-    return append_batch(spark, root, f"{COMPACTED}{version}", fold(appended(spark, root, schema)))
+    latest = _latest(log)
+    return append_batch(
+        spark, root, f"{COMPACTED}{latest['version']}", fold(appended(spark, root, schema)), note=latest["note"],
+        partition_by=partition_by,
+    )

@@ -9,10 +9,11 @@
   time, so a watermark on ``ingest_ts`` bounds the deduplication state, and
   the file sink's own log makes restarts write nothing twice.
 * ``start_daily_counts_stream`` counts actions per item and day of action
-  time. It keeps per (item, day, user) counts in a versioned table, which
-  gives exact distinct users and accepts late rows of any age; each commit
-  records a watermark four days behind the latest action time seen, and the
-  days that fall behind it are appended once to a table of closed days.
+  time. Each micro-batch appends its per (item, day, user) counts,
+  partitioned by day, which gives exact distinct users and accepts late rows
+  of any age; each commit records a watermark four days behind the latest
+  action time seen, and the days that fall behind it are appended once to a
+  table of closed days, reading only those days' partitions.
 
 All merges and sums are order-independent, so results do not depend on how
 rows are batched.
@@ -100,12 +101,12 @@ def start_dedup_stream(
     )
 
 
-def merge_daily(base: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Sum per (item_key, day, user_key) counts."""
-    both = updates if base is None else base.unionByName(updates)
-    return both.groupBy("item_key", "day", "user_key").agg(
-        F.sum("n").alias("n"), F.sum("n_views").alias("n_views")
-    )
+DAILY_USER_SCHEMA = "item_key string, day date, user_key string, n long, n_views long"
+
+
+def fold_daily(rows: DataFrame) -> DataFrame:
+    """Sum appended per (item_key, day, user_key) counts."""
+    return rows.groupBy("item_key", "day", "user_key").agg(F.sum("n").alias("n"), F.sum("n_views").alias("n_views"))
 
 
 DAILY_SCHEMA = "item_key string, day date, n_actions bigint, n_views bigint, n_users bigint"
@@ -138,7 +139,7 @@ def start_daily_counts_stream(
         marks = [int(m) for m in (previous, None if latest is None else latest - lateness_us) if m is not None]
         note = str(max(marks)) if marks else None
         tag = f"batch-{batch_id}"
-        versions.merge_batch(spark, table_root, tag, updates, merge_daily, note=note)
+        versions.append_batch(spark, table_root, tag, updates, note=note, partition_by=["day"])
         if closed_root:
             emit_closed_days(spark, table_root, closed_root, tag)
 
@@ -150,29 +151,38 @@ def _day_end_us() -> F.Column:
 
 
 def emit_closed_days(spark: SparkSession, table_root: str, closed_root: str, tag: str) -> bool:
-    """Append the days closed since the last emission; a replayed tag appends nothing."""
+    """Append the days closed since the last emission; a replayed tag appends nothing.
+
+    Only the partitions of the newly closed days are read.
+    """
     mark = versions.current_note(spark, table_root)
     emitted_to = versions.current_note(spark, closed_root)
     if versions.is_applied(spark, closed_root, tag) or mark is None:
         return False
-    newly = daily_counts(spark, table_root).where(_day_end_us() <= F.lit(int(mark)))
+    rows = versions.appended(spark, table_root, DAILY_USER_SCHEMA).where(_day_end_us() <= F.lit(int(mark)))
     if emitted_to is not None:
-        newly = newly.where(_day_end_us() > F.lit(int(emitted_to)))
-    return versions.append_batch(spark, closed_root, tag, newly, note=mark)
+        rows = rows.where(_day_end_us() > F.lit(int(emitted_to)))
+    return versions.append_batch(spark, closed_root, tag, _per_day(fold_daily(rows)), note=mark)
 
 
-def daily_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """Per (item_key, day): n_actions, n_views and distinct n_users so far."""
-    table = versions.current(spark, table_root)
-    if table is None:
-        return spark.createDataFrame([], DAILY_SCHEMA)
-    return table.groupBy("item_key", "day").agg(
+def _per_day(per_user: DataFrame) -> DataFrame:
+    return per_user.groupBy("item_key", "day").agg(
         F.sum("n").cast("bigint").alias("n_actions"),
         F.sum("n_views").cast("bigint").alias("n_views"),
         F.count(F.lit(1)).alias("n_users"),
     )
 
 
+def daily_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """Per (item_key, day): n_actions, n_views and distinct n_users so far."""
+    return _per_day(fold_daily(versions.appended(spark, table_root, DAILY_USER_SCHEMA)))
+
+
+def compact_daily_counts(spark: SparkSession, table_root: str) -> bool:
+    """Fold the appended per-user counts into one folder; later reads start from it."""
+    return versions.compact(spark, table_root, DAILY_USER_SCHEMA, fold_daily, partition_by=["day"])
+
+
 def closed_daily_counts(spark: SparkSession, closed_root: str) -> DataFrame:
     """The emitted days: each (item_key, day) once, as it stood when its day closed."""
     return versions.appended(spark, closed_root, DAILY_SCHEMA)

@@ -74,6 +74,7 @@ def test_daily_counts_stream_matches_batch_and_closes_old_days(spark, staged):
     landing = flat_landing(f"{scratch}/landing")
     paths = dict(table_root=f"{scratch}/daily", checkpoint=f"{scratch}/cp", closed_root=f"{scratch}/closed")
     run(jobs.start_daily_counts_stream(action_log_stream(spark, landing, max_files_per_trigger=1), **paths))
+    assert jobs.compact_daily_counts(spark, f"{scratch}/daily")
     slices[1]()
     slices[2]()
     run(jobs.start_daily_counts_stream(action_log_stream(spark, landing, max_files_per_trigger=1), **paths))
