@@ -1,0 +1,38 @@
+"""Commit-log tables: applied tags, uncommitted attempts and compaction."""
+
+from pyspark.sql import functions as F
+
+from recspark.sinks import versions
+
+SCHEMA = "key string, day date, n long"
+
+
+def rows(spark, data):
+    return spark.createDataFrame(data, "key string, day string, n long").withColumn("day", F.to_date("day"))
+
+
+def test_append_reads_committed_batches_only(spark, scratch):
+    root = f"{scratch}/t"
+    assert versions.append_batch(spark, root, "b1", rows(spark, [("a", "2026-03-01", 1)]), partition_by=["day"])
+    assert versions.append_batch(spark, root, "b2", rows(spark, [("a", "2026-03-02", 2), ("b", "2026-03-01", 3)]),
+                                 partition_by=["day"])
+    assert not versions.append_batch(spark, root, "b1", rows(spark, [("z", "2026-03-01", 9)]), partition_by=["day"])
+    # An attempt that wrote its rows but never committed, as after a crash.
+    rows(spark, [("ghost", "2026-03-01", 7)]).write.partitionBy("day").parquet(f"{root}/data/attempt=99999999-dead")
+    got = sorted((r["key"], r["day"].isoformat(), r["n"]) for r in versions.appended(spark, root, SCHEMA).collect())
+    assert got == [("a", "2026-03-01", 1), ("a", "2026-03-02", 2), ("b", "2026-03-01", 3)]
+
+
+def test_compaction_keeps_the_content_and_the_note(spark, scratch):
+    root = f"{scratch}/t"
+    versions.append_batch(spark, root, "b1", rows(spark, [("a", "2026-03-01", 1)]), note="10")
+    versions.append_batch(spark, root, "b2", rows(spark, [("a", "2026-03-01", 2)]), note="20")
+
+    def fold(df):
+        return df.groupBy("key", "day").agg(F.sum("n").alias("n"))
+
+    assert versions.compact(spark, root, SCHEMA, fold)
+    assert versions.current_note(spark, root) == "20"
+    assert [(r["key"], r["n"]) for r in versions.appended(spark, root, SCHEMA).collect()] == [("a", 3)]
+    versions.append_batch(spark, root, "b3", rows(spark, [("a", "2026-03-01", 4)]), note="30")
+    assert sorted(r["n"] for r in versions.appended(spark, root, SCHEMA).collect()) == [3, 4]
