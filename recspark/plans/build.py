@@ -67,6 +67,11 @@ def _dictionaries(spark: SparkSession, folder: str, dicts: Dictionaries | None)
     return dicts if dicts is not None else (user_dictionary(spark, folder), item_dictionary(spark, folder))
 
 
+def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected log rows per reason, the quarantine report of the ratings job."""
+    return quarantined_rows(spark, folder).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def encoded_masks(spark: SparkSession, folder: str, dicts: Dictionaries | None = None) -> DataFrame:
     """(user_id, item_id, mask) for every used pair: tracked actions present, as bits."""
     masks = ratings.action_masks(usable_log(spark, folder))
@@ -308,3 +313,7 @@ SELECT CAST(COUNT(rating) AS BIGINT) AS n, MIN(rating) AS min_rating, MAX(rating
        CAST(FLOOR(CAST(COUNT(*) AS DOUBLE) / NULLIF(COUNT(DISTINCT item_id), 0)) AS BIGINT) AS per_item_floor
 FROM encoded
 """
+
+QUARANTINE_REASON_COUNTS_SQL = "WITH q AS (" + QUARANTINE_ACTION_ROWS_SQL + """)
+SELECT reason, CAST(COUNT(*) AS BIGINT) AS n_rows FROM q GROUP BY reason
+"""

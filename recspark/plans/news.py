@@ -93,6 +93,11 @@ def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return profile.rating_distribution(news_ratings(spark, folder))
 
 
+def action_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable log rows per tracked action and their share: the log's action mix."""
+    return profile.rating_distribution(usable_log(spark, folder), rating="action").withColumnRenamed("n", "n_rows")
+
+
 def user_activity_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of items each user has rated."""
     return profile.activity_counts(usable_log(spark, folder), by="user_key", of="item_key")
@@ -260,3 +265,8 @@ SELECT g.bin,
 FROM grid g CROSS JOIN p LEFT JOIN binned b ON b.bin = g.bin
 WHERE total > 0
 """
+
+ACTION_DISTRIBUTION_SQL = USABLE_RATINGS_CTE + """
+SELECT action, CAST(COUNT(*) AS BIGINT) AS n_rows, CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER () AS share
+FROM usable GROUP BY action
+"""
