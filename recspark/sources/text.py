@@ -51,8 +51,9 @@ def read_user_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_target_users(spark: SparkSession, path: str) -> DataFrame:
-    """The target user file as (line_no, line); the key is the text before the first comma."""
-    return read_lines(spark, path)
+    """The target user file as (line_no, line, user_key); the key is the text before the first
+    comma, or the whole line, untrimmed. Repeated keys are kept, one row per line."""
+    return read_lines(spark, path).withColumn("user_key", F.substring_index("line", ",", 1))
 
 
 def read_title_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:

@@ -88,3 +88,10 @@ def test_rating_file_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == [(2, 1, 7.0), (3, 1, 3.0), (3, 2, 5.0)]
     raw = b"".join(open(os.path.join(f"{scratch}/out", p), "rb").read() for p in sorted(os.listdir(f"{scratch}/out")) if p.startswith("part-"))
     assert sorted(raw.split(b"\r\n")) == sorted([b"", b"3,1,3", b"3,2,5", b"2,1,7"])
+
+
+def test_target_file_keys_are_text_before_the_first_comma(spark, scratch):
+    # Made-up target lines: a date field, no comma, extra commas, a leading comma, a repeat, CRLF.
+    write(f"{scratch}/targets", "test.txt", b"u-a,2026-04-01\r\nu-b\nu-c,x,y\n,2026-04-02\nu-a,2026-04-01\n")
+    rows = text.read_target_users(spark, f"{scratch}/targets").orderBy("line_no").collect()
+    assert [(r["line_no"], r["user_key"]) for r in rows] == [(1, "u-a"), (2, "u-b"), (3, "u-c"), (4, ""), (5, "u-a")]
