@@ -56,8 +56,13 @@ def merge_masks(base: DataFrame | None, updates: DataFrame) -> DataFrame:
 MASK_SCHEMA = "user_key string, item_key string, mask int"
 
 
+# Appended batches are folded into one base folder after this many batches.
+COMPACT_EVERY = 50
+
+
 def start_ratings_stream(
-    log_stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+    log_stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Maintain presence-weighted ratings of the streamed log.
 
@@ -70,6 +75,8 @@ def start_ratings_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         versions.append_batch(batch.sparkSession, table_root, f"batch-{batch_id}", action_masks(batch))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_ratings(batch.sparkSession, table_root)
 
     return _start(usable, checkpoint, available_now, processing_time, foreachBatch=apply)
 
@@ -116,6 +123,7 @@ _DAY_US = 86_400_000_000
 def start_daily_counts_stream(
     log_stream: DataFrame, table_root: str, checkpoint: str, lateness: timedelta = DAILY_LATENESS,
     available_now: bool = True, processing_time: str | None = None, closed_root: str | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Maintain per item, day and user action counts of the streamed log.
 
@@ -142,6 +150,8 @@ def start_daily_counts_stream(
         versions.append_batch(spark, table_root, tag, updates, note=note, partition_by=["day"])
         if closed_root:
             emit_closed_days(spark, table_root, closed_root, tag)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_daily_counts(spark, table_root)
 
     return _start(usable, checkpoint, available_now, processing_time, foreachBatch=apply)
 

@@ -72,7 +72,7 @@ def test_daily_counts_stream_matches_batch_and_closes_old_days(spark, staged):
     log, slices, scratch = staged
     slices[0]()
     landing = flat_landing(f"{scratch}/landing")
-    paths = dict(table_root=f"{scratch}/daily", checkpoint=f"{scratch}/cp", closed_root=f"{scratch}/closed")
+    paths = dict(table_root=f"{scratch}/daily", checkpoint=f"{scratch}/cp", closed_root=f"{scratch}/closed", compact_every=2)
     run(jobs.start_daily_counts_stream(action_log_stream(spark, landing, max_files_per_trigger=1), **paths))
     assert jobs.compact_daily_counts(spark, f"{scratch}/daily")
     slices[1]()
