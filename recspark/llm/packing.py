@@ -28,13 +28,12 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
 
     def cut(texts: list) -> dict:
         encoder, out = unit_encoder(tokenizer), []
-        for at in range(0, len(texts), 500):
-            for ids in encoder.encode(texts[at : at + 500]):
-                data = memoryview(ids + end_id.to_bytes(4, "little"))
-                out.append([
-                    {"piece": k, "start": start, "length": min(capacity, len(data) // 4 - start), "ids_crc32": zlib.crc32(data[4 * start : 4 * (start + capacity)])}
-                    for k, start in enumerate(range(0, len(data) // 4, capacity))
-                ])
+        for text in texts:
+            data = memoryview(encoder.encode(text) + end_id.to_bytes(4, "little"))
+            out.append([
+                {"piece": k, "start": start, "length": min(capacity, len(data) // 4 - start), "ids_crc32": zlib.crc32(data[4 * start : 4 * (start + capacity)])}
+                for k, start in enumerate(range(0, len(data) // 4, capacity))
+            ])
         return {"pieces": out}
 
     found = docs.select(F.col(key), per_text(PIECES, cut)(F.col(text))["pieces"].alias("pieces"))

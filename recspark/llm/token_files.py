@@ -66,15 +66,13 @@ def _encode(tokenizer: str, end_id: int | None):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, keys, ids, held, before = unit_encoder(tokenizer), [], [], 0, 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                for key, found in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
-                    keys.append(key)
-                    ids.append(np.frombuffer(found + last, "<u4"))
-                    held += len(ids[-1])
-                    if held >= BLOCK_IDS:
-                        yield pa.RecordBatch.from_pydict({"block": [block(keys, ids, before)]})
-                        before, keys, ids, held = before + held, [], [], 0
+            for key, text in zip(*batch.columns):
+                keys.append(key.as_py())
+                ids.append(np.frombuffer(encoder.encode(text.as_py()) + last, "<u4"))
+                held += len(ids[-1])
+                if held >= BLOCK_IDS:
+                    yield pa.RecordBatch.from_pydict({"block": [block(keys, ids, before)]})
+                    before, keys, ids, held = before + held, [], [], 0
         if keys:
             yield pa.RecordBatch.from_pydict({"block": [block(keys, ids, before)]})
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+
+import numpy as np
 
 # Latin letters before one of these marks: the encoder always parts the two.
 LATIN_WORD = r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,;:!?\s]|$)"
@@ -21,8 +22,9 @@ SPACED_UNITS = re.compile(rf"\s+(?!\S)| ?{LATIN_WORD}| ?\S+|\s")
 PLAIN_UNITS = re.compile(rf"{LATIN_WORD}|\S+")
 # White space for Python only.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
-# Entries kept per worker process, about 150 bytes each.
-CACHE_ENTRIES = 1_000_000
+LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Units kept per worker process, about 250 bytes each.
+KEPT = 400_000
 # Longer units are encoded each time and not kept.
 LONGEST_KEPT = 200
 
@@ -39,41 +41,58 @@ def units_of(text: str, spaced: bool) -> list[str]:
     return (SPACED_UNITS if spaced else PLAIN_UNITS).findall(text)
 
 
-class UnitEncoder:
-    """Encodes texts with one tokenizers file; ids come as little-endian unsigned 32-bit bytes.
+def _byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies write each byte: itself if visible, else one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = (b for b in range(256) if b not in visible)
+    return {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+
+
+class UnitEncoder(dict):
+    """The ids of units by one tokenizers file, as little-endian unsigned 32-bit bytes, encoded when first asked for.
 
-    spaced is true for byte-level vocabularies, whose words hold their leading space.
+    spaced is true for byte-level vocabularies whose words hold their leading space.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         # A vocabulary that drops white space gives a lone space no id.
         self.spaced = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
-        self.kept: dict[str, bytes] = {}
-
-    def _encode_units(self, units: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(units, add_special_tokens=False)
-        return {u: b"".join([i.to_bytes(4, "little") for i in e.ids]) for u, e in zip(units, found)}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text; a null text counts as empty."""
-        cut = [units_of(text or "", self.spaced) for text in texts]
-        kept = self.kept
-        new = [u for u in set(chain.from_iterable(cut)) if u not in kept]
-        if len(kept) + len(new) > CACHE_ENTRIES:
-            kept.clear()
-            new = list(set(chain.from_iterable(cut)))
-        kept.update(self._encode_units(new))
-        out = [b"".join(map(kept.__getitem__, units)) for units in cut]
-        for unit in new:
-            if len(unit) > LONGEST_KEPT:
-                del kept[unit]
-        return out
+        self.letters = _byte_letters()
+        # What was kept before, so that common units outlive the many rare ones.
+        self.older: dict[str, bytes] = {}
+        # Words of letters need no normalizer or pre-tokenizer, if a trial agrees.
+        trial = (" the", " Été", "Übermäßigkeiten", "a")
+        self.direct = all(self._word_ids(u) == self._unit_ids(u) for u in trial if self.spaced or u[0] != " ")
+
+    def _unit_ids(self, unit: str) -> list[int]:
+        return self.tokenizer.encode(unit, add_special_tokens=False).ids
+
+    def _word_ids(self, word: str) -> list[int]:
+        data = (word if self.spaced else word.lower()).encode()
+        return [t.id for t in self.tokenizer.model.tokenize(data.decode("latin-1").translate(self.letters))]
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self.older.get(unit)
+        if ids is None:
+            found = self._word_ids(unit) if self.direct and LETTERS.fullmatch(unit) else self._unit_ids(unit)
+            ids = np.array(found, "<u4").tobytes()
+        if len(unit) <= LONGEST_KEPT:
+            if len(self) >= KEPT // 2:
+                self.older = dict(self)
+                self.clear()
+            self[unit] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text; a null text counts as empty."""
+        return b"".join(map(self.__getitem__, units_of(text or "", self.spaced)))
 
     def count(self, units: list[str]) -> list[int]:
         """The number of ids of each unit."""
