@@ -14,13 +14,22 @@ LANES = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (
 _COUNTS = np.zeros(16, np.int64)
 _COUNTS[: len(LANES)] = [count for count, _ in LANES]
 _LIMITS = np.array([1 << width for _, width in LANES], np.uint64)
+# The first selector wide enough for each value of up to 16 bits, which most are.
+_NEEDED = np.searchsorted(_LIMITS, np.arange(1 << 16, dtype=np.uint64), side="right").astype(np.int8)
+
+
+def _needed(values: np.ndarray) -> np.ndarray:
+    """The first selector wide enough for each value."""
+    if values.max() < len(_NEEDED):
+        return _NEEDED[values]
+    return np.searchsorted(_LIMITS, values, side="right").astype(np.int8)
 
 
 def _lane_choices(values: np.ndarray) -> np.ndarray:
     """At each place, the first selector whose count of values from there all fit."""
     n = len(values)
-    # The first selector wide enough for each value; beyond the end anything fits.
-    needed = np.concatenate([np.searchsorted(_LIMITS, values, side="right").astype(np.int8), np.zeros(LANES[0][0], np.int8)])
+    # Beyond the end anything fits.
+    needed = np.concatenate([_needed(values), np.zeros(LANES[0][0], np.int8)])
     chosen = np.full(n, len(LANES) - 1, np.int8)
     widest, length = needed, 1  # the widest need of so many values from each place
     for selector in range(len(LANES) - 2, -1, -1):

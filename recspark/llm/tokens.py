@@ -24,7 +24,7 @@ PLAIN_UNITS = re.compile(rf"{LATIN_WORD}|\S+")
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Units kept per worker process, about 250 bytes each.
-KEPT = 1_000_000
+KEPT = 800_000
 # Longer units are encoded each time and not kept.
 LONGEST_KEPT = 200
 
@@ -85,6 +85,7 @@ class UnitEncoder(dict):
             ids = np.array(found, "<u4").tobytes()
         if len(unit) <= LONGEST_KEPT:
             if len(self) >= KEPT // 2:
+                self.older = {}  # frees the oldest before the copy is made
                 self.older = dict(self)
                 self.clear()
             self[unit] = ids
