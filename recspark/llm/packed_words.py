@@ -53,7 +53,7 @@ def pack(values: np.ndarray) -> np.ndarray:
     if values.max() >= _LIMITS[-1]:
         raise ValueError("a value has more than 60 bits")
     choices = _lane_choices(values)
-    steps, starts, at, n = _COUNTS[choices].tolist(), [], 0, len(values)
+    steps, starts, at, n = _COUNTS.astype(np.uint8)[choices].tobytes(), [], 0, len(values)
     while at < n:
         starts.append(at)
         at += steps[at]

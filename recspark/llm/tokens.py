@@ -24,7 +24,7 @@ PLAIN_UNITS = re.compile(rf"{LATIN_WORD}|\S+")
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Units kept per worker process, about 250 bytes each.
-KEPT = 800_000
+KEPT = 900_000
 # Longer units are encoded each time and not kept.
 LONGEST_KEPT = 200
 
