@@ -37,22 +37,39 @@ ALS_SETTINGS = {"rank": 50, "maxIter": 10, "regParam": 0.01, "implicitPrefs": Fa
 # Pinned so that the same input gives the same factors.
 ALS_SEED = 42
 ALS_BLOCKS = 10
+BLOCKS_SETTING = "spark.recspark.als.blocks"
 # The query film of the similarity script.
 QUERY_FILM = 567
 RECOMMENDATIONS = 5
 NEIGHBOURS = 10
 
 
+def als_blocks(spark: SparkSession) -> int:
+    """The number of blocks per side that this session's fits use."""
+    return int(spark.conf.get(BLOCKS_SETTING, str(ALS_BLOCKS)))
+
+
+def save_model(model: ALSModel, path: str) -> None:
+    """Save a model, and beside it (path_settings) the number of blocks of its fit."""
+    spark = model.userFactors.sparkSession
+    model.write().save(path)
+    spark.createDataFrame([(als_blocks(spark),)], "blocks int").coalesce(1).write.json(f"{path}_settings")
+
+
 def fit_als(
     ratings_df: DataFrame, user: str = "user_id", item: str = "item_id", rating: str = "rating",
-    seed: int = ALS_SEED, blocks: int = ALS_BLOCKS, **settings,
+    seed: int = ALS_SEED, blocks: int | None = None, **settings,
 ) -> ALSModel:
     """Fit explicit ALS on (user int, item int, rating) rows.
 
+    The factors depend on the number of blocks, which bounds how many tasks
+    fit them. It comes from the session setting BLOCKS_SETTING unless given.
+
     Iterations are checkpointed to the shared checkpoint folder, which cuts
     the lineage ALS builds up across iterations.
     """
     checkpoint_root(ratings_df.sparkSession)
+    blocks = blocks or als_blocks(ratings_df.sparkSession)
     params = {"checkpointInterval": 5, **ALS_SETTINGS, **settings}
     als = ALS(
         userCol=user, itemCol=item, ratingCol=rating, seed=seed, numUserBlocks=blocks, numItemBlocks=blocks,
@@ -71,7 +88,7 @@ def factor_table(model: ALSModel) -> DataFrame:
 def _report_factors(model: ALSModel) -> None:
     for side, df in (("user", model.userFactors), ("item", model.itemFactors)):
         files.report(df.agg(F.count(F.lit(1)).alias("n_factors")), f"{side} factor count")
-        files.report(df.orderBy("id").limit(2), f"{side} factor first rows", limit=2)
+        files.report(df.orderBy("id").limit(2), f"{side} factor first rows")
 
 
 def _news_model(spark: SparkSession, folder: str, job: str) -> tuple[str, DataFrame, ALSModel]:
@@ -79,7 +96,7 @@ def _news_model(spark: SparkSession, folder: str, job: str) -> tuple[str, DataFr
     out = work_dir(spark, job)
     rated = build.build_ratings_job(spark, folder, out=out, with_files=False)
     model = fit_als(rated)
-    model.write().save(f"{out}/model")
+    save_model(model, f"{out}/model")
     return out, rated, model
 
 
@@ -144,7 +161,8 @@ def recommend_for_candidates(spark: SparkSession, folder: str) -> DataFrame:
     lines = recs.groupBy("user_id").agg(F.concat_ws("|", F.col("user_id").cast("string"), F.array_join(parts, "|")).alias("line"))
     files.write_lines(lines, f"{out}/total_recommend", files.CRLF)
     decoded = recs.join(users, "user_id").join(items, "item_id")
-    files.write_lines(submission_lines(ranked_lists(decoded, "user_key", "item_key")), f"{out}/submission", files.LF, column="value")
+    served = users.join(model.userFactors.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    files.write_lines(submission_lines(ranked_lists(decoded, served, "user_key", "item_key")), f"{out}/submission", files.LF, column="value")
     return decoded.select("user_key", "rank", "item_key", "score")
 
 
@@ -162,7 +180,7 @@ def recommend_targets_als(spark: SparkSession, folder: str) -> DataFrame:
     served_rated = rated.join(served.select("user_id"), "user_id", "left_semi")
     recs = _unseen_top(model, served.select(F.col("user_id").alias("id"), "features"), served_rated, RECOMMENDATIONS)
     decoded = recs.join(users, "user_id").join(items, "item_id")
-    result = spark.read.parquet(files.write_table(ranked_lists(decoded, "user_key", "item_key"), f"{out}/submission_table"))
+    result = spark.read.parquet(files.write_table(ranked_lists(decoded, served, "user_key", "item_key"), f"{out}/submission_table"))
     files.write_lines(submission_lines(result), f"{out}/submission", files.LF, column="value")
     return result
 
@@ -179,7 +197,7 @@ def _film_model(spark: SparkSession, folder: str, out: str) -> tuple[ALSModel, D
     items = spark.read.parquet(files.write_table(dense_ids(rows, "item_id", "i"), f"{out}/item_ids"))
     encoded = rows.join(users, "user_id").join(items, "item_id").select("u", "i", "rating")
     model = fit_als(encoded, user="u", item="i")
-    model.write().save(f"{out}/model")
+    save_model(model, f"{out}/model")
     return model, users, items
 
 
@@ -242,7 +260,8 @@ def _ranking_scores(model: ALSModel, users: DataFrame, exclude: DataFrame | None
     """One row: n_users, MAP over the lists, MAP@depth and precision@depth."""
     items = model.itemFactors.withColumnRenamed("id", "item_id")
     recs = top_k_scores(users, items, "id", "item_id", depth, exclude=exclude, query_out="user_id", cand_out="item_id")
-    predicted = ranked_lists(recs, "user_id", "item_id", as_items="predicted")
+    listed = users.select(F.col("id").alias("user_id"))
+    predicted = ranked_lists(recs, listed, "user_id", "item_id", as_items="predicted")
     actual = truth.groupBy("user_id").agg(F.array_sort(F.collect_set("item_id")).alias("actual"))
     lists_ = predicted.join(actual, "user_id")
     return lists_.agg(

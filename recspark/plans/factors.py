@@ -98,10 +98,16 @@ def rank_all_items_targets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ranked_lists(recs: DataFrame, user: str, item: str, as_items: str = "items") -> DataFrame:
-    """Collapse (user, rank, item, score) rows into one array of items per user, best first."""
+def ranked_lists(recs: DataFrame, users: DataFrame, user: str, item: str, as_items: str = "items") -> DataFrame:
+    """One array of items, best first, for each row of ``users`` (user, distinct).
+
+    A user who has nothing left to recommend has no row in ``recs`` and gets
+    an empty list.
+    """
     ordered = F.array_sort(F.collect_list(F.struct("rank", item)))
-    return recs.groupBy(user).agg(F.transform(ordered, lambda e: e[item]).alias(as_items))
+    lists = recs.groupBy(user).agg(F.transform(ordered, lambda e: e[item]).alias(as_items))
+    none = F.array().cast(lists.schema[as_items].dataType)
+    return users.select(user).join(lists, user, "left").select(user, F.coalesce(as_items, none).alias(as_items))
 
 
 def recommendation_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,19 +120,14 @@ def recommendation_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def submission(recs: DataFrame, user: str = "user_key", item: str = "item_key") -> DataFrame:
-    """user_key and the recommended item keys, best first."""
-    return ranked_lists(recs, user, item)
-
-
 def submission_lines(sub: DataFrame) -> DataFrame:
     """'user_key,item item item item item' lines of a submission."""
     return sub.select(F.concat(F.col("user_key"), F.lit(","), F.array_join("items", " ")).alias("value"))
 
 
 def export_submission(spark: SparkSession, folder: str) -> DataFrame:
-    """Five unseen items per target user by the saved model, as raw keys."""
-    return submission(recommend_targets_fixed(spark, folder))
+    """Up to five unseen items per target user with a vector by the saved model, as raw keys."""
+    return ranked_lists(recommend_targets_fixed(spark, folder), _target_factors(spark, folder), "user_key", "item_key")
 
 
 def _query_item(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,13 +212,9 @@ def approx_similar_items(
     n = unit.count()
     k = clusters or max(1, round(math.sqrt(n)))
     probes = probes or max(1, math.ceil(probe_share * k))
-    # The centres are trained on a sample of about 64 vectors per cluster;
-    # every item is then assigned to its nearest centre.
-    share = min(1.0, 64.0 * k / max(n, 1))
-    training = unit if share >= 1.0 else unit.sample(fraction=share, seed=seed)
     model = KMeans(
         k=k, seed=seed, featuresCol="unit", predictionCol="cluster", distanceMeasure="cosine", maxIter=20
-    ).fit(training)
+    ).fit(unit)
     # One row per cluster centre; their number is the k chosen above.
     centres = spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "cluster int, features array<double>"
@@ -340,7 +337,10 @@ FROM recs GROUP BY user_key
 """
 
 EXPORT_SUBMISSION_SQL = "WITH recs AS (" + RECOMMEND_TARGETS_FIXED_SQL + """)
-SELECT user_key, LIST(item_key ORDER BY rank) AS items FROM recs GROUP BY user_key
+SELECT f.user_key, COALESCE(LIST(r.item_key ORDER BY r.rank) FILTER (WHERE r.item_key IS NOT NULL), []) AS items
+FROM user_factors f LEFT JOIN recs r USING (user_key)
+WHERE f.user_key IN (SELECT split_part(line, ',', 1) FROM target_lines)
+GROUP BY f.user_key
 """
 
 ITEM_COSINE_FIXED_SQL = COSINE_CTE + """

@@ -68,8 +68,7 @@ def ranking_lists_fixed(spark: SparkSession, folder: str, cutoff: datetime = CUT
     users = tables.user_factors(spark, folder).join(truth.select("user_key"), "user_key", "left_semi")
     seen = train.select("user_key", "item_key").distinct().join(users.select("user_key"), "user_key", "left_semi")
     recs = top_k_scores(users, tables.item_factors(spark, folder), "user_key", "item_key", depth, exclude=seen)
-    predicted = ranked_lists(recs, "user_key", "item_key", as_items="predicted")
-    # Every user in `users` has items, so an inner join keeps exactly the listed users.
+    predicted = ranked_lists(recs, users, "user_key", "item_key", as_items="predicted")
     return predicted.join(truth.select("user_key", F.col("items").alias("actual")), "user_key").select(
         "user_key", "predicted", "actual"
     )
@@ -159,10 +158,11 @@ marked AS (
 cumulative AS (
     SELECT *, SUM(CASE WHEN hit THEN 1 ELSE 0 END) OVER (PARTITION BY user_key ORDER BY rank) AS hits_so_far FROM marked
 ),
+listed AS (SELECT * FROM truth_lists WHERE user_key IN (SELECT user_key FROM user_factors)),
 ap AS (
-    SELECT c.user_key, CAST(SUM(CASE WHEN hit THEN 1 ELSE 0 END) AS INTEGER) AS hits,
+    SELECT l.user_key, CAST(SUM(CASE WHEN hit THEN 1 ELSE 0 END) AS INTEGER) AS hits,
            SUM(CASE WHEN hit THEN hits_so_far / rank ELSE 0 END) AS s, MAX(l.n_items) AS n_actual
-    FROM cumulative c JOIN truth_lists l USING (user_key) GROUP BY c.user_key
+    FROM listed l LEFT JOIN cumulative c USING (user_key) GROUP BY l.user_key
 )
 """
 
@@ -183,8 +183,9 @@ SELECT user_key, items, n_items FROM truth_lists
 """
 
 RANKING_LISTS_FIXED_SQL = HOLDOUT_CTE + """
-SELECT r.user_key, LIST(r.item_key ORDER BY r.rank) AS predicted, MAX(l.items) AS actual
-FROM recs r JOIN truth_lists l USING (user_key) GROUP BY r.user_key
+SELECT l.user_key, COALESCE(LIST(r.item_key ORDER BY r.rank) FILTER (WHERE r.item_key IS NOT NULL), []) AS predicted,
+       MAX(l.items) AS actual
+FROM listed l LEFT JOIN recs r USING (user_key) GROUP BY l.user_key
 """
 
 AP_AT_K_FIXED_SQL = HOLDOUT_CTE + """
@@ -194,8 +195,7 @@ SELECT user_key, hits, CASE WHEN n_actual = 0 THEN 0.0 ELSE s / LEAST(n_actual,
 AP_AT_K_LEGACY_SQL = HOLDOUT_CTE + """
 , walked AS (
     SELECT l.user_key, t.item_key, ROW_NUMBER() OVER (PARTITION BY l.user_key ORDER BY t.item_key) AS pos
-    FROM truth_lists l JOIN truth t USING (user_key)
-    WHERE l.user_key IN (SELECT user_key FROM recs)
+    FROM listed l JOIN truth t USING (user_key)
 ),
 kept AS (SELECT * FROM walked WHERE pos <= 11),
 flagged AS (

@@ -30,14 +30,17 @@ def stream_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup_actions(spark: SparkSession, folder: str) -> DataFrame:
     """The log with resent duplicate rows dropped as it streams in."""
     out = work_dir(spark, "stream_dedup_actions")
-    jobs.start_dedup_stream(_log_stream(spark, folder), f"{out}/actions", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/actions")
+    log = _log_stream(spark, folder)
+    jobs.start_dedup_stream(log, f"{out}/actions", f"{out}/checkpoint").awaitTermination()
+    return jobs.deduplicated(spark, f"{out}/actions", jobs.schema_ddl(log))
 
 
 def stream_item_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Actions, views and distinct users per item and day, from the log read as a stream."""
     out = work_dir(spark, "stream_item_daily_counts")
-    jobs.start_daily_counts_stream(_log_stream(spark, folder), f"{out}/daily", f"{out}/checkpoint").awaitTermination()
+    jobs.start_daily_counts_stream(
+        _log_stream(spark, folder), f"{out}/daily", f"{out}/checkpoint", closed_root=f"{out}/closed"
+    ).awaitTermination()
     return jobs.daily_counts(spark, f"{out}/daily")
 
 

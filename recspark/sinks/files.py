@@ -40,17 +40,18 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 
 def write_csv(df: DataFrame, path: str, header: bool = True, line_sep: str = LF) -> str:
     """Write CSV part files with a header line in each part."""
-    df.write.mode("errorifexists").option("header", header).option("lineSep", line_sep).csv(path)
+    # Keys with outer spaces are other keys.
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("errorifexists").option("header", header).option("lineSep", line_sep).options(**untrimmed).csv(path)
     return path
 
 
-def report(df: DataFrame, name: str, limit: int = 50) -> DataFrame:
+def report(df: DataFrame, name: str) -> DataFrame:
     """Log a small report table (counts per reason, sizes) and return it.
 
-    Only for tables whose size is bounded by construction; at most ``limit``
-    rows are fetched.
+    Only for tables whose size is bounded by construction.
     """
-    rows = df.limit(limit).collect()
+    rows = df.collect()
     log.info("%s: %s", name, [r.asDict() for r in rows])
     return df
 

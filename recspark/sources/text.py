@@ -29,7 +29,7 @@ def number_lines(df: DataFrame, line_no: str = "line_no") -> DataFrame:
     splits = tagged.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), ["_file", "_block"])
+    numbered = tagged.join(offsets, ["_file", "_block"])
     return numbered.withColumn(line_no, F.col("_offset") + (F.col("_row") - F.col("_first")) + 1).drop(
         "_file", "_block", "_row", "_first", "_offset"
     )
@@ -70,10 +70,10 @@ def read_action_log(spark: SparkSession, path: str, header: bool = False) -> Dat
 
     Quoted fields may hold commas; a doubled quote is a literal quote.
     """
-    raw = spark.read.csv(path, header=header, escape='"', quote='"', mode="PERMISSIVE")
-    cols = raw.columns
-    pick = [F.col(cols[i]) if i < len(cols) else F.lit(None).cast("string") for i in (0, 1, 3)]
-    return raw.select(pick[0].alias("user_key"), pick[1].alias("item_key"), pick[2].alias("action"))
+    # A fixed schema: the width of the first line says nothing about the others.
+    fields = "user_key string, item_key string, other string, action string"
+    raw = spark.read.schema(fields).csv(path, header=header, escape='"', quote='"', mode="PERMISSIVE")
+    return raw.select("user_key", "item_key", "action")
 
 
 def read_item_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -107,7 +107,8 @@ def read_item_names(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     """Film titles from 'id|title|...' lines, no quoting; the last line for an id wins."""
     lines = read_title_lines(spark, path, encoding)
     fields = F.split("line", r"\|", -1)
-    usable = lines.where(F.get(fields, 0).rlike(r"^-?[0-9]+\z") & (F.size(fields) >= 2))
-    return usable.groupBy(F.get(fields, 0).cast("bigint").alias("item_id")).agg(
+    item_id = F.get(fields, 0).try_cast("bigint")
+    usable = lines.where(F.get(fields, 0).rlike(r"^-?[0-9]+\z") & item_id.isNotNull() & (F.size(fields) >= 2))
+    return usable.groupBy(item_id.alias("item_id")).agg(
         F.max_by(F.get(fields, 1), F.col("line_no")).alias("name")
     )

@@ -22,6 +22,8 @@ rows are batched.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,15 +99,36 @@ def compact_ratings(spark: SparkSession, table_root: str) -> bool:
 
 
 def start_dedup_stream(
-    log_stream: DataFrame, sink_path: str, checkpoint: str, delay: str = "1 day",
+    log_stream: DataFrame, table_root: str, checkpoint: str,
     available_now: bool = True, processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Append each distinct log row once; nulls compare equal."""
-    deduped = log_stream.withWatermark("ingest_ts", delay).dropDuplicates(ACTION_COLUMNS)
-    return _start(
-        deduped, checkpoint, available_now, processing_time,
-        format="parquet", outputMode="append", option=("path", sink_path),
-    )
+    """Append each distinct log row once, in whatever order files arrive; nulls compare equal.
+
+    A repeated row has the arrival time of the first, so a batch is compared
+    with the stored rows of its own arrival dates only.
+    """
+    schema = f"{schema_ddl(log_stream)}, arrived date"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.select(ACTION_COLUMNS).distinct().withColumn("arrived", utc_date("ingest_ts"))
+        dates = [r[0] for r in new.select("arrived").distinct().collect()]
+        stored = versions.appended(spark, table_root, schema).where(F.col("arrived").isin(dates) | F.col("arrived").isNull())
+        same = reduce(and_, (F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in [*ACTION_COLUMNS, "arrived"]))
+        fresh = new.alias("n").join(stored.alias("s"), same, "left_anti")
+        versions.append_batch(spark, table_root, f"batch-{batch_id}", fresh, partition_by=["arrived"])
+
+    return _start(log_stream, checkpoint, available_now, processing_time, foreachBatch=apply)
+
+
+def schema_ddl(log_stream: DataFrame) -> str:
+    """The log's columns as the versioned tables take them."""
+    return ", ".join(f"{c} {log_stream.schema[c].dataType.simpleString()}" for c in ACTION_COLUMNS)
+
+
+def deduplicated(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
+    """The distinct rows stored so far."""
+    return versions.appended(spark, table_root, schema)
 
 
 DAILY_USER_SCHEMA = "item_key string, day date, user_key string, n long, n_views long"

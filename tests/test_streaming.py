@@ -63,7 +63,7 @@ def test_dedup_stream_writes_each_row_once(spark, staged):
     slices[2]()
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(flat_landing(f"{scratch}/landing"))
     run(jobs.start_dedup_stream(stream, f"{scratch}/out", f"{scratch}/cp"))
-    out = spark.read.parquet(f"{scratch}/out")
+    out = jobs.deduplicated(spark, f"{scratch}/out", jobs.schema_ddl(log))
     assert out.count() == out.distinct().count() == log.distinct().count()
     assert out.exceptAll(log.distinct()).count() == 0
 
@@ -97,3 +97,13 @@ def test_stream_over_a_table_file_pattern(spark, sf0001):
     got = streams.stream_dedup_actions(spark, sf0001)
     log = spark.read.parquet(f"{sf0001}/news_actions.parquet")
     assert got.count() == log.distinct().count()
+
+
+def test_dedup_stream_keeps_rows_of_files_in_any_order(spark, sf0001, scratch):
+    log = spark.read.parquet(f"{sf0001}/news_actions.parquet")
+    for part in range(4):
+        log.where(F.pmod(F.xxhash64("user_key", "action_ts"), F.lit(4)) == part).coalesce(1).write.parquet(f"{scratch}/landing/batch-{part}")
+    stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(flat_landing(f"{scratch}/landing"))
+    run(jobs.start_dedup_stream(stream, f"{scratch}/any", f"{scratch}/any-cp"))
+    out = jobs.deduplicated(spark, f"{scratch}/any", jobs.schema_ddl(log))
+    assert out.count() == log.distinct().count()

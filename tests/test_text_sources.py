@@ -95,3 +95,15 @@ def test_target_file_keys_are_text_before_the_first_comma(spark, scratch):
     write(f"{scratch}/targets", "test.txt", b"u-a,2026-04-01\r\nu-b\nu-c,x,y\n,2026-04-02\nu-a,2026-04-01\n")
     rows = text.read_target_users(spark, f"{scratch}/targets").orderBy("line_no").collect()
     assert [(r["line_no"], r["user_key"]) for r in rows] == [(1, "u-a"), (2, "u-b"), (3, "u-c"), (4, ""), (5, "u-a")]
+
+
+def test_a_short_first_line_costs_the_log_no_column(spark, scratch):
+    # Made-up log rows.
+    write(f"{scratch}/short", "train.csv", b"u-x,n1\nu-a,n10,x,view\n")
+    rows = text.read_action_log(spark, f"{scratch}/short").collect()
+    assert [tuple(r) for r in rows] == [("u-x", "n1", None), ("u-a", "n10", "view")]
+
+
+def test_item_names_skip_ids_beyond_64_bits(spark, scratch):
+    write(f"{scratch}/names", "u.item", b"1|One|\n99999999999999999999|Too long|\n1|Uno|\n")
+    assert [tuple(r) for r in text.read_item_names(spark, f"{scratch}/names").collect()] == [(1, "Uno")]
