@@ -173,6 +173,8 @@ def close_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
                 value = F.xxhash64("root", F.lit(mask), F.col("f").bitwiseAND(F.lit(mask)))
                 same = F.col("used") == F.array(*map(F.lit, used)).cast("array<int>")
                 cut.append(F.when(same, F.struct(value.alias("root"), F.array(*map(F.lit, [*used, *part])).alias("used"))))
+        if not cut:  # no fingerprints at all
+            return prints.select(F.col("f").alias("a"), F.col("f").alias("b"))
         pieces = todo.select("f", F.explode(F.array_compact(F.array(*cut))).alias("s")).select("f", "s.root", "s.used")
         pieces = written(pieces, "simhash_subtrees")
         sizes = pieces.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
