@@ -18,7 +18,7 @@ import numpy as np
 # Latin letters before one of these marks: the encoder always parts the two.
 LATIN_WORD = r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,;:!?\s]|$)"
 # A run of white space gives its last character to the next word if that is a space.
-SPACED_UNITS = re.compile(rf"\s+(?!\S)| ?{LATIN_WORD}| ?\S+|\s")
+SPACED_UNITS = re.compile(rf" ?{LATIN_WORD}| ?\S+|\s+(?!\S)|\s")
 PLAIN_UNITS = re.compile(rf"{LATIN_WORD}|\S+")
 # White space for Python only.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
