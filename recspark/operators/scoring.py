@@ -3,12 +3,19 @@
 Scoring all users against all items is a matrix product. It is computed in
 blocks: query rows are hashed into ``qb`` blocks and candidate rows into
 ``cb`` blocks, each query row is sent to every candidate block and each
-candidate row to every query block, and one task per (query block,
-candidate block) multiplies the two small matrices with NumPy. The task
-emits only its best k candidates per query, so no all-pairs table is ever
-materialized; a per-query window then keeps the best k of the ``cb``
-partial lists. Block sizes are bounded, so task memory does not grow with
-the data; only the number of tasks does.
+candidate row to every query block. One task per (query block, candidate
+block) holds both as matrices and scores a few queries at a time with NumPy,
+so blocks can be large (few copies of each row) while the scores held at once
+stay few. The task emits only its best k candidates per query, so no all-pairs
+table is ever materialized; a per-query window then keeps the best k of the
+``cb`` partial lists. Block sizes are bounded, so task memory does not grow
+with the data; only the number of tasks does.
+
+A few queries without excluded pairs go to the candidates instead, which are
+then scored where they are read, without a shuffle.
+
+The returned scores, and all comparisons, add up a pair's products in one
+fixed order. A pair scores the same in any block, and equal vectors tie.
 
 Excluded pairs (items a user has already seen) are routed to the same block
 task and masked there, which removes exactly those pairs with no
@@ -23,6 +30,7 @@ which gives full-list ranks without full lists.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,57 +42,116 @@ from recspark.functions.vectors import dot
 METRICS = ("dot", "cosine", "legacy_cosine")
 
 
+# Rows of one side in a block, and scores that a task holds at once.
+BLOCK_ROWS = 32_768
+SCORES_AT_ONCE = 2_000_000
+# Rows of one side in a block that returns all its pairs.
+ALL_PAIRS_ROWS = 1024
+# Up to so many queries are sent to the candidates.
+FEW_QUERIES = 1024
+# Given pairs of one query that are ranked together.
+PAIRS_PER_QUERY = 2000
+# Queries, or parts of them, in a block that ranks given pairs.
+QUERIES_RANKED = 1024
+NO_PAIRS = np.empty(0, np.int64), np.empty(0, np.int64)
+
+
+def _vectors(features: pd.Series) -> np.ndarray:
+    return np.stack(features.to_numpy()).astype(np.float64)
+
+
+def _ordered_dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Dot products over the last axis, added up from the first value to the last as ``dot`` does."""
+    total = np.zeros(np.broadcast_shapes(a.shape, b.shape)[:-1])
+    for d in range(a.shape[-1]):
+        total += a[..., d] * b[..., d]
+    return total
+
+
+def _scores(metric: str, dots: np.ndarray, qn: np.ndarray, cn: np.ndarray) -> np.ndarray:
+    """Scores from dot products and lengths; NaN where a cosine has a vector of zeros."""
+    if metric == "dot":
+        return dots
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scores = dots / (qn * cn) if metric == "cosine" else dots / cn * qn
+    return np.where((qn == 0) | (cn == 0), np.nan, scores)
+
+
+def _best(metric: str, k: int | None, qmat: np.ndarray, cmat: np.ndarray, skip: tuple[np.ndarray, np.ndarray]):
+    """Yield (query rows, candidate rows, scores) of the k best per query; candidates are in key order.
+
+    skip holds the excluded pairs as two arrays of rows, sorted by query row.
+    The fast matrix product only narrows the candidates down; those within its
+    rounding error of the k-th are scored again in fixed order.
+    """
+    qn, cn = np.sqrt(_ordered_dot(qmat, qmat)), np.sqrt(_ordered_dot(cmat, cmat))
+    take = len(cmat) if k is None else min(k, len(cmat))
+    largest = {"dot": qn * cn.max(), "cosine": np.ones_like(qn), "legacy_cosine": qn * qn}[metric]
+    step = max(1, SCORES_AT_ONCE // len(cmat))
+    for at in range(0, len(qmat), step):
+        part = slice(at, at + step)
+        # Smallest first: real scores, then null scores, then excluded pairs.
+        value = -_scores(metric, qmat[part] @ cmat.T, qn[part, None], cn[None, :])
+        value[np.isnan(value)] = np.inf
+        lo, hi = np.searchsorted(skip[0], [at, at + step])
+        value[skip[0][lo:hi] - at, skip[1][lo:hi]] = np.nan
+        near = ~np.isnan(value)
+        if take < len(cmat):
+            last = np.partition(value, take - 1, axis=1)[:, take - 1]
+            near &= ~(value > (last + 1e-12 * largest[part])[:, None])
+        rows, cols = np.nonzero(near)
+        rows += at
+        scores = np.empty(len(rows))
+        for i in range(0, len(rows), SCORES_AT_ONCE // 16):
+            r, c = rows[i : i + SCORES_AT_ONCE // 16], cols[i : i + SCORES_AT_ONCE // 16]
+            scores[i : i + len(r)] = _scores(metric, _ordered_dot(qmat[r], cmat[c]), qn[r], cn[c])
+        order = np.lexsort((cols, np.where(np.isnan(scores), np.inf, -scores), rows))
+        rows, cols, scores = rows[order], cols[order], scores[order]
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        yield rows[place < take], cols[place < take], scores[place < take]
+
+
+def _scored_rows(qkeys, ckeys, found: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    for rows, cols, scores in found:
+        yield pd.DataFrame({"q": qkeys[rows], "c": ckeys[cols], "score": pd.Series(scores).where(~np.isnan(scores), None)})
+
+
 def _block_scores(metric: str, k: int | None):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"q": pd.Series([], dtype=object), "c": pd.Series([], dtype=object),
-                              "score": pd.Series([], dtype="float64")})
         kind = pdf["kind"].to_numpy()
-        qs, cs, xs = pdf[kind == "q"], pdf[kind == "c"], pdf[kind == "x"]
+        qs, cs, xs = pdf[kind == "q"], pdf[kind == "c"].sort_values("c", kind="stable"), pdf[kind == "x"]
         if len(qs) == 0 or len(cs) == 0:
-            return empty
-        ckeys = cs["c"].to_numpy()
-        order = np.argsort(ckeys, kind="stable")
-        ckeys = ckeys[order]
-        qkeys = qs["q"].to_numpy()
-        cmat = np.stack(cs["f"].to_numpy()[order]).astype(np.float64)
-        qmat = np.stack(qs["f"].to_numpy()).astype(np.float64)
-        scores = qmat @ cmat.T
-        if metric != "dot":
-            qn = np.sqrt(np.einsum("ij,ij->i", qmat, qmat))
-            cn = np.sqrt(np.einsum("ij,ij->i", cmat, cmat))
-            with np.errstate(divide="ignore", invalid="ignore"):
-                if metric == "cosine":
-                    scores = scores / (qn[:, None] * cn[None, :])
-                else:
-                    scores = scores / cn[None, :] * qn[:, None]
-            scores[(qn[:, None] == 0) | (cn[None, :] == 0)] = np.nan
-        # Sort value: real scores descending, then null scores, then excluded pairs.
-        rank_value = np.where(np.isnan(scores), np.inf, -scores)
+            return pd.DataFrame({"q": pd.Series([], dtype=object), "c": pd.Series([], dtype=object),
+                                 "score": pd.Series([], dtype="float64")})
+        skip = NO_PAIRS
         if len(xs):
-            qpos = pd.Series(np.arange(len(qkeys)), index=pd.Index(qkeys))
-            cpos = pd.Series(np.arange(len(ckeys)), index=pd.Index(ckeys))
-            qi = qpos.reindex(xs["q"].to_numpy()).to_numpy()
-            ci = cpos.reindex(xs["c"].to_numpy()).to_numpy()
-            keep = ~(np.isnan(qi) | np.isnan(ci))
-            rank_value[qi[keep].astype(np.int64), ci[keep].astype(np.int64)] = np.nan
-        take = cmat.shape[0] if k is None else min(k, cmat.shape[0])
-        # Columns are in ascending key order and the sort is stable, so equal
-        # scores keep ascending key order.
-        best = np.argsort(rank_value, axis=1, kind="stable")[:, :take]
-        rows = np.repeat(np.arange(len(qkeys)), take)
-        cols = best.reshape(-1)
-        chosen = ~np.isnan(rank_value[rows, cols])
-        rows, cols = rows[chosen], cols[chosen]
-        picked = scores[rows, cols]
-        return pd.DataFrame({
-            "q": qkeys[rows],
-            "c": ckeys[cols],
-            "score": pd.Series(picked).where(~np.isnan(picked), None),
-        })
+            qi, ci = pd.Index(qs["q"]).get_indexer(xs["q"]), pd.Index(cs["c"]).get_indexer(xs["c"])
+            known = np.flatnonzero((qi >= 0) & (ci >= 0))
+            known = known[np.argsort(qi[known], kind="stable")]
+            skip = qi[known], ci[known]
+        found = _best(metric, k, _vectors(qs["f"]), _vectors(cs["f"]), skip)
+        return pd.concat(_scored_rows(qs["q"].to_numpy(), cs["c"].to_numpy(), found), ignore_index=True)
 
     return score
 
 
+def _scores_in_place(queries: DataFrame, candidates: DataFrame, k: int | None, metric: str) -> DataFrame:
+    """Score a few queries (q, f) where the candidates (c, f) are read; each batch keeps its best k per query."""
+    few = queries.toPandas()
+    schema = f"q {queries.schema['q'].dataType.simpleString()}, c {candidates.schema['c'].dataType.simpleString()}, score double"
+    if few.empty:
+        return queries.sparkSession.createDataFrame([], schema)
+    qkeys, qmat = few["q"].to_numpy(), _vectors(few["f"])
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                batch = batch.sort_values("c", kind="stable")
+                yield from _scored_rows(qkeys, batch["c"].to_numpy(), _best(metric, k, qmat, _vectors(batch["f"]), NO_PAIRS))
+
+    return candidates.mapInPandas(score, schema)
+
+
 def _block_count(n: int, block_size: int) -> int:
     return max(1, math.ceil(n / block_size))
 
@@ -109,7 +176,7 @@ def top_k_scores(
     query_out: str | None = None,
     cand_out: str | None = None,
     score_out: str = "score",
-    block_size: int = 1024,
+    block_size: int | None = None,
 ) -> DataFrame:
     """For each query row, the k best candidates by ``metric``, or all of them when k is None.
 
@@ -130,7 +197,10 @@ def top_k_scores(
     q = queries.select(F.col(query_key).alias("q"), F.col(features).alias("f"))
     c = candidates.select(F.col(cand_key).alias("c"), F.col(features).cast(ftype).alias("f"))
     nq, nc = _sizes(q, c)
+    if exclude is None and nq <= FEW_QUERIES:
+        return best_per_query(_scores_in_place(q, c, k, metric), k, query_out, cand_out, score_out)
     spark = queries.sparkSession
+    block_size = block_size or (ALL_PAIRS_ROWS if k is None else BLOCK_ROWS)
     qb = _block_count(nq, block_size)
     cb = _block_count(nc, block_size)
     # Enough groups to keep every core busy, without blocks of a handful of rows.
@@ -186,30 +256,30 @@ def best_per_query(scored: DataFrame, k: int | None, query_out: str, cand_out: s
     )
 
 
-def _rank_counts():
-    def count(pdf: pd.DataFrame) -> pd.DataFrame:
-        kind = pdf["kind"].to_numpy()
-        qs, cs, xs = pdf[kind == "q"], pdf[kind == "c"], pdf[kind == "x"]
-        if len(xs) == 0:
-            return pd.DataFrame({"q": xs["q"].to_numpy(), "c": xs["c"].to_numpy(), "above": np.zeros(0, dtype=np.int64)})
-        if len(qs) == 0 or len(cs) == 0:
-            return pd.DataFrame({"q": xs["q"].to_numpy(), "c": xs["c"].to_numpy(), "above": np.zeros(len(xs), dtype=np.int64)})
-        ckeys = cs["c"].to_numpy()
-        qkeys = qs["q"].to_numpy()
-        scores = np.stack(qs["f"].to_numpy()).astype(np.float64) @ np.stack(cs["f"].to_numpy()).astype(np.float64).T
-        qpos = pd.Series(np.arange(len(qkeys)), index=pd.Index(qkeys)).reindex(xs["q"].to_numpy()).to_numpy()
-        keep = ~np.isnan(qpos)
-        above = np.zeros(len(xs), dtype=np.int64)
-        if keep.any():
-            rows = scores[qpos[keep].astype(np.int64)]
-            target = xs["s"].to_numpy()[keep][:, None]
-            key = xs["c"].to_numpy()[keep][:, None]
-            other = ckeys[None, :] != key
-            higher = (rows > target) | ((rows == target) & (ckeys[None, :] < key))
-            above[keep] = (higher & other).sum(axis=1)
-        return pd.DataFrame({"q": xs["q"].to_numpy(), "c": xs["c"].to_numpy(), "above": above})
-
-    return count
+def _rank_counts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For each pair (kind x) of a block, how many of the block's candidates come before it."""
+    kind = pdf["kind"].to_numpy()
+    # Parts of one query may meet in a block.
+    qs, cs = pdf[kind == "q"].drop_duplicates("q"), pdf[kind == "c"].sort_values("c", kind="stable")
+    xs = pdf[kind == "x"].sort_values("q", kind="stable")
+    above = np.zeros(len(xs), np.int64)
+    if len(xs) and len(cs):
+        cmat, qmat = np.asfortranarray(_vectors(cs["f"])), _vectors(qs["f"])
+        row = pd.Index(qs["q"]).get_indexer(xs["q"])
+        own = xs["s"].to_numpy()
+        # Candidates with a smaller key than the pair's.
+        before = np.searchsorted(cs["c"].to_numpy(), xs["c"].to_numpy())
+        starts = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
+        for lo, hi in zip(starts, np.r_[starts[1:], len(xs)]):
+            value = -_ordered_dot(qmat[row[lo]], cmat)
+            order = np.argsort(value, kind="stable")
+            value = value[order]
+            first, last = np.searchsorted(value, -own[lo:hi]), np.searchsorted(value, -own[lo:hi], "right")
+            above[lo:hi] = first
+            for i in np.flatnonzero(last > first):
+                # Equal scores stay in key order.
+                above[lo + i] += np.searchsorted(order[first[i] : last[i]], before[lo + i])
+    return pd.DataFrame({"q": xs["q"].to_numpy(), "c": xs["c"].to_numpy(), "above": above})
 
 
 def pair_ranks(
@@ -220,16 +290,17 @@ def pair_ranks(
     cand_key: str,
     *,
     features: str = "features",
-    block_size: int = 1024,
+    block_size: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The full-list rank of given (query, candidate) pairs, without ranking every candidate.
 
     A pair's rank is 1 + the number of candidates whose dot product with the
     query is higher, or equal with a smaller key: its position if every
     candidate were ranked for that query. Each pair's own score is computed
-    once; its (query block, candidate block) tasks count the candidates
-    above it, and the counts are summed. Output rows are the pairs, not
-    queries x candidates. Returns (query_key, cand_key, rank); pairs whose
+    once; its (query block, candidate block) tasks find its place among their
+    sorted scores, and the counts are summed. A query with very many pairs is
+    ranked in parts, so that no task gets them all. Output rows are the pairs,
+    not queries x candidates. Returns (query_key, cand_key, rank); pairs whose
     query or candidate has no vector are dropped.
     """
     qtype = queries.schema[query_key].dataType.simpleString()
@@ -237,27 +308,29 @@ def pair_ranks(
     ftype = queries.schema[features].dataType.simpleString()
     q = queries.select(F.col(query_key).alias("q"), F.col(features).alias("f"))
     c = candidates.select(F.col(cand_key).alias("c"), F.col(features).cast(ftype).alias("f"))
-    nq, nc = _sizes(q, c)
-    qb, cb = _block_count(nq, block_size), _block_count(nc, block_size)
-    qblock = F.pmod(F.xxhash64("q"), F.lit(qb)).cast("int")
-    cblock = F.pmod(F.xxhash64("c"), F.lit(cb)).cast("int")
+    wanted = pairs.select(F.col(query_key).cast(qtype).alias("q"), F.col(cand_key).cast(ctype).alias("c"))
+    n_parts = F.ceil(F.count(F.lit(1)) / F.lit(PAIRS_PER_QUERY)).cast("int").alias("parts")
+    q = q.join(wanted.groupBy("q").agg(n_parts), "q")
+    nq, nc = _sizes(q.select(F.explode(F.sequence(F.lit(1), "parts"))), c)
+    qb, cb = _block_count(nq, min(block_size, QUERIES_RANKED)), _block_count(nc, block_size)
+    qblock = F.pmod(F.xxhash64("q", "part"), F.lit(qb)).cast("int").alias("qb")
+    cblock = F.pmod(F.xxhash64("c"), F.lit(cb)).cast("int").alias("cb")
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("cb")
     scored = (
-        pairs.select(F.col(query_key).cast(qtype).alias("q"), F.col(cand_key).cast(ctype).alias("c"))
-        .join(q.withColumnRenamed("f", "qf"), "q")
-        .join(c.withColumnRenamed("f", "cf"), "c")
-        .select("q", "c", dot("qf", "cf").alias("s"))
+        wanted.join(q.withColumnRenamed("f", "qf"), "q").join(c.withColumnRenamed("f", "cf"), "c")
+        .select("q", "c", dot("qf", "cf").alias("s"), F.pmod(F.xxhash64("c"), "parts").cast("int").alias("part"))
     )
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("cb")
-    parts = (
-        q.select(qblock.alias("qb"), every_block, F.lit("q").alias("kind"), "q",
-                 F.lit(None).cast(ctype).alias("c"), F.lit(None).cast("double").alias("s"), "f")
-        .unionByName(c.select(F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"), cblock.alias("cb"),
-                              F.lit("c").alias("kind"), F.lit(None).cast(qtype).alias("q"), "c",
-                              F.lit(None).cast("double").alias("s"), "f"))
-        .unionByName(scored.select(qblock.alias("qb"), every_block, F.lit("x").alias("kind"), "q", "c", "s",
-                                   F.lit(None).cast(ftype).alias("f")))
+    none = {"q": F.lit(None).cast(qtype), "c": F.lit(None).cast(ctype), "s": F.lit(None).cast("double"), "f": F.lit(None).cast(ftype)}
+    q_rows = q.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        qblock, every_block, F.lit("q").alias("kind"), "q", none["c"].alias("c"), none["s"].alias("s"), "f"
+    )
+    c_rows = c.select(
+        F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"), cblock, F.lit("c").alias("kind"), none["q"].alias("q"), "c",
+        none["s"].alias("s"), "f",
     )
-    counts = parts.groupBy("qb", "cb").applyInPandas(_rank_counts(), schema=f"q {qtype}, c {ctype}, above long")
+    x_rows = scored.select(qblock, every_block, F.lit("x").alias("kind"), "q", "c", "s", none["f"].alias("f"))
+    parts = q_rows.unionByName(c_rows).unionByName(x_rows)
+    counts = parts.groupBy("qb", "cb").applyInPandas(_rank_counts, schema=f"q {qtype}, c {ctype}, above long")
     return counts.groupBy("q", "c").agg((F.sum("above") + 1).alias("rank")).select(
         F.col("q").alias(query_key), F.col("c").alias(cand_key), "rank"
     )

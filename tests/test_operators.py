@@ -193,6 +193,56 @@ def test_scores_do_not_depend_on_block_size(spark):
     assert not any((r["user_key"], r["item_key"]) in seen_pairs for r in small)
 
 
+def test_ties_keep_key_order_in_any_blocks(spark):
+    # Many items share a vector, and one user's scores are all zero.
+    rng = random.Random(5)
+    kinds = [[rng.uniform(-1, 1) for _ in range(7)] for _ in range(6)]
+    vector = {f"i{i:03d}": kinds[i % 6] for i in range(200)}
+    items = spark.createDataFrame(list(vector.items()), "item_key string, features array<double>")
+    people = {f"u{i}": [rng.uniform(-1, 1) for _ in range(7)] for i in range(40)} | {"none": [0.0] * 7}
+    users = spark.createDataFrame(list(people.items()), "user_key string, features array<double>")
+    seen = spark.createDataFrame([("u1", "i000"), ("none", "i001"), ("absent", "i002")], "user_key string, item_key string")
+    hidden = {(r[0], r[1]) for r in seen.collect()}
+
+    def score(user, item):
+        total = 0.0
+        for a, b in zip(people[user], vector[item]):
+            total += a * b
+        return total
+
+    expected = {
+        u: sorted((i for i in vector if (u, i) not in hidden), key=lambda i: (-score(u, i), i))[:40] for u in people
+    }
+    for size in (16, 50, None):
+        rows = top_k_scores(users, items, "user_key", "item_key", 40, exclude=seen, block_size=size).orderBy("user_key", "rank").collect()
+        got = {u: [r["item_key"] for r in rows if r["user_key"] == u] for u in people}
+        assert got == expected
+        assert all(r["score"] == score(r["user_key"], r["item_key"]) for r in rows)
+    # Without excluded pairs the few users are sent to the items.
+    rows = top_k_scores(users, items, "user_key", "item_key", 3).orderBy("user_key", "rank").collect()
+    assert [r["item_key"] for r in rows if r["user_key"] == "none"] == ["i000", "i001", "i002"]
+
+
+def test_few_queries_are_scored_without_shuffling_the_candidates(vectors):
+    users, items, _ = vectors
+    plan = top_k_scores(users, items, "user_key", "item_key", 2)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_user_who_rated_every_item_gets_exact_ranks(spark):
+    rng = random.Random(8)
+    items = spark.createDataFrame(
+        [(i, [float(rng.randrange(-3, 4)) for _ in range(4)]) for i in range(5000)], "item_id int, features array<float>"
+    )
+    users = spark.createDataFrame([(1, [1.0, 2.0, 0.5, -1.0]), (2, [0.0] * 4)], "id int, features array<float>")
+    pairs = users.select("id").crossJoin(items.select("item_id"))
+    ranks = {(r[0], r[1]): r[2] for r in pair_ranks(users, items, pairs, "id", "item_id", block_size=700).collect()}
+    vector = {r["item_id"]: r["features"] for r in items.collect()}
+    for user in users.collect():
+        order = sorted(vector, key=lambda i: (-sum(a * b for a, b in zip(user["features"], vector[i])), i))
+        assert [ranks[user["id"], i] for i in order] == list(range(1, 5001))
+
+
 RANKING_CASES = [
     # predicted, actual, AP@2, AP, precision@2, legacy AP
     (["1", "9", "2"], ["1", "2", "3"], 1 / 2, 5 / 9, 1 / 2, 1 / 6),
