@@ -91,18 +91,21 @@ def _report_factors(model: ALSModel) -> None:
         files.report(df.orderBy("id").limit(2), f"{side} factor first rows")
 
 
-def _news_model(spark: SparkSession, folder: str, job: str) -> tuple[str, DataFrame, ALSModel]:
+def _news_model(spark: SparkSession, folder: str, job: str, out: str | None = None) -> tuple[str, DataFrame, ALSModel]:
     """Build ratings and dictionaries, fit, and save the model with the dictionaries."""
-    out = work_dir(spark, job)
+    out = out or work_dir(spark, job)
     rated = build.build_ratings_job(spark, folder, out=out, with_files=False)
     model = fit_als(rated)
     save_model(model, f"{out}/model")
     return out, rated, model
 
 
-def train_als_news(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit on the built news ratings; save the model with both dictionaries; return the factors."""
-    out, _, model = _news_model(spark, folder, "train_als_news")
+def train_als_news(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Fit on the built news ratings; save the model with both dictionaries; return the factors.
+
+    ``out`` is a new folder for them, which recommend_with_saved_model takes.
+    """
+    out, _, model = _news_model(spark, folder, "train_als_news", out)
     _report_factors(model)
     return spark.read.parquet(files.write_table(factor_table(model), f"{out}/factors"))
 
@@ -152,9 +155,19 @@ def recommend_for_candidates(spark: SparkSession, folder: str) -> DataFrame:
     Also writes the result lines 'user_id|item_id:score|...' (CRLF) and the
     submission of raw keys.
     """
-    out, rated, model = _news_model(spark, folder, "recommend_for_candidates")
-    users = spark.read.parquet(f"{out}/user_dictionary")
-    items = spark.read.parquet(f"{out}/item_dictionary")
+    saved, rated, model = _news_model(spark, folder, "recommend_for_candidates")
+    return _recommend_all(spark, saved, rated, model, saved)
+
+
+def recommend_with_saved_model(spark: SparkSession, saved: str) -> DataFrame:
+    """As recommend_for_candidates, with the model, ratings and dictionaries that train_als_news left in a folder."""
+    rated = spark.read.parquet(f"{saved}/ratings")
+    return _recommend_all(spark, saved, rated, ALSModel.load(f"{saved}/model"), work_dir(spark, "recommend_with_saved_model"))
+
+
+def _recommend_all(spark: SparkSession, saved: str, rated: DataFrame, model: ALSModel, out: str) -> DataFrame:
+    users = spark.read.parquet(f"{saved}/user_dictionary")
+    items = spark.read.parquet(f"{saved}/item_dictionary")
     recs = spark.read.parquet(files.write_table(_unseen_top(model, model.userFactors, rated, RECOMMENDATIONS), f"{out}/recommendations"))
     entries = F.array_sort(F.collect_list(F.struct("rank", "item_id", "score")))
     parts = F.transform(entries, lambda e: F.concat(e["item_id"].cast("string"), F.lit(":"), fixed_decimals(e["score"])))
