@@ -26,15 +26,16 @@ from recspark.sources import tables
 from recspark.sources.tables import ACTION_COLUMNS
 
 
-def rejection_reason(log_rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+def rejection_reason(log_rows: DataFrame, users: DataFrame, items: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """The log with a ``reason`` column: the first failed check, or null for a used row.
 
     Key checks join the log to the distinct log keys missing from each
     dictionary. Those sets are small next to the log, so adaptive execution
     broadcasts them after measuring them, and falls back to a shuffle join
-    with skew splitting when they are not.
+    with skew splitting when they are not. ``keys`` may give the usable rows'
+    user and item keys, if they were folded before, to save reading the log.
     """
-    usable = log_rows.where(F.col("item_key").isNotNull() & is_tracked_action("action"))
+    usable = log_rows.where(F.col("item_key").isNotNull() & is_tracked_action("action")) if keys is None else keys
     missing_users = (
         usable.select("user_key").distinct().join(users.select("user_key"), "user_key", "left_anti")
         .withColumn("_unknown_user", F.lit(True))
@@ -72,18 +73,21 @@ def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quarantined_rows(spark, folder).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def _encoded(folded: DataFrame, dicts: Dictionaries) -> DataFrame:
+    """Rows folded by raw keys, with ids in place of the keys."""
+    users, items = dicts
+    rest = [c for c in folded.columns if c not in ("user_key", "item_key")]
+    return folded.join(users, "user_key").join(items, "item_key").select("user_id", "item_id", *rest)
+
+
 def encoded_masks(spark: SparkSession, folder: str, dicts: Dictionaries | None = None) -> DataFrame:
     """(user_id, item_id, mask) for every used pair: tracked actions present, as bits."""
-    masks = ratings.action_masks(usable_log(spark, folder))
-    users, items = _dictionaries(spark, folder, dicts)
-    return masks.join(users, "user_key").join(items, "item_key").select("user_id", "item_id", "mask")
+    return _encoded(ratings.action_masks(usable_log(spark, folder)), _dictionaries(spark, folder, dicts))
 
 
 def encoded_counts(spark: SparkSession, folder: str, dicts: Dictionaries | None = None) -> DataFrame:
     """(user_id, item_id, action, n) true counts for every used row."""
-    counts = ratings.action_counts(usable_log(spark, folder))
-    users, items = _dictionaries(spark, folder, dicts)
-    return counts.join(users, "user_key").join(items, "item_key").select("user_id", "item_id", "action", "n")
+    return _encoded(ratings.action_counts(usable_log(spark, folder)), _dictionaries(spark, folder, dicts))
 
 
 def encoded_ratings(spark: SparkSession, folder: str, dicts: Dictionaries | None = None) -> DataFrame:
@@ -123,8 +127,10 @@ def _write_dictionaries(spark: SparkSession, folder: str, out: str) -> tuple[Dat
     return spark.read.parquet(users_path), spark.read.parquet(items_path)
 
 
-def _write_quarantine(spark: SparkSession, folder: str, users: DataFrame, items: DataFrame, out: str) -> DataFrame:
-    checked = rejection_reason(tables.news_actions(spark, folder), users, items)
+def _write_quarantine(
+    spark: SparkSession, folder: str, users: DataFrame, items: DataFrame, out: str, keys: DataFrame | None = None
+) -> DataFrame:
+    checked = rejection_reason(tables.news_actions(spark, folder), users, items, keys)
     path = files.write_table(checked.where(F.col("reason").isNotNull()), f"{out}/quarantine")
     rejected = spark.read.parquet(path)
     files.report(rejected.groupBy("reason").count(), "quarantine rows per reason")
@@ -164,14 +170,19 @@ def build_ratings_job(
     start from the files rather than recomputing the log. Without
     ``with_files`` only the dictionaries and the ratings table are written,
     which is all a model fit needs.
+
+    The log is read twice: to fold it by raw keys, and for the quarantine.
     """
     out = out or work_dir(spark, "build_ratings")
     users, items = _write_dictionaries(spark, folder, out)
+    fold = ratings.action_counts if true_counts else ratings.action_masks
+    folded = fold(usable_log(spark, folder))
     if with_files:
-        _write_quarantine(spark, folder, users, items, out)
-    dicts = (users, items)
+        folded = spark.read.parquet(files.write_table(folded, f"{out}/actions_by_key"))
+        _write_quarantine(spark, folder, users, items, out, folded)
+    encoded = _encoded(folded, (users, items))
     if true_counts:
-        counts = spark.read.parquet(files.write_table(encoded_counts(spark, folder, dicts), f"{out}/action_counts"))
+        counts = spark.read.parquet(files.write_table(encoded, f"{out}/action_counts"))
         entries = F.array_sort(F.collect_list(F.struct("action", "n")))
         grouped = counts.groupBy("user_id", "item_id").agg(entries.alias("entries"))
         counts_lines = grouped.select(files.action_count_line("user_id", "item_id", F.col("entries")).alias("line"))
@@ -180,7 +191,7 @@ def build_ratings_job(
         )
     else:
         # The pair masks are written once; the count lines and the ratings both derive from them.
-        masks = spark.read.parquet(files.write_table(encoded_masks(spark, folder, dicts), f"{out}/action_masks"))
+        masks = spark.read.parquet(files.write_table(encoded, f"{out}/action_masks"))
         counts_lines = masks.select(
             files.action_count_line("user_id", "item_id", files.presence_entries("mask")).alias("line")
         )

@@ -19,6 +19,8 @@ from recspark.operators import ratings
 from recspark.operators.scoring import top_k_scores
 from recspark.plans.factors import ranked_lists
 from recspark.plans.news import usable_log
+from recspark.session import work_dir
+from recspark.sinks import files
 from recspark.sources import tables
 
 # Training rows happened before this instant; later rows are the truth.
@@ -62,11 +64,17 @@ def holdout_truth_lists(spark: SparkSession, folder: str, cutoff: datetime = CUT
 
 
 def ranking_lists_fixed(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF, depth: int = RANKING_DEPTH) -> DataFrame:
-    """Per user with a vector and held-out items: top unseen ranking and the truth list."""
-    train, _ = _split(spark, folder, cutoff)
-    truth = holdout_truth_lists(spark, folder, cutoff)
+    """Per user with a vector and held-out items: top unseen ranking and the truth list.
+
+    The log is read once, folded to its pairs and the sides of the cutoff on which they occur.
+    """
+    pairs = usable_log(spark, folder).groupBy("user_key", "item_key").agg(
+        F.bool_or(F.col("action_ts") < F.lit(cutoff)).alias("in_train"), F.bool_or(F.col("action_ts") >= F.lit(cutoff)).alias("in_truth")
+    )
+    pairs = spark.read.parquet(files.write_table(pairs, f"{work_dir(spark, 'ranking_lists')}/pairs"))
+    truth = ratings.seen_items(pairs.where("in_truth").select("user_key", "item_key"))
     users = tables.user_factors(spark, folder).join(truth.select("user_key"), "user_key", "left_semi")
-    seen = train.select("user_key", "item_key").distinct().join(users.select("user_key"), "user_key", "left_semi")
+    seen = pairs.where("in_train").select("user_key", "item_key").join(users.select("user_key"), "user_key", "left_semi")
     recs = top_k_scores(users, tables.item_factors(spark, folder), "user_key", "item_key", depth, exclude=seen)
     predicted = ranked_lists(recs, users, "user_key", "item_key", as_items="predicted")
     return predicted.join(truth.select("user_key", F.col("items").alias("actual")), "user_key").select(

@@ -68,3 +68,27 @@ def test_dates_are_utc_whatever_the_session_time_zone(spark, sf0001):
             spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     assert run("UTC") == run("America/Los_Angeles")
+
+
+def test_log_is_read_once_for_rankings_and_twice_for_ratings(spark, sf0001, monkeypatch):
+    from recspark.plans import build, holdout
+    from recspark.sinks import files
+
+    plans = []
+    write = files.write_table
+
+    def noted(df, path, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, path, *args, **kwargs)
+
+    def log_scans():
+        # No other table has this column.
+        return sum(line.count("client_info") for plan in plans for line in plan.splitlines() if "Relation [" in line)
+
+    monkeypatch.setattr(files, "write_table", noted)
+    lists = holdout.ranking_lists_fixed(spark, sf0001)
+    plans.append(lists._jdf.queryExecution().optimizedPlan().toString())
+    assert log_scans() == 1
+    plans.clear()
+    build.build_ratings(spark, sf0001)
+    assert log_scans() == 2
