@@ -1,10 +1,10 @@
 """Find benchmark items in training documents, edited copies included.
 
-Every short run of an item's words offers its rarest n-gram, by how often the
-corpus has it, as a seed. Where a document has a seed, its passage around that
-place is aligned with the item (Smith-Waterman over words), and the score says
-what share of the item the passage keeps. Rare seeds leave few places to align,
-and no run of SEED_WINDOW + N - 1 unchanged words goes unseen.
+Every n-gram of an item is a seed. Where a document has a seed, its passage
+around that place is aligned with the item (Smith-Waterman over words), and the
+score says what share of the item the passage keeps. So no copy with N unchanged
+words in a row goes unseen. The rarest n-grams alone would not do: they can be
+those that an edited copy has lost, even if the corpus has them elsewhere.
 
 Words are cut at white space and ASCII marks; A-Z count as lower case. Items
 are sent to the tasks in blocks of bounded size, one pass over the documents
@@ -15,20 +15,17 @@ nothing, like null texts. Repeated items each match.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
 from dataclasses import dataclass, field
 from itertools import repeat
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recspark.llm.common import per_text
 
 N = 3
-SEED_WINDOW = 4
 # An aligned word counts 1, a changed, added or missing one costs this.
 COST = 0.5
 # Share of an item's words that a passage has to score.
@@ -62,7 +59,13 @@ class Items:
             if len(found) >= N:
                 names.append(name)
                 words.append(np.array([vocabulary.setdefault(w, 1 + len(vocabulary)) for w in found]))
-        return cls(names, words, vocabulary)
+        items = cls(names, words, vocabulary)
+        places = defaultdict(list)
+        for item, numbers in enumerate(words):
+            for k, code in enumerate(items.grams(numbers)[1].tolist()):
+                places[code].append((item, k))
+        items.places, items.codes = dict(places), np.array(sorted(places), np.int64)
+        return items
 
     def numbers(self, data: bytes | None) -> np.ndarray:
         """The words of a text as numbers, 0 for words of no item."""
@@ -81,22 +84,11 @@ class Items:
             code = code * (1 << 21) + numbers[at + k]
         return at, code
 
-    def choose_seeds(self, times: dict[int, int]) -> None:
-        """Keep the rarest n-gram of every window of each item; of equally rare ones the last."""
-        places = defaultdict(list)
-        for item, numbers in enumerate(self.words):
-            codes = self.grams(numbers)[1].tolist()
-            rarity = [(times.get(c, 0), -k) for k, c in enumerate(codes)]
-            for k in sorted({-min(rarity[at : at + SEED_WINDOW])[1] for at in range(max(1, len(codes) - SEED_WINDOW + 1))}):
-                places[codes[k]].append((item, k))
-        self.places = dict(places)
-        self.codes = np.array(sorted(places), np.int64)
-
-    def seen(self, codes: np.ndarray, among: np.ndarray) -> np.ndarray:
-        """Which codes are among some sorted ones?"""
-        if not len(among):
+    def seen(self, codes: np.ndarray) -> np.ndarray:
+        """Which codes are seeds?"""
+        if not len(self.codes):
             return np.zeros(len(codes), bool)
-        return among[np.minimum(np.searchsorted(among, codes), len(among) - 1)] == codes
+        return self.codes[np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)] == codes
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -119,7 +111,7 @@ def find_items(items: Items, data: bytes | None, least: float = MIN_SCORE) -> li
     """(item, score, end) for each passage of a text that keeps enough of an item; end counts words."""
     numbers = items.numbers(data)
     at, codes = items.grams(numbers)
-    hit = items.seen(codes, items.codes)
+    hit = items.seen(codes)
     starts = defaultdict(set)
     for place, code in zip(at[hit].tolist(), codes[hit].tolist()):
         for item, k in items.places[code]:
@@ -147,22 +139,6 @@ def find_items(items: Items, data: bytes | None, least: float = MIN_SCORE) -> li
     return out
 
 
-def _corpus_times(docs: DataFrame, text: str, items: Items) -> dict[int, int]:
-    """How often the corpus has each n-gram of the items."""
-    own = np.unique(np.concatenate([items.grams(w)[1] for w in items.words] or [np.empty(0, np.int64)]))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times: Counter = Counter()
-        for batch in batches:
-            for data in batch.column(0).to_pylist():
-                codes = items.grams(items.numbers(data))[1]
-                times.update(codes[items.seen(codes, own)].tolist())
-        yield pa.RecordBatch.from_arrays([pa.array(times.keys(), pa.int64()), pa.array(times.values(), pa.int64())], names=["code", "n"])
-
-    texts = docs.select(F.col(text).cast("binary")).where(F.col(text).isNotNull())
-    return {r.code: r.n for r in texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect()}
-
-
 def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", least: float = MIN_SCORE, into: str = "leaks"
 ) -> DataFrame:
@@ -177,7 +153,6 @@ def benchmark_leaks(
     found = []
     for k in range(blocks):
         own = Items.read([tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()])
-        own.choose_seeds(_corpus_times(docs, text, own))
 
         def compute(texts: list, own: Items = own) -> dict:
             return {"found": [[dict(zip(("item", "score", "end"), x)) for x in find_items(own, t, least)] for t in texts]}

@@ -154,6 +154,17 @@ def test_benchmark_items_are_found_after_edits(spark, odd_docs, no_docs):
     assert decontamination.benchmark_leaks(no_docs, benchmark.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("verbatim_elsewhere", [False, True])
+def test_benchmark_items_are_found_with_every_fifth_word_changed(spark, verbatim_elsewhere):
+    # A made-up item and its copy; no four n-grams in a row are whole in the copy.
+    words = [f"word{k}" for k in range(40)]
+    edited = [f"other{k}" if k % 5 == 4 else w for k, w in enumerate(words)]
+    rows = [(1, f"{PROSE} {' '.join(edited)} {PROSE}"), (2, PROSE)] + [(3, " ".join(words))] * verbatim_elsewhere
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id int, text string")
+    leaks = decontamination.benchmark_leaks(spark.createDataFrame(rows, "doc_id int, text string"), benchmark).collect()
+    assert {r.doc_id for r in leaks if r.leaks} == ({1, 3} if verbatim_elsewhere else {1})
+
+
 def test_personal_data_spans():
     # Made-up data; the numbers only satisfy their check digits.
     text = "Write a.b@mail.example.org or call +44 20 7946 0018. Card 4111 1111 1111 1111, not 4111 1111 1111 1112. Host 10.0.0.256, 10.0.0.25. IBAN GB82 WEST 1234 5698 7654 32."
