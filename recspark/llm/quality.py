@@ -5,7 +5,9 @@ windows). What passes those is compared with references learnt from the whole
 corpus: for each language, how text splits into character classes and how
 often its commonest words occur. A document whose Jensen-Shannon distance to
 every language is too large isn't prose in any of them. Short documents have
-histograms too thin to judge, so each comparison has a least length.
+histograms too thin to judge, so each comparison has a least length. A language
+with too few words for a reference can't be judged by others: its documents
+have no distances and only the counts decide.
 
 Null and empty texts have no words and fail the least word count. Columns of
 the input stay; one that has the result's name is replaced.
@@ -29,9 +31,9 @@ WINDOW = 5
 MIN_WORDS = 10
 # Most of the words, in percent, that may lie in repeated windows.
 MAX_REPEATED = 20
-# A language needs this share of the documents to be a reference, so there are 100 at most.
-MIN_LANGUAGE_SHARE = 0.01
 COMMON_WORDS = 50
+# A language needs so many words to be a reference; chance then moves its shares by a distance under 0.1.
+MIN_REFERENCE_WORDS = 2_000
 # Least length for each comparison, and the largest distance to the nearest language (0 to 1).
 MIN_CHARS = 200
 MIN_COMPARED_WORDS = 100
@@ -39,6 +41,8 @@ MAX_CLASS_DISTANCE = 0.33
 MAX_WORD_DISTANCE = 0.40
 # Distinct words that a task counts before it passes them on.
 COUNTED_AT_ONCE = 300_000
+# Counts of common words, texts times words, that a task holds at once.
+COMPARED_AT_ONCE = 2_000_000
 
 METRICS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -100,23 +104,17 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict:
     """Per language: the shares of the character classes, and of its commonest words and the rest.
 
-    Counts cover every text with a language. The result has a row for at most
-    100 languages, each of COMMON_WORDS words, so the caller can hold it.
+    Counts cover every text with a language. The result has COMMON_WORDS words
+    for each language of MIN_REFERENCE_WORDS or more, so the caller can hold it.
     """
     known = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    per_lang = known.groupBy("lang").count()
-    total = per_lang.agg(F.sum("count")).first()[0] or 0
-    usual = [r[0] for r in per_lang.where(F.col("count") >= MIN_LANGUAGE_SHARE * total).collect()]
-    counts = (
-        known.where(F.col("lang").isin(usual))
-        .mapInArrow(_count_batches, "lang string, word binary, class int, n long")
-        .groupBy("lang", "class", "word").agg(F.sum("n").alias("n"))
-    )
+    counts = known.mapInArrow(_count_batches, "lang string, word binary, class int, n long").groupBy("lang", "class", "word").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang", "class").orderBy(F.desc("n"), "word"))
-    top = counts.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS).collect()
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
+    n_words = F.max(F.when(F.col("class") == ALL_WORDS, F.col("n")))
+    usual = top.groupBy("lang").agg(F.collect_list(F.struct("class", "word", "n", "rank")).alias("top"), n_words.alias("n_words"))
     out: dict = {}
-    for name in sorted(usual):
-        own = [r for r in top if r["lang"] == name]
+    for name, own in sorted(usual.where(F.col("n_words") >= MIN_REFERENCE_WORDS).select("lang", "top").collect()):
         of = {r["class"]: r["n"] for r in own if r["class"] != ONE_WORD}
         classes = np.array([of.get(k, 0) for k in range(N_CLASSES)], float)
         words = {bytes(r["word"]): r["n"] for r in sorted(own, key=lambda r: r["rank"]) if r["class"] == ONE_WORD}
@@ -152,7 +150,7 @@ def _measure(references: dict):
     vocabulary = {w: k for k, w in enumerate(sorted({w for _, words, _ in references.values() for w in words}))}
     places = [(classes, [vocabulary[w] for w in words], share) for classes, words, share in references.values()]
 
-    def compute(texts: list) -> dict:
+    def compare(texts: list, langs: list) -> dict:
         out: dict = {name.split()[0]: [] for name in METRICS.split(", ")}
         classes, common = np.zeros((len(texts), N_CLASSES)), np.zeros((len(texts), len(vocabulary)))
         for row, text in enumerate(texts):
@@ -177,8 +175,9 @@ def _measure(references: dict):
             class_far = np.minimum(class_far, jensen_shannon(classes / np.maximum(n_chars, 1)[:, None], usual))
             word_far = np.minimum(word_far, jensen_shannon(own, share))
         # Too short to compare, or nothing to compare with: no distance, and no objection.
-        class_far[(n_chars < MIN_CHARS) | np.isinf(class_far)] = np.nan
-        word_far[(n_words < MIN_COMPARED_WORDS) | np.isinf(word_far)] = np.nan
+        alone = np.array([name is not None and name not in references for name in langs], bool)
+        class_far[alone | (n_chars < MIN_CHARS) | np.isinf(class_far)] = np.nan
+        word_far[alone | (n_words < MIN_COMPARED_WORDS) | np.isinf(word_far)] = np.nan
         failed = (n_words < MIN_WORDS) | (100 * np.array(out["n_repeat_words"]) > MAX_REPEATED * n_words)
         out["class_distance"] = [None if np.isnan(x) else float(x) for x in class_far]
         out["word_distance"] = [None if np.isnan(x) else float(x) for x in word_far]
@@ -186,13 +185,18 @@ def _measure(references: dict):
         out["kept"] = (~failed & ~(class_far > MAX_CLASS_DISTANCE) & ~(word_far > MAX_WORD_DISTANCE)).tolist()
         return out
 
+    def compute(texts: list, langs: list) -> dict:
+        step = max(1, COMPARED_AT_ONCE // max(1, len(vocabulary)))
+        parts = [compare(texts[k : k + step], langs[k : k + step]) for k in range(0, len(texts), step)]
+        return {name: [x for part in parts for x in part[name]] for name in (m.split()[0] for m in METRICS.split(", "))}
+
     return compute
 
 
 def quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang", into: str = "quality") -> DataFrame:
     """Add a struct with each document's counts, distances and verdict (``kept``)."""
     measure = per_text(METRICS, _measure(language_references(docs, text, lang)))
-    return docs.withColumn(into, measure(F.col(text)))
+    return docs.withColumn(into, measure(F.col(text), F.col(lang).cast("string")))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -199,6 +199,18 @@ def test_quality_keeps_prose_and_counts_signs(spark, odd_docs, no_docs):
     assert quality.quality_rules(no_docs).count() == 0
 
 
+def test_quality_keeps_prose_of_small_languages(spark, monkeypatch):
+    # Made-up languages, two of them with under 1 % of the documents: "b" has enough words for a reference, "c" has not.
+    random.seed(6)
+    monkeypatch.setattr(quality, "COMPARED_AT_ONCE", 500)  # so that texts are compared in several parts
+    words = {"a": PROSE.split(), "b": [f"{x}{y}o" for x in "bdgklm" for y in "aeiu"], "c": [f"{x}{y}n" for x in "prstvz" for y in "aeiu"]}
+    prose = [(lang, " ".join(random.choices(words[lang], k=150))) for lang, n in (("a", 2000), ("b", 15), ("c", 2)) for _ in range(n)]
+    docs = spark.createDataFrame([*prose, ("b", prose[-1][1]), (None, prose[-1][1])], "lang string, text string")
+    assert set(quality.language_references(docs)) == {"a", "b"}
+    found = [(r.lang, r.quality.kept, r.quality.word_distance is None) for r in quality.quality_rules(docs).collect()]
+    assert Counter(found) == {("a", True, False): 2000, ("b", True, False): 15, ("c", True, True): 2, ("b", False, False): 1, (None, False, False): 1}
+
+
 def test_archives_convert_and_share_payloads(spark, scratch):
     # Two made-up archives, one of each version; the long page occurs three times and holds record ends.
     page = b"<p>\r\n\r\n" + b"same " * 300
