@@ -3,8 +3,9 @@
 Electronic mail and internet addresses, payment cards and phone numbers with a
 country code are found by form and a check (Luhn for cards). Kinds whose form
 alone says little start from a base score, gain from a passed checksum and
-from telling words nearby, and count from MIN_SCORE on: bank accounts (IBAN,
-mod 97), short card numbers (Luhn) and phone numbers without a country code.
+from telling words nearby, and count from MIN_SCORE on: bank accounts (IBAN),
+short card numbers (Luhn) and phone numbers without a country code. An IBAN
+has the length of its country and passes mod 97; words nearby can't replace that.
 
 Offsets are code points, the end exclusive. Matches of one kind never overlap.
 Null and empty texts have no spans. Columns of the input stay; one that has
@@ -27,7 +28,19 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9]{4})")
+# Characters of an IBAN by country, those in use without registration included.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+# What follows the first four characters, in groups of four that may stand apart.
+IBAN_REST = {
+    country: re.compile(r"(?: ?[A-Z0-9]{4}){%d}%s(?![A-Za-z0-9])" % (n // 4 - 1, " ?[A-Z0-9]{%d}" % (n % 4) if n % 4 else ""))
+    for n, countries in IBAN_LENGTHS.items() for country in countries.split()
+}
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 ADDED_KINDS = ("iban", "short_card", "local_phone")
@@ -75,6 +88,17 @@ def emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def ibans(text: str) -> list[tuple[int, int]]:
+    """Spans of bank accounts that have their country's length and fitting check digits."""
+    found, end = [], 0
+    for m in IBAN_START.finditer(text):
+        rest = IBAN_REST[m[1]].match(text, m.end()) if m.start() >= end and m[1] in IBAN_REST else None
+        if rest and mod_97(text[m.start() : rest.end()].replace(" ", "")):
+            end = rest.end()
+            found.append((m.start(), end))
+    return found
+
+
 def _near(kind: str, text: str, start: int, end: int) -> float:
     around = text[max(0, start - CONTEXT) : start] + "\n" + text[end : end + CONTEXT]
     return NEARBY if TELLING[kind].search(around) else 0.0
@@ -104,10 +128,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     for m in PHONE.finditer(text):
         if 8 <= sum(map(str.isdigit, m[0])) <= 15:
             found.append(("phone", m.start(), m.end(), 1.0))
-    for m in IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34:
-            added.append(("iban", m.start(), m.end(), FORM["iban"] + CHECKED * mod_97(account)))
+    added += [("iban", *span, FORM["iban"] + CHECKED) for span in ibans(text)]
     base = [(start, end) for _, start, end, _ in found]
     scored = []
     for kind, start, end, score in added:

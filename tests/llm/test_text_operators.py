@@ -177,6 +177,14 @@ def test_personal_data_spans():
     assert pii.mask(None) is None and pii.find_spans("") == []
 
 
+def test_account_numbers_need_fitting_check_digits():
+    # Made-up sentences; the valid numbers are the examples that banks publish.
+    found = lambda text: [text[a:b] for kind, a, b, _ in pii.find_spans(text) if kind == "iban"]
+    assert found("Ref AB12 3456 7890 1234 on your account") == found("account GB82 WEST 1234 5698 7654 33") == []
+    assert found("pay to ES91 2100 0418 4502 0005 1332 BIC CAIXESBB") == ["ES91 2100 0418 4502 0005 1332"]
+    assert found("NO93 8601 1117 947 or BE68 5390 0754 7034 AB12") == ["NO93 8601 1117 947", "BE68 5390 0754 7034"]
+
+
 def test_mail_addresses_as_the_plain_pattern_finds_them():
     random.seed(2)
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
