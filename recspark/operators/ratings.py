@@ -89,6 +89,29 @@ def rating_from_counts(counts: DataFrame, user: str, item: str, weights: Mapping
     )
 
 
+def rating_changes(
+    log: DataFrame, day: str, user: str = "user_key", item: str = "item_key", action: str = "action",
+    weights: Mapping[str, int] = ACTION_WEIGHTS,
+) -> DataFrame:
+    """One row per pair and day on which its presence rating rose: day, user, item, old_rating, new_rating.
+
+    A pair's history is the first day of each of its actions, which one
+    aggregate finds. The rating at the end of a day adds up the actions first
+    seen by then.
+    """
+    first_days = [F.min(F.when(F.col(action) == name, F.col(day))).alias(f"_{k}") for k, name in enumerate(weights)]
+    firsts = log.groupBy(user, item).agg(*first_days)
+    changed = firsts.select("*", F.explode(F.array_distinct(F.array_compact(F.array(*[f"_{k}" for k in range(len(weights))])))).alias(day))
+
+    def rating(until) -> F.Column:
+        known = [F.when(until(F.col(f"_{k}"), F.col(day)), weight).otherwise(0) for k, weight in enumerate(weights.values())]
+        return sum(known, F.lit(0)).cast("int")
+
+    return changed.select(
+        day, user, item, rating(lambda first, now: first < now).alias("old_rating"), rating(lambda first, now: first <= now).alias("new_rating")
+    )
+
+
 def user_profiles(
     log: DataFrame, user: str = "user_key", item: str = "item_key", action: str = "action",
     weights: Mapping[str, int] = ACTION_WEIGHTS,

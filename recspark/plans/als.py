@@ -13,6 +13,7 @@ returned vectors and ties are broken by ascending item id.
 
 from __future__ import annotations
 
+import itertools
 from datetime import datetime
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -42,6 +43,9 @@ BLOCKS_SETTING = "spark.recspark.als.blocks"
 QUERY_FILM = 567
 RECOMMENDATIONS = 5
 NEIGHBOURS = 10
+# Settings that are compared for the film model.
+TUNED_RANKS = (10, 50)
+TUNED_REGULARIZATIONS = (0.01, 0.1)
 
 
 def als_blocks(spark: SparkSession) -> int:
@@ -159,9 +163,18 @@ def recommend_for_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return _recommend_all(spark, saved, rated, model, saved)
 
 
-def recommend_with_saved_model(spark: SparkSession, saved: str) -> DataFrame:
-    """As recommend_for_candidates, with the model, ratings and dictionaries that train_als_news left in a folder."""
-    rated = spark.read.parquet(f"{saved}/ratings")
+def recommend_with_saved_model(spark: SparkSession, saved: str, folder: str | None = None) -> DataFrame:
+    """As recommend_for_candidates, with the model and dictionaries that train_als_news left in the folder ``saved``.
+
+    ``folder`` holds today's tables. All that their log shows as acted on is
+    left out, however much newer than the model it is. Without it, only the
+    ratings that the model was fitted on are.
+    """
+    if folder is None:
+        rated = spark.read.parquet(f"{saved}/ratings")
+    else:
+        dictionaries = tuple(spark.read.parquet(f"{saved}/{side}_dictionary") for side in ("user", "item"))
+        rated = build.encoded_masks(spark, folder, dictionaries)
     return _recommend_all(spark, saved, rated, ALSModel.load(f"{saved}/model"), work_dir(spark, "recommend_with_saved_model"))
 
 
@@ -227,6 +240,35 @@ def train_als_explicit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(files.write_table(u.unionByName(i), f"{out}/factors"))
 
 
+def tune_als_explicit(
+    spark: SparkSession, folder: str, cutoff: datetime = CUTOFF, ranks: tuple = TUNED_RANKS, regularizations: tuple = TUNED_REGULARIZATIONS
+) -> DataFrame:
+    """Which rank and regularization predict later film ratings best? The best setting is fitted on all rows and saved.
+
+    Returns rank, regularization, n_test, rmse and best per setting. Test rows
+    count if their user and film have earlier ratings.
+    """
+    out = work_dir(spark, "tune_als_explicit")
+    rows = tables.movie_ratings(spark, folder).where("rating is not null")
+    users = spark.read.parquet(files.write_table(dense_ids(rows, "user_id", "u"), f"{out}/user_ids"))
+    items = spark.read.parquet(files.write_table(dense_ids(rows, "item_id", "i"), f"{out}/item_ids"))
+    encoded = rows.join(users, "user_id").join(items, "item_id").select(
+        F.col("u").alias("user_id"), F.col("i").alias("item_id"), "rating", (F.col("rated_at") < F.lit(cutoff)).alias("earlier")
+    )
+    encoded = spark.read.parquet(files.write_table(encoded, f"{out}/ratings"))
+    train, test = encoded.where("earlier"), encoded.where("not earlier")
+    found = []
+    for rank, reg in itertools.product(ranks, regularizations):
+        errors = regression_metrics(_predict(test, fit_als(train, rank=rank, regParam=reg))).first() if train.take(1) else None
+        found.append((rank, reg, errors["n"] if errors else 0, errors["rmse"] if errors else None))
+    scored = [f for f in found if f[3] is not None]
+    best = min(scored, key=lambda f: (f[3], f[0], f[1]), default=None)
+    if best:
+        save_model(fit_als(encoded, rank=best[0], regParam=best[1]), f"{out}/model")
+    schema = "rank int, regularization double, n_test bigint, rmse double, best boolean"
+    return spark.createDataFrame([(*f, f is best) for f in found], schema)
+
+
 def item_neighbours_explicit(spark: SparkSession, folder: str, query: int = QUERY_FILM) -> DataFrame:
     """The ten films most similar to the query film by cosine, with titles."""
     out = work_dir(spark, "item_neighbours_explicit")

@@ -14,10 +14,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recspark.functions.text import fixed_decimals
+from recspark.functions.text import fixed_decimals, strip_ascii
 from recspark.functions.vectors import dot, norm
+from recspark.operators.fold_in import fold_in_users
+from recspark.operators.long_first import top_k_long_first
 from recspark.operators.scoring import best_per_query, grouped_scores, top_k_scores
-from recspark.plans.news import target_keys, usable_log
+from recspark.plans.lists import ASCII_SPACE_SQL
+from recspark.plans.news import news_ratings, target_keys, usable_log
 from recspark.session import work_dir
 from recspark.sinks import files
 from recspark.sources import tables
@@ -28,6 +31,8 @@ POPULAR_FIRST, POPULAR_STEP, POPULAR_COUNT = 100003, 7, 200
 QUERY_ITEM = "100003"
 RECOMMENDATIONS_PER_USER = 5
 NEIGHBOURS_PER_ITEM = 10
+# Regularization of vectors for new users, as in the model's fit.
+NEW_USER_REGULARIZATION = 0.01
 
 
 def popular_keys(spark: SparkSession) -> DataFrame:
@@ -87,6 +92,32 @@ def recommend_targets_fixed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def recommend_for_candidates_large_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Five unseen items of the whole news archive for each candidate user that has a vector.
+
+    The archive is far larger than the current catalog; items too short to reach a user's best five aren't scored.
+    """
+    candidates = tables.candidate_lines(spark, folder).select(strip_ascii("line").alias("user_key"))
+    users = tables.user_factors(spark, folder).join(candidates, "user_key", "left_semi")
+    seen = seen_pairs(spark, folder).join(users.select("user_key"), "user_key", "left_semi")
+    return top_k_long_first(users, tables.archive_factors(spark, folder), "user_key", "item_key", RECOMMENDATIONS_PER_USER, seen)
+
+
+def recommend_new_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Five unseen items for each acting user whom the saved model lacks.
+
+    Their vectors are solved from the saved item vectors and written as ``user_factors``, in the saved table's form.
+    """
+    items = tables.item_factors(spark, folder)
+    rated = news_ratings(spark, folder).join(tables.user_factors(spark, folder).select("user_key"), "user_key", "left_anti")
+    out = work_dir(spark, "recommend_new_users")
+    rated = spark.read.parquet(files.write_table(rated, f"{out}/ratings"))
+    solved = spark.read.parquet(files.write_table(fold_in_users(rated, items, NEW_USER_REGULARIZATION), f"{out}/solved"))
+    files.write_table(solved.select("user_key", F.col("features").cast("array<float>").alias("features")), f"{out}/user_factors")
+    seen = rated.select("user_key", "item_key")
+    return top_k_scores(solved, items, "user_key", "item_key", RECOMMENDATIONS_PER_USER, exclude=seen)
+
+
 def rank_all_items_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Every item scored and ranked for each target user with a vector, seen items included.
 
@@ -363,3 +394,19 @@ titles AS (SELECT item_key, arg_max(title, line_no) AS title FROM news_catalog G
 SELECT n.query_key, q.title AS query_title, n.rank, n.item_key, t.title, n.cosine
 FROM near n LEFT JOIN titles t ON t.item_key = n.item_key LEFT JOIN titles q ON q.item_key = n.query_key
 """
+
+RECOMMEND_FOR_CANDIDATES_LARGE_CATALOG_SQL = f"""
+WITH seen AS (
+    SELECT DISTINCT user_key, item_key FROM news_actions
+    WHERE item_key IS NOT NULL AND action IN ('view', 'deep_view', 'comment', 'collect', 'share')
+),
+scores AS (
+    SELECT user_key, item_key, list_dot_product(CAST(u.features AS DOUBLE[]), CAST(i.features AS DOUBLE[])) AS score
+    FROM user_factors u CROSS JOIN archive_factors i
+    WHERE user_key IN (SELECT trim(line, {ASCII_SPACE_SQL}) FROM candidate_lines)
+)
+SELECT user_key, CAST(rank AS INTEGER) AS rank, item_key, score FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY user_key ORDER BY score DESC, item_key) AS rank
+    FROM scores s ANTI JOIN seen USING (user_key, item_key)
+) WHERE rank <= 5
+"""

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recspark.functions import ranking
 from recspark.functions.vectors import dot
-from recspark.operators import ratings
+from recspark.operators import ids, ratings
 from recspark.operators.scoring import top_k_scores
 from recspark.plans.factors import ranked_lists
 from recspark.plans.news import usable_log
@@ -63,15 +63,17 @@ def holdout_truth_lists(spark: SparkSession, folder: str, cutoff: datetime = CUT
     return lists.select("user_key", "items", F.size("items").cast("int").alias("n_items"))
 
 
-def ranking_lists_fixed(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF, depth: int = RANKING_DEPTH) -> DataFrame:
-    """Per user with a vector and held-out items: top unseen ranking and the truth list.
-
-    The log is read once, folded to its pairs and the sides of the cutoff on which they occur.
-    """
+def _pair_sides(spark: SparkSession, folder: str, cutoff: datetime) -> DataFrame:
+    """The log folded to its pairs and the sides of the cutoff on which they occur, written once."""
     pairs = usable_log(spark, folder).groupBy("user_key", "item_key").agg(
         F.bool_or(F.col("action_ts") < F.lit(cutoff)).alias("in_train"), F.bool_or(F.col("action_ts") >= F.lit(cutoff)).alias("in_truth")
     )
-    pairs = spark.read.parquet(files.write_table(pairs, f"{work_dir(spark, 'ranking_lists')}/pairs"))
+    return spark.read.parquet(files.write_table(pairs, f"{work_dir(spark, 'ranking_lists')}/pairs"))
+
+
+def ranking_lists_fixed(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF, depth: int = RANKING_DEPTH) -> DataFrame:
+    """Per user with a vector and held-out items: top unseen ranking and the truth list."""
+    pairs = _pair_sides(spark, folder, cutoff)
     truth = ratings.seen_items(pairs.where("in_truth").select("user_key", "item_key"))
     users = tables.user_factors(spark, folder).join(truth.select("user_key"), "user_key", "left_semi")
     seen = pairs.where("in_train").select("user_key", "item_key").join(users.select("user_key"), "user_key", "left_semi")
@@ -125,6 +127,33 @@ def map_at_k_fixed(spark: SparkSession, folder: str) -> DataFrame:
     return ranking_means(ranking_lists_fixed(spark, folder)).select("n_users", F.col("map_at_k").alias("map_at_10"))
 
 
+def evaluate_popularity_baseline(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF, depth: int = RANKING_DEPTH) -> DataFrame:
+    """MAP@10 and precision@10 of recommending the items with most users before the cutoff, which any model must beat.
+
+    All users share one ranking of the items. An unseen item's place in a
+    user's own list is its shared rank less the number of better-ranked items
+    that the user has seen, so no list is ever built: the work is one row
+    per pair of the log.
+    """
+    pairs = _pair_sides(spark, folder, cutoff)
+    popular = pairs.where("in_train").groupBy("item_key").agg(F.count(F.lit(1)).alias("n"))
+    ranks = ids.ordinal_positions(popular.select("item_key", F.struct(-F.col("n"), "item_key").alias("order")), "order", "rank")
+    users = tables.user_factors(spark, folder).select("user_key")
+    ranked = pairs.join(users, "user_key", "left_semi").join(ranks.select("item_key", "rank"), "item_key", "left")
+    seen_before = F.count_if("in_train").over(Window.partitionBy("user_key").orderBy("rank", "item_key"))
+    place = F.when(~F.col("in_train"), F.col("rank") - seen_before)
+    hit = F.when(F.col("in_truth") & (F.col("place") <= depth), F.col("place"))
+    per_user = ranked.withColumn("place", place).groupBy("user_key").agg(
+        F.count_if("in_truth").alias("n_actual"), F.array_sort(F.collect_list(hit)).alias("hits")
+    ).where("n_actual > 0")
+    gained = F.aggregate(F.transform("hits", lambda p, i: (i + 1) / p), F.lit(0.0), lambda total, x: total + x)
+    return per_user.agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.avg(gained / F.least("n_actual", F.lit(depth))).alias(f"map_at_{depth}"),
+        F.avg(F.size("hits") / F.lit(depth)).alias(f"precision_at_{depth}"),
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views by name) for the jobs above.
 
 # Training and truth rows around the cutoff, held-out ratings, top-10 unseen rankings and truth.
@@ -229,3 +258,22 @@ MAP_AT_K_FIXED_SQL = HOLDOUT_CTE + """
 SELECT CAST(COUNT(*) AS BIGINT) AS n_users, AVG(CASE WHEN n_actual = 0 THEN 0.0 ELSE s / LEAST(n_actual, 10) END) AS map_at_10
 FROM ap
 """
+
+EVALUATE_POPULARITY_BASELINE_SQL = HOLDOUT_CTE + """
+, popular AS (SELECT item_key, COUNT(*) AS n FROM train GROUP BY item_key),
+lists AS (
+    SELECT * FROM (
+        SELECT l.user_key, p.item_key, ROW_NUMBER() OVER (PARTITION BY l.user_key ORDER BY p.n DESC, p.item_key) AS rank
+        FROM listed l CROSS JOIN popular p
+        WHERE NOT EXISTS (SELECT 1 FROM train t WHERE t.user_key = l.user_key AND t.item_key = p.item_key)
+    ) WHERE rank <= 10
+),
+found AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY user_key ORDER BY rank) AS so_far FROM lists SEMI JOIN truth USING (user_key, item_key)
+),
+scored AS (
+    SELECT l.user_key, COALESCE(SUM(so_far / rank), 0) / LEAST(MAX(n_items), 10) AS ap, COUNT(rank) / 10 AS hit_share
+    FROM listed l LEFT JOIN found USING (user_key) GROUP BY l.user_key
+)
+SELECT COUNT(*) AS n_users, AVG(ap) AS map_at_10, AVG(hit_share) AS precision_at_10 FROM scored
+"""

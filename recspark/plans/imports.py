@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recspark.plans.build import build_ratings_job
+from recspark.session import work_dir
 from recspark.sinks import files
 from recspark.sources import text
+from recspark.sources.tables import ACTION_COLUMNS
 
 
 def import_text_files(
@@ -15,15 +18,11 @@ def import_text_files(
     """Write the action log, the catalog and the user lists as tables into the folder ``out``, and return it.
 
     The rating, model and recommendation jobs then take that folder. The log
-    file's other fields aren't read, so its times are null and jobs that
-    split the log by time find no rows. ``header`` says that the log starts
-    with a header line. Existing tables are never overwritten.
+    file doesn't say when its records arrived, so they count as arriving when
+    they happened. ``header`` says that the log starts with a header line.
+    Existing tables are never overwritten.
     """
-    # The columns of the log table that the file doesn't have.
-    log = text.read_action_log(spark, actions, header).select(
-        "user_key", "item_key", F.lit(None).cast("timestamp").alias("action_ts"), "action",
-        F.lit(None).cast("timestamp").alias("ingest_ts"), F.lit(None).cast("string").alias("client_info"),
-    )
+    log = text.read_full_action_log(spark, actions, header).withColumn("ingest_ts", F.col("action_ts")).select(*ACTION_COLUMNS)
     found = {
         "news_actions": log,
         "news_catalog": text.read_item_catalog(spark, catalog),
@@ -34,3 +33,12 @@ def import_text_files(
     for name, df in found.items():
         files.write_table(df, f"{out.rstrip('/')}/{name}.parquet")
     return out
+
+
+def build_ratings_from_files(spark: SparkSession, actions: str, catalog: str, users: str, out: str | None = None) -> DataFrame:
+    """The ratings job on the three raw files: dictionaries, quarantine, count and rating lines, and the ratings table.
+
+    Everything goes into a new folder ``out``; the imported tables are in its folder ``tables``.
+    """
+    out = out or work_dir(spark, "build_ratings_from_files")
+    return build_ratings_job(spark, import_text_files(spark, f"{out}/tables", actions, catalog, users), out=out)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recspark.functions.actions import utc_date
 from recspark.functions.text import before_first_comma
 from recspark.operators import profile, ratings
 from recspark.sources import tables
@@ -146,6 +147,27 @@ def approx_top_items(spark: SparkSession, folder: str, n: int = 20) -> DataFrame
     )
 
 
+def rating_changes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pairs' presence ratings rose on each arrival day, from what to what? Audits the day-by-day upserts."""
+    return ratings.rating_changes(usable_log(spark, folder).withColumn("ingest_date", utc_date("ingest_ts")), "ingest_date")
+
+
+def next_day_return_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of a day's (user, item) pairs are active again on the next calendar day?
+
+    The log's last day has no row, as its next day isn't known.
+    """
+    days = usable_log(spark, folder).select("user_key", "item_key", utc_date("action_ts").alias("day")).distinct()
+    next_day = F.lead("day").over(Window.partitionBy("user_key", "item_key").orderBy("day"))
+    returned = days.select("day", F.coalesce(next_day == F.date_add("day", 1), F.lit(False)).alias("returned"))
+    daily = returned.groupBy("day").agg(F.count(F.lit(1)).alias("n_pairs"), F.count_if("returned").alias("n_returned"))
+    # One row a day is left, so one task can look for the last.
+    last = F.max("day").over(Window.partitionBy())
+    return daily.withColumn("last", last).where("day < last").select(
+        "day", "n_pairs", "n_returned", (F.col("n_returned") / F.col("n_pairs")).alias("share")
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views by name) for the jobs above.
 
 # Usable log rows, the action weights and the presence-weighted ratings.
@@ -270,3 +292,27 @@ ACTION_DISTRIBUTION_SQL = USABLE_RATINGS_CTE + """
 SELECT action, CAST(COUNT(*) AS BIGINT) AS n_rows, CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER () AS share
 FROM usable GROUP BY action
 """
+
+RATING_CHANGES_BY_DAY_SQL = """
+WITH weights(action, w) AS (VALUES ('view', 1), ('deep_view', 2), ('comment', 3), ('collect', 4), ('share', 5)),
+known AS (
+    SELECT user_key, item_key, action, MIN(CAST(ingest_ts AT TIME ZONE 'UTC' AS DATE)) AS ingest_date
+    FROM news_actions WHERE item_key IS NOT NULL GROUP BY ALL
+),
+risen AS (
+    SELECT ingest_date, user_key, item_key, SUM(w) AS gain FROM known JOIN weights USING (action) GROUP BY ALL
+),
+total AS (SELECT *, SUM(gain) OVER (PARTITION BY user_key, item_key ORDER BY ingest_date) AS rating FROM risen)
+SELECT ingest_date, user_key, item_key, CAST(rating - gain AS INTEGER) AS old_rating, CAST(rating AS INTEGER) AS new_rating FROM total
+"""
+
+NEXT_DAY_RETURN_RATE_SQL = """
+WITH active AS (
+    SELECT DISTINCT user_key, item_key, CAST(action_ts AT TIME ZONE 'UTC' AS DATE) AS day FROM news_actions
+    WHERE item_key IS NOT NULL AND action IN ('view', 'deep_view', 'comment', 'collect', 'share')
+)
+SELECT a.day, COUNT(*) AS n_pairs, COUNT(b.day) AS n_returned, COUNT(b.day) / COUNT(*) AS share
+FROM active a LEFT JOIN active b ON b.user_key = a.user_key AND b.item_key = a.item_key AND b.day = a.day + 1
+WHERE a.day < (SELECT MAX(day) FROM active)
+GROUP BY a.day
+"""

@@ -46,6 +46,11 @@ def item_factors(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "item_factors")
 
 
+def archive_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Item vectors of the whole news archive: item_key, features array<float>."""
+    return table(spark, folder, "archive_factors")
+
+
 def movie_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Explicit film ratings: user_id, item_id, rating, rated_at."""
     return table(spark, folder, "movie_ratings")

@@ -65,15 +65,42 @@ def read_title_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     return number_lines(lines).select("line_no", "line")
 
 
-def read_action_log(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """The action log CSV: field 0 user, field 1 item, field 3 action; other fields unread.
+def line_end(spark: SparkSession, path: str) -> str:
+    """How the records of text files end, CRLF or LF: what most of the first thousand lines do.
 
-    Quoted fields may hold commas; a doubled quote is a literal quote.
+    Fields may hold line breaks of the other kind, so one line alone can't tell.
+    """
+    first = spark.read.option("lineSep", "\n").text(path).limit(1000)
+    found = first.agg(F.count(F.lit(1)), F.count_if(F.endswith("value", F.lit("\r")))).first()
+    return "\r\n" if 2 * found[1] > found[0] else "\n"
+
+
+def _read_csv(spark: SparkSession, path: str, schema: str | None, header: bool) -> DataFrame:
+    """Quoted CSV whose fields may hold commas, line breaks and outer spaces; a doubled quote is a literal quote.
+
+    Only a reader of the whole file can tell a line break in a field from the
+    end of a record, so each file is read by one task. Large logs should come in many files.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.csv(path, header=header, escape='"', quote='"', multiLine=True, lineSep=line_end(spark, path), mode="PERMISSIVE")
+
+
+def read_full_action_log(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """The action log CSV: user_key, item_key, action_ts, action, client_info; fields beyond the fifth are unread.
+
+    An empty item or action is null, and so is a time that isn't one. A record with few fields has nulls for the rest.
     """
     # A fixed schema: the width of the first line says nothing about the others.
-    fields = "user_key string, item_key string, other string, action string"
-    raw = spark.read.schema(fields).csv(path, header=header, escape='"', quote='"', mode="PERMISSIVE")
-    return raw.select("user_key", "item_key", "action")
+    fields = "user_key string, item_key string, action_ts string, action string, client_info string"
+    named = lambda name: F.nullif(F.col(name), F.lit("")).alias(name)
+    return _read_csv(spark, path, fields, header).select(
+        "user_key", named("item_key"), F.try_to_timestamp("action_ts").alias("action_ts"), named("action"), named("client_info")
+    )
+
+
+def read_action_log(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """The user, item and action of each record of the action log CSV."""
+    return read_full_action_log(spark, path, header).select("user_key", "item_key", "action")
 
 
 def read_item_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -82,7 +109,7 @@ def read_item_catalog(spark: SparkSession, path: str) -> DataFrame:
     Returns (line_no, item_key) with line_no the record's order in the file;
     fields may hold quoted commas and newlines.
     """
-    raw = spark.read.csv(path, header=True, escape='"', quote='"', multiLine=True)
+    raw = _read_csv(spark, path, None, header=True)
     first = raw.columns[0]
     numbered = number_lines(raw.select(F.col(first).alias("item_key"), "_metadata"))
     return numbered.select("line_no", "item_key")

@@ -1,6 +1,7 @@
 """Readers of the raw text formats, on exact made-up file contents."""
 
 import os
+from datetime import datetime
 
 import pytest
 
@@ -55,6 +56,19 @@ def test_action_log_csv_keeps_fields_0_1_and_3(spark, scratch):
     ]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_quoted_line_break_stays_in_its_record(spark, scratch, end):
+    # Made-up log rows; the second line of the first record looks like a record of its own.
+    records = ['" u-a","n10","2026-03-01 10:00:00.000001","view","one\r\nu-b,n20,x,share,\ntwo"', 'u-b,"",soon,"comment",""', '"u-c ","n30",,"view\n",']
+    write(f"{scratch}/log", "train.csv", (end.join(records) + end).encode())
+    rows = [tuple(r) for r in text.read_full_action_log(spark, f"{scratch}/log").collect()]
+    happened = datetime(2026, 3, 1, 10, 0, 0, 1)
+    assert [(*r[:2], *r[3:]) for r in rows] == [
+        (" u-a", "n10", "view", "one\r\nu-b,n20,x,share,\ntwo"), ("u-b", None, "comment", None), ("u-c ", "n30", "view\n", None),
+    ]
+    assert [r[2] and r[2].replace(tzinfo=None) for r in rows] == [happened, None, None]
+
+
 def test_catalog_drops_the_header_and_keeps_record_order(spark, scratch):
     # Made-up catalog with a newline and a comma inside quoted titles.
     write(f"{scratch}/cat", "news_info.csv", b'id,title\nn10,"a, b"\nn20,"two\nlines"\nn10,again\n')
