@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recspark.llm.common import written
-from recspark.llm.tokens import default_tokenizer, unit_encoder, units_of
+from recspark.llm.tokens import default_tokenizer, unit_encoder
 
 FREQUENT = 400_000
 # Distinct units that a task counts before it passes them on.
@@ -32,14 +32,14 @@ CONTEXT_TOKENS = 1024
 
 def _unit_frequencies(tokenizer: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spaced, seen = unit_encoder(tokenizer).spaced, Counter()
+        units_of, seen = unit_encoder(tokenizer).units, Counter()
 
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names=["unit", "n"])
 
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                seen.update(units_of(text, spaced))
+                seen.update(units_of(text))
                 if len(seen) > COUNTED_AT_ONCE:
                     yield rows()
                     seen.clear()
@@ -80,14 +80,14 @@ def frequent_units(units: DataFrame, most: int) -> dict[str, int]:
 
 def _document_units(tokenizer: str, frequent: dict[str, int]):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spaced = unit_encoder(tokenizer).spaced
+        units_of = unit_encoder(tokenizer).units
         for batch in batches:
             rows, keys, digests, n_bytes, units, n, sums = 0, [], [], [], [], [], []
             for at, text in enumerate(batch.column(1).to_pylist()):
                 data = (text or "").encode()
                 digest = xxhash.xxh3_64_intdigest(data) >> 1
                 total, rest = 0, []
-                for unit, times in Counter(units_of(text or "", spaced)).items():
+                for unit, times in Counter(units_of(text or "")).items():
                     pieces = frequent.get(unit)
                     if pieces is None:
                         rest.append((unit, times))

@@ -6,7 +6,7 @@ file has before it. Then come the documents' keys, their numbers of ids, the
 packed words and TRAILER. So a reader can skip from block to block, find a
 document without decoding, and decode a block in a few array operations.
 
-Files sort by name as documents do by key. Spark's text writer makes them,
+Files are in the order of the numbers in their names, as documents are by key. Spark's text writer makes them,
 with a block for a line, so they can go wherever Spark writes.
 """
 
@@ -112,9 +112,10 @@ def summarize_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
     found = written(files.mapInArrow(_summaries, "file string, key long, before long, n_tokens long, ids_crc32 long"), "token_files_read")
-    # One row a file, so a single running total is enough.
+    # One row a file, so a single running total is enough. Numbers of six and more digits don't sort as text.
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("long")
     totals = found.groupBy("file").agg(F.sum("n_tokens").alias("n"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
     return found.join(F.broadcast(bases), "file").select("key", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 

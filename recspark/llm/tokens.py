@@ -9,6 +9,8 @@ disagree about white space are encoded whole.
 
 from __future__ import annotations
 
+import codecs
+import itertools
 import os
 import re
 from functools import lru_cache
@@ -34,18 +36,11 @@ def default_tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def units_of(text: str, spaced: bool) -> list[str]:
-    """The units of a text that the encoder treats independently, in order."""
-    if any(c in text for c in SEPARATORS):
-        return [text]
-    return (SPACED_UNITS if spaced else PLAIN_UNITS).findall(text)
-
-
-def _byte_letters() -> dict[int, str]:
-    """The letter by which byte-level vocabularies write each byte: itself if visible, else one from 256 on."""
+def _byte_letters() -> str:
+    """The letters by which byte-level vocabularies write the bytes 0 to 255: itself if visible, else the next from 256 on."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = (b for b in range(256) if b not in visible)
-    return {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+    hidden = itertools.count(256)
+    return "".join(chr(b if b in visible else next(hidden)) for b in range(256))
 
 
 class UnitEncoder(dict):
@@ -65,6 +60,12 @@ class UnitEncoder(dict):
         # A vocabulary that drops white space gives a lone space no id.
         self.spaced = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         self.letters = _byte_letters()
+        # The tokenizer finds its added tokens first, and cuts the text there before it looks at white space.
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = sorted((t.content for t in added), key=len, reverse=True)
+        self.at_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
+        # Those that take white space along, or are found in normalized text, are left to the tokenizer with all around them.
+        self.plainly_added = not any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added)
         # What was kept before, so that common units outlive the many rare ones.
         self.older: dict[str, bytes] = {}
         # Words of letters need no normalizer or pre-tokenizer, if a trial agrees.
@@ -76,7 +77,19 @@ class UnitEncoder(dict):
 
     def _word_ids(self, word: str) -> list[int]:
         data = (word if self.spaced else word.lower()).encode()
-        return [t.id for t in self.tokenizer.model.tokenize(data.decode("latin-1").translate(self.letters))]
+        return [t.id for t in self.tokenizer.model.tokenize(codecs.charmap_decode(data, "strict", self.letters)[0])]
+
+    def units(self, text: str) -> list[str]:
+        """The units of a text that the tokenizer treats independently, in order."""
+        if any(c in text for c in SEPARATORS):
+            return [text]
+        find = (SPACED_UNITS if self.spaced else PLAIN_UNITS).findall
+        if not any(t in text for t in self.added):
+            return find(text)
+        if not self.plainly_added:
+            return [text]
+        parts = self.at_added.split(text)  # every second one is an added token
+        return [unit for k, part in enumerate(parts) for unit in ([part] if k % 2 else find(part))]
 
     def __missing__(self, unit: str) -> bytes:
         ids = self.older.get(unit)
@@ -93,7 +106,7 @@ class UnitEncoder(dict):
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; a null text counts as empty."""
-        return b"".join(map(self.__getitem__, units_of(text or "", self.spaced)))
+        return b"".join(map(self.__getitem__, self.units(text or "")))
 
     def count(self, units: list[str]) -> list[int]:
         """The number of ids of each unit."""

@@ -7,6 +7,11 @@ what the line is like (blank line before, question, length, case). Transition
 and emission counts come from transcripts with known roles, counted by Spark
 over all of them. The most likely sequence of states (Viterbi) gives the turns.
 
+Only speaker markers are taken out of the text. A marker goes where the model
+lets a turn begin, if its name says a role, has a time before it, or
+begins several paragraphs of a transcript whose roles aren't all named. So a
+"Note:", a link or a line of code stays.
+
 Null and empty transcripts have no turns. Columns of the input stay; one that
 has the result's name is replaced.
 """
@@ -14,7 +19,9 @@ has the result's name is replaced.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +38,8 @@ NAMES = {
     "assistant": ("assistant", "ai", "bot", "a", "answer", "agent", "model"),
 }
 _ROLE_OF = {name: role for role, names in NAMES.items() for name in names}
-# A name of up to three words and a colon, perhaps after a time, in brackets or as a heading.
-MARKER = re.compile(r"^\s*(?:\[\d{1,2}:\d{2}(?::\d{2})?\]\s*)?(?:#{1,4}\s*|\*\*|<\|?|\[)?(\w+(?: \w+){0,2})(?:\*\*:?|\|?>:?|\]:?|:)\s*")
+# A name of up to three words and a colon, perhaps after a time, in brackets or as a heading. No word goes on after the colon.
+MARKER = re.compile(r"^\s*(\[\d{1,2}:\d{2}(?::\d{2})?\]\s*)?(?:#{1,4}\s*|\*\*|<\|?|\[)?(\w+(?: \w+){0,2})(?:\*\*:?|\|?>:?|\]:?|:(?:\*\*)?(?=\s|$))\s*")
 MARKERS = ("none", *ROLES, "other, first", "other, second", "other, later")
 N_STATES = 2 * len(ROLES)
 # Marker, blank line before, ends as a question, long, first line.
@@ -42,28 +49,48 @@ COUNTS = "kind string, a int, b int, n long"
 TURNS = "turns array<struct<role: string, text: string>>, rendered string"
 
 
-def read_lines(text: str | None) -> tuple[list[str], np.ndarray]:
-    """The lines that aren't blank, without their markers, and the symbol the model sees for each."""
-    lines, symbols, blank, others = [], [], False, {}
+class Line(NamedTuple):
+    """A line that isn't blank: as it stands, where its marker ends, the marker's name, and the blank lines before it."""
+
+    text: str
+    marked: int
+    name: str | None
+    timed: bool
+    blanks: int
+
+
+def read_lines(text: str | None) -> tuple[list[Line], np.ndarray]:
+    """The lines that aren't blank, and the symbol the model sees for each."""
+    lines, symbols, blanks, others = [], [], 0, {}
     for line in (text or "").split("\n"):
         if not line.strip():
-            blank = True
+            blanks += 1
             continue
         marked = MARKER.match(line)
-        name = marked[1].lower() if marked else None
+        name = marked[2].lower() if marked else None
         if name is None:
             marker = 0
         elif name in _ROLE_OF:
             marker = 1 + ROLES.index(_ROLE_OF[name])
         else:
             marker = 4 + min(others.setdefault(name, len(others)), 2)
-        said = line[marked.end() :] if marked else line
-        symbols.append(marker * 16 + 8 * blank + 4 * said.rstrip().endswith("?") + 2 * (len(said) > 200) + (not lines))
-        lines.append(said.strip() if marker else line.rstrip())
-        blank = False
+        end = marked.end() if marked else 0
+        symbols.append(marker * 16 + 8 * (blanks > 0) + 4 * line.rstrip().endswith("?") + 2 * (len(line) - end > 200) + (not lines))
+        lines.append(Line(line, end, name, bool(marked and marked[1]), blanks))
+        blanks = 0
     return lines, np.array(symbols, np.int64)
 
 
+def speaker_names(lines: list[Line]) -> set[str]:
+    """The names that stand for speakers in a transcript: those that say a role, and others if they must be meant."""
+    named = {_ROLE_OF.get(line.name) for line in lines}
+    found = set(_ROLE_OF) | {line.name for line in lines if line.timed}
+    if not {"user", "assistant"} <= named:
+        begun = Counter(line.name for k, line in enumerate(lines) if line.name and (line.blanks or not k))
+        found |= {name for name, times in begun.items() if times > 1}
+    return found
+
+
 def role_counts(labelled: DataFrame, text: str = "text", roles: str = "roles") -> DataFrame:
     """Counts (kind, a, b, n) of first states, transitions and symbols in transcripts with known roles.
 
@@ -124,15 +151,17 @@ class RoleModel:
         return out[::-1]
 
     def turns(self, text: str | None) -> list[dict[str, str]]:
-        """The turns of a transcript. Lines of a turn stay apart; neighbouring turns of one role are joined."""
+        """The turns of a transcript: all lines as they stand, without markers. Neighbouring turns of one role are joined."""
         lines, symbols = read_lines(text)
+        speakers = speaker_names(lines)
         out: list[dict] = []
         for line, state in zip(lines, self.states(symbols)):
-            role = ROLES[state // 2]
+            role, begins = ROLES[state // 2], state % 2 == 0
+            said = line.text[line.marked :] if begins and line.name in speakers else line.text
             if out and out[-1]["role"] == role:
-                out[-1]["text"].append(line)
+                out[-1]["text"] += [""] * line.blanks + [said]
             else:
-                out.append({"role": role, "text": [line]})
+                out.append({"role": role, "text": [said]})
         return [{"role": t["role"], "text": "\n".join(t["text"])} for t in out]
 
 

@@ -37,10 +37,22 @@ def no_docs(odd_docs):
 def test_units_encode_as_whole_texts(name):
     path = default_tokenizer(name)
     encoder, whole = UnitEncoder(path), Tokenizer.from_file(path)
-    for text in filter(None, [*ODD, "a  b \n c\n\nd  ", " x", "ÿ² x²3 ΑΣ. ñ́", "don't,stop...now"]):
+    for text in filter(None, [*ODD, "a  b \n c\n\nd  ", " x", "ÿ² x²3 ΑΣ. ñ́", "don't,stop...now",
+                              "One.\n\n<|endoftext|>Two", "a  <|endoftext|>  <|startoftext|>\n b<|endoftext|>"]):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_random_texts_encode_as_whole_texts(name):
+    # Made-up texts of white space, marks and special strings.
+    path = default_tokenizer(name)
+    encoder, whole, rng = UnitEncoder(path), Tokenizer.from_file(path), random.Random(7)
+    parts = [" ", "  ", "\n", "\t", "\r\n", "the", "été", "X", "7", ",", ".", "'s", "-", "<|endoftext|>", "<|startoftext|>", "<|end", "漢", "\x1f", "\u00a0"]
+    for _ in range(4000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("top", [1, 2, 300, 50_257, 2**31, 2**60])
 def test_packed_words_round_trip(top):
     values = np.random.default_rng(top % 97).integers(0, top, 3000, dtype=np.uint64)
@@ -253,3 +265,20 @@ def test_roles_are_recovered_from_unseen_transcripts(spark):
     assert sum(right) >= 0.95 * 8 * 20
     odd = spark.createDataFrame([(None,), ("",), ("\n \n",)], "text string")
     assert [r.chat.turns for r in format_transcripts(odd, fit_roles(docs)).collect()] == [[], [], []]
+
+
+def test_only_speaker_markers_are_taken_out(spark):
+    # Made-up chats with code, links, times and notes, in two styles.
+    said = [
+        "How do I read it?\n\nNote: I tried https://example.com/a\nat 10:30: no luck",
+        "Like this:\n\ntry:\n    read()\nexcept: \n    pass\nelse:\n    done()\n\nhttps://example.com/b\n\nNote: it may fail.",
+        "Thanks?",
+        "Sure.\nWarning: mind the gap",
+    ]
+    styles = [("User: ", "Assistant: "), ("[10:31] Kim: ", "[10:31] Agent: ")]
+    roles = [("USER" if t % 2 == 0 else "ASSISTANT", len([x for x in text.split("\n") if x.strip()])) for t, text in enumerate(said)]
+    known = [r for role, n in roles for r in [role] + [role.lower()] * (n - 1)]
+    rows = [("\n\n".join(style[t % 2] + text for t, text in enumerate(said)), known) for style in styles]
+    docs = spark.createDataFrame(rows * 20, "text string, roles array<string>")
+    for r in format_transcripts(docs, fit_roles(docs)).collect():
+        assert [(t.role, t.text) for t in r.chat.turns] == [("user", said[0]), ("assistant", said[1]), ("user", said[2]), ("assistant", said[3])]
