@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recspark.functions.actions import ACTION_WEIGHTS, action_bit, is_tracked_action, is_usable_action, rating_from_mask, utc_date
 from recspark.session import work_dir
-from recspark.sinks import files, versions
+from recspark.sinks import files
+from recspark.sinks.batches import overwrite_partitions
 from recspark.sources import tables
 from recspark.sources.tables import ACTION_COLUMNS
 
@@ -43,91 +44,63 @@ def write_clean_actions(clean: DataFrame, path: str) -> str:
     """
     # Rebalancing clusters rows by date for few files per date, and lets
     # adaptive execution split a large date over several tasks.
-    writer = clean.hint("rebalance", "action_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("action_date").parquet(path)
-    return path
+    return overwrite_partitions(clean.hint("rebalance", "action_date"), path, ["action_date"])
 
 
-def ingest_action_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the log into a table partitioned by action date; quarantine malformed rows."""
-    out = work_dir(spark, "ingest_action_log")
+def ingest_action_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Clean the log into a table partitioned by action date; quarantine malformed rows by reason.
+
+    A rerun into the same folder ``out`` replaces the dates and reasons that it finds.
+    """
+    out = out or work_dir(spark, "ingest_action_log")
     raw = tables.news_actions(spark, folder)
     rejected = raw.select(*ACTION_COLUMNS, malformed_reason().alias("reason")).where(F.col("reason").isNotNull())
-    quarantine = spark.read.parquet(files.write_table(rejected, f"{out}/quarantine"))
+    quarantine = spark.read.parquet(overwrite_partitions(rejected, f"{out}/quarantine", ["reason"]))
     files.report(quarantine.groupBy("reason").count(), "malformed log rows per reason")
     path = write_clean_actions(clean_actions(raw), f"{out}/actions")
     return spark.read.parquet(path).select(*ACTION_COLUMNS, "action_date")
 
 
-def day_updates(day_rows: DataFrame) -> DataFrame:
-    """Usable rows folded to (user_key, item_key, mask, updated_on) per pair."""
-    return day_rows.groupBy("user_key", "item_key").agg(
-        F.bit_or(action_bit("action")).alias("mask"), F.max(utc_date("ingest_ts")).alias("updated_on")
-    )
-
-
 def updates_by_arrival_day(log_rows: DataFrame) -> DataFrame:
-    """One pass over the log: each arrival day's pair updates, with the day as ``arrived``."""
+    """One pass over the log: (user_key, item_key, mask, arrived), the actions of each pair that arrived on each UTC day."""
     usable = log_rows.where(is_usable_action()).withColumn("arrived", utc_date("ingest_ts"))
-    return usable.groupBy("arrived", "user_key", "item_key").agg(
-        F.bit_or(action_bit("action")).alias("mask"), F.max("arrived").alias("updated_on")
-    )
+    return usable.groupBy("arrived", "user_key", "item_key").agg(F.bit_or(action_bit("action")).alias("mask"))
 
 
-def merge_day(base: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Insert new pairs and update changed ones: masks OR-ed, latest update date kept.
+def apply_days(updates: DataFrame, table_root: str) -> str:
+    """Merge the days of some updates into the ratings table.
 
-    Both operations are idempotent, so merging the same day twice changes nothing.
+    Each day is a partition, which shows that the day has been applied.
+    Applying a day again, even after later ones, replaces the partition by itself.
     """
-    both = updates if base is None else base.unionByName(updates)
-    return both.groupBy("user_key", "item_key").agg(F.bit_or("mask").alias("mask"), F.max("updated_on").alias("updated_on"))
+    return overwrite_partitions(updates.hint("rebalance", "arrived"), table_root, ["arrived"])
 
 
-def apply_day(spark: SparkSession, log_rows: DataFrame, table_root: str, day) -> bool:
-    """Merge the usable rows that arrived on ``day`` (UTC) into the table; False if already applied.
+def apply_day(spark: SparkSession, log_rows: DataFrame, table_root: str, day: date) -> str:
+    """Merge the usable rows that arrived on one UTC day, the daily job of a deployment.
 
     The day is selected by a range on ``ingest_ts``, which the Parquet scan
     uses to skip row groups of other days.
     """
     start = datetime.combine(day, time.min, tzinfo=timezone.utc)
     arrived = (F.col("ingest_ts") >= F.lit(start)) & (F.col("ingest_ts") < F.lit(start + timedelta(days=1)))
-    rows = log_rows.where(is_usable_action() & arrived)
-    return versions.merge_batch(spark, table_root, f"day-{day.isoformat()}", day_updates(rows), merge_day)
-
-
-def apply_day_updates(spark: SparkSession, updates: DataFrame, table_root: str, day) -> bool:
-    """Merge one day's precomputed pair updates (a slice of ``updates_by_arrival_day``)."""
-    slice_ = updates.where(F.col("arrived") == F.lit(day)).drop("arrived")
-    return versions.merge_batch(spark, table_root, f"day-{day.isoformat()}", slice_, merge_day)
-
-
-def arrival_days(log_rows: DataFrame) -> list:
-    """The distinct UTC arrival dates, ascending (one per calendar day, so a short list)."""
-    days = log_rows.select(utc_date("ingest_ts").alias("d")).distinct().orderBy("d")
-    return [r["d"] for r in days.collect()]
+    return apply_days(updates_by_arrival_day(log_rows.where(arrived)), table_root)
 
 
 def ratings_with_dates(spark: SparkSession, table_root: str) -> DataFrame:
-    table = versions.current(spark, table_root)
-    if table is None:
-        return spark.createDataFrame([], "user_key string, item_key string, rating int, updated_on date")
-    return table.select("user_key", "item_key", rating_from_mask("mask", ACTION_WEIGHTS).alias("rating"), "updated_on")
+    """The ratings table: each pair's rating by all its actions so far, and the last day that brought one."""
+    days = spark.read.schema("user_key string, item_key string, mask int, arrived date").parquet(table_root)
+    pairs = days.groupBy("user_key", "item_key").agg(F.bit_or("mask").alias("mask"), F.max("arrived").alias("updated_on"))
+    return pairs.select("user_key", "item_key", rating_from_mask("mask", ACTION_WEIGHTS).alias("rating"), "updated_on")
 
 
-def upsert_ratings_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the log one arrival day at a time, in date order, to a merged ratings table.
+def upsert_ratings_by_day(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Bring a ratings table up to date with every arrival day of the log, each as its own batch, in one pass.
 
-    The log is read once: its pair updates per arrival day are written
-    partitioned by day, and each day's merge reads only its partition.
+    With ``out``, the folder of a table that exists, its days are replaced and others stay.
     """
-    out = work_dir(spark, "upsert_ratings_by_day")
-    updates = updates_by_arrival_day(tables.news_actions(spark, folder))
-    path = files.write_table(updates, f"{out}/updates_by_day", partition_by=["arrived"])
-    staged = spark.read.parquet(path)
-    days = [r["arrived"] for r in staged.select("arrived").distinct().orderBy("arrived").collect()]
-    for day in days:
-        apply_day_updates(spark, staged, f"{out}/ratings", day)
-    return ratings_with_dates(spark, f"{out}/ratings")
+    out = out or f"{work_dir(spark, 'upsert_ratings_by_day')}/ratings"
+    return ratings_with_dates(spark, apply_days(updates_by_arrival_day(tables.news_actions(spark, folder)), out))
 
 
 # Reference SQL (DuckDB, tables registered as views by name) for the jobs above.

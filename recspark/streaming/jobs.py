@@ -1,22 +1,20 @@
 """Structured Streaming jobs over the action log.
 
 * ``start_ratings_stream`` keeps a ratings table current. Each micro-batch
-  is folded to one action mask per (user, item) and appended under its
-  batch id; the ratings are those rows OR-ed per pair, compacted from time
-  to time. Restarts resume from the stream checkpoint, and a replayed batch
-  is recognized by its id and skipped.
-* ``start_dedup_stream`` drops resent rows. Duplicates repeat the arrival
-  time, so a watermark on ``ingest_ts`` bounds the deduplication state, and
-  the file sink's own log makes restarts write nothing twice.
+  is folded to one action mask per (user, item); the ratings are those rows
+  OR-ed per pair.
+* ``start_dedup_stream`` drops resent rows. A resent row repeats the arrival
+  time, so a micro-batch is compared with the rows of its arrival dates only.
 * ``start_daily_counts_stream`` counts actions per item and day of action
-  time. Each micro-batch appends its per (item, day, user) counts,
-  partitioned by day, which gives exact distinct users and accepts late rows
-  of any age; each commit records a watermark four days behind the latest
-  action time seen, and the days that fall behind it are appended once to a
-  table of closed days, reading only those days' partitions.
-
-All merges and sums are order-independent, so results do not depend on how
-rows are batched.
+  time. Each micro-batch adds its per (item, day, user) counts, which gives exact
+  distinct users and accepts late rows of any age. Days that ended four
+  days before the latest action time seen are closed, and their counts are
+  written once to a table of their own.
+
+Restarts resume from the stream checkpoint. Every micro-batch writes
+partitions of its own, so one that is repeated after a stop replaces
+what it wrote. All folds are order-independent, so results do not depend on
+how rows are batched.
 """
 
 from __future__ import annotations
@@ -31,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recspark.functions.actions import is_usable_action, rating_from_mask, utc_date
 from recspark.operators.ratings import action_masks
-from recspark.sinks import versions
+from recspark.sinks.batches import BATCH, read_batches, write_batch
 from recspark.sources.tables import ACTION_COLUMNS
 
 # Rows up to this much older than the latest action time seen are always counted.
@@ -58,34 +56,24 @@ def merge_masks(base: DataFrame | None, updates: DataFrame) -> DataFrame:
 MASK_SCHEMA = "user_key string, item_key string, mask int"
 
 
-# Appended batches are folded into one base folder after this many batches.
-COMPACT_EVERY = 50
-
-
 def start_ratings_stream(
     log_stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None,
-    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Maintain presence-weighted ratings of the streamed log.
 
-    Each micro-batch appends only its own (user_key, item_key, mask) rows,
-    committed under its batch id, so the work per batch follows the batch,
-    not the table. Masks combine with OR, which is order-free and
-    idempotent, so the ratings are the committed rows folded by pair.
+    The work per micro-batch follows the batch, not the table.
     """
     usable = log_stream.where(is_usable_action()).select("user_key", "item_key", "action")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        versions.append_batch(batch.sparkSession, table_root, f"batch-{batch_id}", action_masks(batch))
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_ratings(batch.sparkSession, table_root)
+        write_batch(action_masks(batch), table_root, batch_id)
 
     return _start(usable, checkpoint, available_now, processing_time, foreachBatch=apply)
 
 
 def ratings_masks(spark: SparkSession, table_root: str) -> DataFrame:
     """The current (user_key, item_key, mask) of every pair."""
-    return merge_masks(None, versions.appended(spark, table_root, MASK_SCHEMA))
+    return merge_masks(None, read_batches(spark, table_root, MASK_SCHEMA))
 
 
 def ratings_table(spark: SparkSession, table_root: str) -> DataFrame:
@@ -93,11 +81,6 @@ def ratings_table(spark: SparkSession, table_root: str) -> DataFrame:
     return ratings_masks(spark, table_root).select("user_key", "item_key", rating_from_mask("mask").alias("rating"))
 
 
-def compact_ratings(spark: SparkSession, table_root: str) -> bool:
-    """Fold the appended batches into one folder; later reads start from it."""
-    return versions.compact(spark, table_root, MASK_SCHEMA, lambda rows: merge_masks(None, rows))
-
-
 def start_dedup_stream(
     log_stream: DataFrame, table_root: str, checkpoint: str,
     available_now: bool = True, processing_time: str | None = None,
@@ -113,22 +96,23 @@ def start_dedup_stream(
         spark = batch.sparkSession
         new = batch.select(ACTION_COLUMNS).distinct().withColumn("arrived", utc_date("ingest_ts"))
         dates = [r[0] for r in new.select("arrived").distinct().collect()]
-        stored = versions.appended(spark, table_root, schema).where(F.col("arrived").isin(dates) | F.col("arrived").isNull())
+        earlier = read_batches(spark, table_root, schema).where(F.col(BATCH) < batch_id)
+        stored = earlier.where(F.col("arrived").isin(dates) | F.col("arrived").isNull())
         same = reduce(and_, (F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in [*ACTION_COLUMNS, "arrived"]))
         fresh = new.alias("n").join(stored.alias("s"), same, "left_anti")
-        versions.append_batch(spark, table_root, f"batch-{batch_id}", fresh, partition_by=["arrived"])
+        write_batch(fresh, table_root, batch_id, partition_by="arrived")
 
     return _start(log_stream, checkpoint, available_now, processing_time, foreachBatch=apply)
 
 
 def schema_ddl(log_stream: DataFrame) -> str:
-    """The log's columns as the versioned tables take them."""
+    """The log's columns as a table of batches takes them."""
     return ", ".join(f"{c} {log_stream.schema[c].dataType.simpleString()}" for c in ACTION_COLUMNS)
 
 
 def deduplicated(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
     """The distinct rows stored so far."""
-    return versions.appended(spark, table_root, schema)
+    return read_batches(spark, table_root, schema).drop(BATCH)
 
 
 DAILY_USER_SCHEMA = "item_key string, day date, user_key string, n long, n_views long"
@@ -146,14 +130,12 @@ _DAY_US = 86_400_000_000
 def start_daily_counts_stream(
     log_stream: DataFrame, table_root: str, checkpoint: str, lateness: timedelta = DAILY_LATENESS,
     available_now: bool = True, processing_time: str | None = None, closed_root: str | None = None,
-    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Maintain per item, day and user action counts of the streamed log.
 
-    With ``closed_root``, each micro-batch also appends the days that closed
-    in it (ended at or before the new watermark, after the previous one) to
-    an append-only table, so every day is emitted once when it can no longer
-    change, also across restarts.
+    With ``closed_root``, each micro-batch also writes the days that closed in
+    it to a table of their own, so every day is there once, as it stood when
+    it could no longer change.
     """
     usable = log_stream.where(is_usable_action()).select(
         "item_key", utc_date("action_ts").alias("day"), "user_key", "action", "action_ts"
@@ -161,41 +143,34 @@ def start_daily_counts_stream(
     lateness_us = int(lateness.total_seconds() * 1_000_000)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         updates = batch.groupBy("item_key", "day", "user_key").agg(
             F.count(F.lit(1)).alias("n"), F.count_if(F.col("action") == "view").alias("n_views")
         )
-        latest = batch.agg(F.max(F.unix_micros("action_ts"))).first()[0]
-        previous = versions.current_note(spark, table_root)
-        marks = [int(m) for m in (previous, None if latest is None else latest - lateness_us) if m is not None]
-        note = str(max(marks)) if marks else None
-        tag = f"batch-{batch_id}"
-        versions.append_batch(spark, table_root, tag, updates, note=note, partition_by=["day"])
+        write_batch(updates, table_root, batch_id, partition_by="day")
         if closed_root:
-            emit_closed_days(spark, table_root, closed_root, tag)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_daily_counts(spark, table_root)
+            before, after = _latest_actions(batch, f"{closed_root}_latest", batch_id)
+            if after is not None:
+                closed = _closed_days(batch.sparkSession, table_root, batch_id, before and before - lateness_us, after - lateness_us)
+                write_batch(closed, closed_root, batch_id)
 
     return _start(usable, checkpoint, available_now, processing_time, foreachBatch=apply)
 
 
-def _day_end_us() -> F.Column:
-    return (F.unix_date("day").cast("long") + 1) * F.lit(_DAY_US)
+def _latest_actions(batch: DataFrame, path: str, batch_id: int) -> tuple[int | None, int | None]:
+    """The latest action time, in microseconds, seen before a micro-batch and with it; the next one finds it in a row at path."""
+    spark = batch.sparkSession
+    kept = read_batches(spark, path, "latest long").where(F.col(BATCH) == batch_id - 1).first()
+    before, own = kept and kept["latest"], batch.agg(F.max(F.unix_micros("action_ts"))).first()[0]
+    after = max((t for t in (before, own) if t is not None), default=None)
+    write_batch(spark.createDataFrame([(after,)], "latest long").coalesce(1), path, batch_id)
+    return before, after
 
 
-def emit_closed_days(spark: SparkSession, table_root: str, closed_root: str, tag: str) -> bool:
-    """Append the days closed since the last emission; a replayed tag appends nothing.
-
-    Only the partitions of the newly closed days are read.
-    """
-    mark = versions.current_note(spark, table_root)
-    emitted_to = versions.current_note(spark, closed_root)
-    if versions.is_applied(spark, closed_root, tag) or mark is None:
-        return False
-    rows = versions.appended(spark, table_root, DAILY_USER_SCHEMA).where(_day_end_us() <= F.lit(int(mark)))
-    if emitted_to is not None:
-        rows = rows.where(_day_end_us() > F.lit(int(emitted_to)))
-    return versions.append_batch(spark, closed_root, tag, _per_day(fold_daily(rows)), note=mark)
+def _closed_days(spark: SparkSession, table_root: str, batch_id: int, after: int | None, until: int) -> DataFrame:
+    """The counts of the days that ended after one instant and until another; only their partitions are read."""
+    ended = (F.unix_date("day").cast("long") + 1) * F.lit(_DAY_US)
+    rows = read_batches(spark, table_root, DAILY_USER_SCHEMA).where((F.col(BATCH) <= batch_id) & (ended <= F.lit(until)))
+    return _per_day(fold_daily(rows if after is None else rows.where(ended > F.lit(after))))
 
 
 def _per_day(per_user: DataFrame) -> DataFrame:
@@ -208,14 +183,9 @@ def _per_day(per_user: DataFrame) -> DataFrame:
 
 def daily_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """Per (item_key, day): n_actions, n_views and distinct n_users so far."""
-    return _per_day(fold_daily(versions.appended(spark, table_root, DAILY_USER_SCHEMA)))
-
-
-def compact_daily_counts(spark: SparkSession, table_root: str) -> bool:
-    """Fold the appended per-user counts into one folder; later reads start from it."""
-    return versions.compact(spark, table_root, DAILY_USER_SCHEMA, fold_daily, partition_by=["day"])
+    return _per_day(fold_daily(read_batches(spark, table_root, DAILY_USER_SCHEMA)))
 
 
 def closed_daily_counts(spark: SparkSession, closed_root: str) -> DataFrame:
     """The emitted days: each (item_key, day) once, as it stood when its day closed."""
-    return versions.appended(spark, closed_root, DAILY_SCHEMA)
+    return read_batches(spark, closed_root, DAILY_SCHEMA).drop(BATCH)

@@ -2,9 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from recspark.functions.actions import is_usable_action
+from recspark.functions.actions import is_usable_action, utc_date
 from recspark.plans import ingest
-from recspark.sinks import files, versions
 from recspark.sources import tables
 
 
@@ -14,32 +13,32 @@ def snapshot(df):
 
 def test_reapplying_a_day_is_a_no_op(spark, sf0001, scratch):
     log = tables.news_actions(spark, sf0001)
-    updates = spark.read.parquet(
-        files.write_table(ingest.updates_by_arrival_day(log), f"{scratch}/u", partition_by=["arrived"])
-    )
-    days = [r["arrived"] for r in updates.select("arrived").distinct().orderBy("arrived").collect()]
     root = f"{scratch}/ratings"
-    for day in days:
-        assert ingest.apply_day_updates(spark, updates, root, day)
-    before = snapshot(ingest.ratings_with_dates(spark, root))
-    n_versions = versions.commits(spark, root).count()
-    assert not ingest.apply_day_updates(spark, updates, root, days[0])
-    assert versions.commits(spark, root).count() == n_versions
-    # Merging an old day again under a new tag also leaves every value as it was.
-    again = updates.where(F.col("arrived") == F.lit(days[0])).drop("arrived")
-    assert versions.merge_batch(spark, root, "replay", again, ingest.merge_day)
+    before = snapshot(ingest.upsert_ratings_by_day(spark, sf0001, out=root))
+    n_rows = spark.read.parquet(root).count()
+    first = log.select(F.min(utc_date("ingest_ts"))).first()[0]
+    ingest.apply_day(spark, log, root, first)
+    assert spark.read.parquet(root).count() == n_rows
     assert snapshot(ingest.ratings_with_dates(spark, root)) == before
 
 
 def test_day_by_day_equals_the_whole_log(spark, sf0001, scratch):
     log = tables.news_actions(spark, sf0001)
     root = f"{scratch}/by_day"
-    for day in ingest.arrival_days(log):
-        ingest.apply_day(spark, log, root, day)
-    whole = ingest.day_updates(log.where(is_usable_action()))
-    got = {(r[0], r[1]): (r[2], r[3]) for r in ingest.ratings_with_dates(spark, root).collect()}
-    want = {(r[0], r[1]): r[2] for r in whole.select("user_key", "item_key", "updated_on").collect()}
-    assert {k: v[1] for k, v in got.items()} == want
+    for row in log.select(utc_date("ingest_ts")).distinct().collect():  # in any order
+        ingest.apply_day(spark, log, root, row[0])
+    assert snapshot(ingest.ratings_with_dates(spark, root)) == snapshot(ingest.upsert_ratings_by_day(spark, sf0001))
+    usable = log.where(is_usable_action()).groupBy("user_key", "item_key").agg(F.max(utc_date("ingest_ts")))
+    assert snapshot(ingest.ratings_with_dates(spark, root).drop("rating")) == snapshot(usable)
+
+
+def test_ingesting_again_into_a_folder_replaces_the_tables(spark, odd, scratch):
+    first = snapshot_counts(ingest.ingest_action_log(spark, odd, out=f"{scratch}/log"), spark, scratch)
+    assert snapshot_counts(ingest.ingest_action_log(spark, odd, out=f"{scratch}/log"), spark, scratch) == first
+
+
+def snapshot_counts(clean, spark, scratch):
+    return clean.count(), clean.distinct().count(), spark.read.parquet(f"{scratch}/log/quarantine").count()
 
 
 def test_clean_log_rewrite_keeps_one_copy(spark, sf0001, scratch):

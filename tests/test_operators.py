@@ -11,7 +11,7 @@ from recspark.functions import ranking
 from recspark.functions.text import strip_ascii
 from recspark.operators import ids, profile, ratings
 from recspark.operators.scoring import pair_ranks, ranking_scores_from_ranks, top_k_scores
-from recspark.sinks import files, versions
+from recspark.sinks import batches, files
 
 # A made-up action log: user, item, an unused field, action.
 LOG = [
@@ -288,10 +288,11 @@ def test_versioned_merge_skips_applied_tags(spark, scratch):
     root = f"{scratch}/table"
     one = spark.createDataFrame([("u", "i", 1)], "user_key string, item_key string, mask int")
     two = spark.createDataFrame([("u", "i", 4), ("v", "i", 2)], "user_key string, item_key string, mask int")
-    assert versions.merge_batch(spark, root, "a", one, merge_masks)
-    assert versions.merge_batch(spark, root, "b", two, merge_masks)
-    assert not versions.merge_batch(spark, root, "a", two, merge_masks)
-    got = {(r[0], r[1]): r[2] for r in versions.current(spark, root).collect()}
+    for number, batch in ((0, one), (1, two), (0, one)):
+        batches.write_batch(batch, root, number)
+    stored = batches.read_batches(spark, root, "user_key string, item_key string, mask int")
+    assert stored.count() == 3
+    got = {(r[0], r[1]): r[2] for r in merge_masks(None, stored).collect()}
     assert got == {("u", "i"): 5, ("v", "i"): 2}
 
 
