@@ -14,7 +14,8 @@ row of them is a segment. Copies of a string have equal marks, so
    match (a longest previous factor of LENGTH or more).
 
 A mark that very many different segments have (a common line in changing
-surroundings) isn't given to one task: its strings are counted by hash.
+surroundings) isn't given to one task: the hashes of its strings are sorted over
+all tasks, and each string is compared with its neighbours in that order.
 
 Hashes have 64 bits; a chance collision could remove up to a segment too much.
 """
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recspark.llm.common import per_text, written
+from recspark.session import checkpoint_root
 
 LENGTH = 200
 GRAM = 32
@@ -172,14 +174,59 @@ def _strings(length: int):
     return hashes
 
 
+def _borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first and the last string of a sorted partition."""
+    first = last = None
+    for batch in filter(len, batches):
+        first = batch.slice(0, 1) if first is None else first
+        last = batch.slice(len(batch) - 1)
+    if first is not None:
+        yield pa.RecordBatch.from_arrays([first.column("part"), first.column("string"), last.column("string")], names=["part", "first", "last"])
+
+
+def _neighbours(before: dict[int, int], after: dict[int, int]):
+    """Sorted rows (content, at, string, part) to (content, at, earlier) for strings that equal the one before (then earlier) or after.
+
+    before and after hold the strings next to each partition.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found(batch: pa.RecordBatch, previous: int | None, following: int | None) -> pa.RecordBatch:
+            strings = batch.column("string").to_numpy()
+            same = np.r_[strings[0] == previous, strings[1:] == strings[:-1], strings[-1] == following]
+            rows = np.flatnonzero(same[:-1] | same[1:])
+            columns = [batch.column(name).take(pa.array(rows)) for name in ("content", "at")]
+            return pa.RecordBatch.from_arrays([*columns, pa.array(same[:-1][rows])], names=["content", "at", "earlier"])
+
+        held = previous = None
+        for batch in filter(len, batches):
+            if held is None:
+                previous = before.get(batch.column("part")[0].as_py())
+            else:
+                yield found(held, previous, batch.column("string")[0].as_py())
+                previous = held.column("string")[-1].as_py()
+            held = batch
+        if held is not None:
+            yield found(held, previous, after.get(held.column("part")[0].as_py()))
+
+    return compare
+
+
 def _compare_common(rows: DataFrame, length: int) -> DataFrame:
-    """As _compare, for marks with too many segments for a task: strings are counted by their hash."""
+    """As _compare, for marks with too many segments for a task: the hashes of their strings are sorted by all tasks together."""
+    spark = rows.sparkSession
     once = rows.dropDuplicates(["content"]).select("mark", "content", "data")
-    strings = written(once.mapInArrow(_strings(length), "content long, at int, string long"), "common_strings")
-    many = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("content", "at")).alias("first")).where("n > 1")
-    hit = strings.join(many, "string").groupBy("content").agg(
-        F.collect_list("at").alias("elsewhere"),
-        F.collect_list(F.when(F.struct("content", "at") != F.col("first"), F.col("at"))).alias("earlier"),
+    strings = once.mapInArrow(_strings(length), "content long, at int, string long")
+    # Sorted by place too, so that a very common string can lie in several partitions.
+    order = ["string", "content", "at"]
+    ranged = strings.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
+    checkpoint_root(spark)
+    ranged = ranged.withColumn("part", F.spark_partition_id()).checkpoint()
+    borders = sorted(ranged.mapInArrow(_borders, "part int, first long, last long").collect())  # a row per partition
+    before = {right.part: left.last for left, right in zip(borders, borders[1:])}
+    after = {left.part: right.first for left, right in zip(borders, borders[1:])}
+    hit = ranged.mapInArrow(_neighbours(before, after), "content long, at int, earlier boolean").groupBy("content").agg(
+        F.collect_list("at").alias("elsewhere"), F.collect_list(F.when(F.col("earlier"), F.col("at"))).alias("earlier")
     )
     single = lambda name: F.transform(name, lambda at: F.struct(at.alias("low"), (at + 1).alias("high"))).alias(name)
     return hit.select("content", single("elsewhere"), single("earlier"))
