@@ -1,10 +1,12 @@
 """Find benchmark items in training documents, edited copies included.
 
-Every n-gram of an item is a seed. Where a document has a seed, its passage
-around that place is aligned with the item (Smith-Waterman over words), and the
-score says what share of the item the passage keeps. So no copy with N unchanged
-words in a row goes unseen. The rarest n-grams alone would not do: they can be
-those that an edited copy has lost, even if the corpus has them elsewhere.
+Every n-gram of an item is a seed. A copy that scores high enough keeps a known
+number of them, close to one diagonal: changed and missing words break at
+most N each. Only where a document has so many seeds of an item close together, its
+passage around that place is aligned with the item (Smith-Waterman over
+words), and the score says what share of the item the passage keeps. So
+common n-grams alone start no alignment, and no rare one is needed, which an edited
+copy may have lost.
 
 Words are cut at white space and ASCII marks; A-Z count as lower case. Items
 are sent to the tasks in blocks of bounded size, one pass over the documents
@@ -14,7 +16,6 @@ nothing, like null texts. Repeated items each match.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from dataclasses import dataclass, field
 from itertools import repeat
@@ -32,6 +33,8 @@ COST = 0.5
 MIN_SCORE = 0.6
 # Words of the benchmark items that are sent out at once.
 BLOCK_WORDS = 1_000_000
+# Words of a text whose seeds are compared at once.
+TEXT_WORDS = 20_000
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + MARKS, b"abcdefghijklmnopqrstuvwxyz" + b" " * len(MARKS))
 
@@ -47,11 +50,15 @@ class Items:
     names: list
     words: list[np.ndarray]
     vocabulary: dict[bytes, int]
-    codes: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))  # sorted seeds
-    places: dict[int, list[tuple[int, int]]] = field(default_factory=dict)  # seed: (item, place)
+    least: float
+    # Sorted seeds; those of code k have the items and places from first[k] to first[k + 1].
+    codes: np.ndarray = field(init=False)
+    first: np.ndarray = field(init=False)
+    item: np.ndarray = field(init=False)
+    place: np.ndarray = field(init=False)
 
     @classmethod
-    def read(cls, rows: list[tuple]) -> Items:
+    def read(cls, rows: list[tuple], least: float) -> Items:
         vocabulary: dict[bytes, int] = {}
         names, words = [], []
         for name, data in rows:
@@ -59,13 +66,25 @@ class Items:
             if len(found) >= N:
                 names.append(name)
                 words.append(np.array([vocabulary.setdefault(w, 1 + len(vocabulary)) for w in found]))
-        items = cls(names, words, vocabulary)
-        places = defaultdict(list)
-        for item, numbers in enumerate(words):
-            for k, code in enumerate(items.grams(numbers)[1].tolist()):
-                places[code].append((item, k))
-        items.places, items.codes = dict(places), np.array(sorted(places), np.int64)
-        return items
+        return cls(names, words, vocabulary, least)
+
+    def __post_init__(self):
+        grams = [self.grams(w) for w in self.words] or [self.grams(np.empty(0, np.int64))]
+        codes = np.concatenate([codes for _, codes in grams])
+        order = np.argsort(codes, kind="stable")
+        self.codes, first = np.unique(codes[order], return_index=True)
+        self.first = np.append(first, len(codes))
+        self.item = np.repeat(np.arange(len(grams)), [len(codes) for _, codes in grams])[order]
+        self.place = np.concatenate([at for at, _ in grams])[order]
+        lengths = np.array([len(w) for w in self.words], np.int64)
+        # More words than this can't be left out or added.
+        self.slack = np.ceil(lengths * (1 - self.least) / COST).astype(np.int64) + 1
+        # With e words changed or missing, a copy scores at most its length less (1 + COST) e, and keeps all n-grams but N (e + 1) - 1.
+        errors = lengths * (1 - self.least) / (1 + COST)
+        self.needed = np.maximum(1, np.floor(lengths - N * errors - N + 1)).astype(np.int64)
+        # Words that all seeds of a copy lie within.
+        self.reach = int((lengths + self.slack).max(initial=0))
+        self.marked = np.zeros(len(self.vocabulary) + 1, bool)
 
     def numbers(self, data: bytes | None) -> np.ndarray:
         """The words of a text as numbers, 0 for words of no item."""
@@ -84,11 +103,40 @@ class Items:
             code = code * (1 << 21) + numbers[at + k]
         return at, code
 
-    def seen(self, codes: np.ndarray) -> np.ndarray:
-        """Which codes are seeds?"""
-        if not len(self.codes):
-            return np.zeros(len(codes), bool)
-        return self.codes[np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)] == codes
+    def near(self, at: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """(item, begin) where a text, by its n-grams, has enough seeds of an item for a copy that begins about there."""
+        if not len(self.codes) or not len(codes):
+            return np.empty((0, 2), np.int64)
+        seed = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        hit = self.codes[seed] == codes
+        at, seed = at[hit], seed[hit]
+        times = self.first[seed + 1] - self.first[seed]
+        rows = np.arange(times.sum()) + np.repeat(self.first[seed] - np.cumsum(times) + times, times)
+        item, begin = self.item[rows], np.repeat(at, times) - self.place[rows]
+        order = np.lexsort((begin, item))
+        item, begin = item[order], begin[order]
+        last = np.arange(len(item)) + self.needed[item] - 1
+        inside = np.flatnonzero(last < len(item))
+        last = last[inside]
+        close = (item[last] == item[inside]) & (begin[last] - begin[inside] <= self.slack[item[inside]])
+        return np.stack([item[inside][close], begin[inside][close]], axis=1)
+
+    def candidates(self, numbers: np.ndarray) -> dict[int, set[int]]:
+        """By item, the places in a text where copies may begin. Long texts are taken in parts that overlap by a copy's length."""
+        at, codes = self.grams(numbers)
+        found = defaultdict(set)
+        for low in range(0, len(numbers), TEXT_WORDS):
+            part = slice(*np.searchsorted(at, (low, low + TEXT_WORDS + self.reach)))
+            for item, begin in self.near(at[part], codes[part]).tolist():
+                found[item].add(begin)
+        return found
+
+    def shared(self, words: np.ndarray, passage: np.ndarray) -> int:
+        """How many words of an item a passage has somewhere."""
+        self.marked[passage] = True
+        found = np.count_nonzero(self.marked[words])
+        self.marked[passage] = False
+        return found
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -107,19 +155,16 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
-def find_items(items: Items, data: bytes | None, least: float = MIN_SCORE) -> list[tuple]:
-    """(item, score, end) for each passage of a text that keeps enough of an item; end counts words."""
-    numbers = items.numbers(data)
-    at, codes = items.grams(numbers)
-    hit = items.seen(codes)
-    starts = defaultdict(set)
-    for place, code in zip(at[hit].tolist(), codes[hit].tolist()):
-        for item, k in items.places[code]:
-            starts[item].add(place - k)
+def find_items(items: Items, data: bytes | None) -> list[tuple]:
+    """(item, score, end) for each item of which a passage of a text keeps enough; end counts words."""
+    numbers, least = items.numbers(data), items.least
     out = []
-    for item, begins in sorted(starts.items()):
-        words = items.words[item]
-        slack = math.ceil(len(words) * (1 - least) / COST) + 1  # more words than this can't be left out or added
+    for item, begins in sorted(items.candidates(numbers).items()):
+        words, slack = items.words[item], int(items.slack[item])
+        whole = [begin for begin in begins if begin >= 0 and np.array_equal(numbers[begin : begin + len(words)], words)]
+        if whole:  # no passage scores more
+            out.append((items.names[item], 1.0, min(whole) + len(words)))
+            continue
         regions: list[list[int]] = []
         for begin in sorted(begins):
             low, high = max(0, begin - slack), min(len(numbers), begin + len(words) + slack)
@@ -131,7 +176,7 @@ def find_items(items: Items, data: bytes | None, least: float = MIN_SCORE) -> li
         for low, high in regions:
             passage = numbers[low:high]
             # No alignment scores more than the words both have.
-            if np.isin(words, passage).sum() >= least * len(words):
+            if items.shared(words, passage) >= least * len(words):
                 score, end = align(words, passage)
                 best = max(best, (score / len(words), low + end))
         if best[0] >= least:
@@ -152,10 +197,10 @@ def benchmark_leaks(
     kind = f"found array<struct<item: {benchmark.schema[item].dataType.simpleString()}, score: double, end: long>>"
     found = []
     for k in range(blocks):
-        own = Items.read([tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()])
+        own = Items.read([tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()], least)
 
         def compute(texts: list, own: Items = own) -> dict:
-            return {"found": [[dict(zip(("item", "score", "end"), x)) for x in find_items(own, t, least)] for t in texts]}
+            return {"found": [[dict(zip(("item", "score", "end"), x)) for x in find_items(own, t)] for t in texts]}
 
         found.append(per_text(kind, compute)(F.col(text).cast("binary"))["found"])
     return docs.withColumn(into, F.concat(*found))

@@ -177,6 +177,33 @@ def test_benchmark_items_are_found_with_every_fifth_word_changed(spark, verbatim
     assert {r.doc_id for r in leaks if r.leaks} == ({1, 3} if verbatim_elsewhere else {1})
 
 
+def test_seeds_start_an_alignment_wherever_one_scores_enough():
+    # Made-up texts of few words, so that chance n-grams abound; items copied with changed and missing words.
+    rng = random.Random(11)
+    words = [f"w{k}" for k in range(12)]
+    texts = [rng.choices(words, k=rng.randint(15, 40)) for _ in range(20)]
+    items = decontamination.Items.read([(k, " ".join(text).encode()) for k, text in enumerate(texts)], 0.6)
+    aligned = 0
+    for _ in range(150):
+        item = rng.randrange(20)
+        edited = [w if rng.random() < 0.9 else rng.choice(["", "changed"]) for w in texts[item]]
+        text = " ".join(["other"] * rng.randint(0, 50) + edited + ["other"] * rng.randint(0, 50)).encode()
+        numbers = items.numbers(text)
+        best = decontamination.align(items.words[item], numbers)[0] / len(texts[item])
+        found = {k: score for k, score, _ in decontamination.find_items(items, text)}
+        assert found.get(item) == (round(best, 4) if best >= 0.6 else None)
+        aligned += item in found
+    assert aligned > 100
+
+
+@pytest.mark.parametrize("at_once", [10, 20_000])
+def test_items_are_found_across_the_parts_of_a_long_text(monkeypatch, at_once):
+    monkeypatch.setattr(decontamination, "TEXT_WORDS", at_once)
+    item = " ".join(f"word{k}" for k in range(30))
+    items = decontamination.Items.read([(7, item.encode())], 0.6)
+    assert [x[0] for x in decontamination.find_items(items, f"{PROSE * 20} {item} {PROSE * 20}".encode())] == [7]
+
+
 def test_personal_data_spans():
     # Made-up data; the numbers only satisfy their check digits.
     text = "Write a.b@mail.example.org or call +44 20 7946 0018. Card 4111 1111 1111 1111, not 4111 1111 1111 1112. Host 10.0.0.256, 10.0.0.25. IBAN GB82 WEST 1234 5698 7654 32."
