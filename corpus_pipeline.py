@@ -21,7 +21,7 @@ from recspark.llm.tokens import default_tokenizer
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Only documents that pass the quality rules."""
-    return quality_rules(docs).where("quality.kept").drop("quality")
+    return quality_rules(docs, into="_quality").where("_quality.kept").drop("_quality")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Only documents that hold no benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return benchmark_leaks(docs, benchmark).where(F.size("leaks") == 0).drop("leaks")
+    return benchmark_leaks(docs, benchmark, into="_leaks").where(F.size("_leaks") == 0).drop("_leaks")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
