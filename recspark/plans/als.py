@@ -27,7 +27,7 @@ from recspark.operators import ids, ratings
 from recspark.operators.scoring import pair_ranks, ranking_scores_from_ranks, top_k_scores
 from recspark.plans import build, lists
 from recspark.plans.factors import ranked_lists, submission_lines
-from recspark.plans.holdout import CUTOFF, RANKING_DEPTH, regression_metrics
+from recspark.plans.holdout import CUTOFF, RANKING_DEPTH, pair_sides, popular_items, popularity_scores, regression_metrics
 from recspark.plans.news import usable_log
 from recspark.session import checkpoint_root, work_dir
 from recspark.sinks import files
@@ -348,6 +348,48 @@ def evaluate_als_holdout(spark: SparkSession, folder: str, cutoff: datetime = CU
     return _beside(errors, scores)
 
 
+def choose_news_model(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF, depth: int = RANKING_DEPTH) -> DataFrame:
+    """Do explicit scores, implicit signals or plain popularity foretell best what readers open later?
+
+    Each method sees the log before the cutoff and is scored by MAP@10 on the
+    users who also have later actions. The best one is then fitted on the whole
+    log and saved: ``model`` with ``user_ids`` and ``item_ids``, or ``popular_items``.
+    Without such users none is best and nothing is saved.
+    """
+    out = work_dir(spark, "choose_news_model")
+    usable = usable_log(spark, folder)
+    users = spark.read.parquet(files.write_table(dense_ids(usable, "user_key", "user_id"), f"{out}/user_ids"))
+    items = spark.read.parquet(files.write_table(dense_ids(usable, "item_key", "item_id"), f"{out}/item_ids"))
+
+    def encoded(rows: DataFrame, name: str) -> DataFrame:
+        rated = ratings.weighted_ratings(rows).join(users, "user_key").join(items, "item_key").select("user_id", "item_id", "rating")
+        return spark.read.parquet(files.write_table(rated, f"{out}/{name}"))
+
+    train = encoded(usable.where(F.col("action_ts") < F.lit(cutoff)), "train")
+    pairs = pair_sides(spark, folder, cutoff)
+    truth = pairs.where("in_truth").join(users, "user_key").join(items, "item_key").select("user_id", "item_id")
+    fits = {"explicit": {}, "implicit": {"implicitPrefs": True, "alpha": 1.0}}
+    scored = []
+    for method, settings in fits.items():
+        if not train.take(1):
+            scored.append((method, 0, None))
+            continue
+        model = fit_als(train, **settings)
+        tested = model.userFactors.join(truth.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
+        row = _ranking_scores(model, tested, train.select(F.col("user_id").alias("id"), "item_id"), truth, depth).first()
+        scored.append((method, row["n_users"], row[f"map_at_{depth}"]))
+    known = pairs.where("in_train").select("user_key").distinct()
+    row = popularity_scores(pairs, known, depth).first()
+    scored.append(("popularity", row["n_users"], row[f"map_at_{depth}"]))
+    # Of equal scores, max keeps the first.
+    best = max((s for s in scored if s[2] is not None), key=lambda s: s[2], default=None)
+    if best and best[0] in fits:
+        save_model(fit_als(encoded(usable, "ratings"), **fits[best[0]]), f"{out}/model")
+    elif best:
+        files.write_table(popular_items(pairs), f"{out}/popular_items")
+    return spark.createDataFrame([(*s, s is best) for s in scored], f"method string, n_users bigint, map_at_{depth} double, best boolean")
+
+
 def evaluate_als_in_sample(spark: SparkSession, folder: str, depth: int = RANKING_DEPTH) -> DataFrame:
     """Fit on all ratings and score against the same ratings, as the legacy evaluation did:
     MSE and RMSE, and MAP over each user's ranking of every item and precision@10, with

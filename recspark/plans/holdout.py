@@ -63,7 +63,7 @@ def holdout_truth_lists(spark: SparkSession, folder: str, cutoff: datetime = CUT
     return lists.select("user_key", "items", F.size("items").cast("int").alias("n_items"))
 
 
-def _pair_sides(spark: SparkSession, folder: str, cutoff: datetime) -> DataFrame:
+def pair_sides(spark: SparkSession, folder: str, cutoff: datetime) -> DataFrame:
     """The log folded to its pairs and the sides of the cutoff on which they occur, written once."""
     pairs = usable_log(spark, folder).groupBy("user_key", "item_key").agg(
         F.bool_or(F.col("action_ts") < F.lit(cutoff)).alias("in_train"), F.bool_or(F.col("action_ts") >= F.lit(cutoff)).alias("in_truth")
@@ -73,7 +73,7 @@ def _pair_sides(spark: SparkSession, folder: str, cutoff: datetime) -> DataFrame
 
 def ranking_lists_fixed(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF, depth: int = RANKING_DEPTH) -> DataFrame:
     """Per user with a vector and held-out items: top unseen ranking and the truth list."""
-    pairs = _pair_sides(spark, folder, cutoff)
+    pairs = pair_sides(spark, folder, cutoff)
     truth = ratings.seen_items(pairs.where("in_truth").select("user_key", "item_key"))
     users = tables.user_factors(spark, folder).join(truth.select("user_key"), "user_key", "left_semi")
     seen = pairs.where("in_train").select("user_key", "item_key").join(users.select("user_key"), "user_key", "left_semi")
@@ -128,17 +128,26 @@ def map_at_k_fixed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_popularity_baseline(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF, depth: int = RANKING_DEPTH) -> DataFrame:
-    """MAP@10 and precision@10 of recommending the items with most users before the cutoff, which any model must beat.
+    """MAP@10 and precision@10 of recommending the items with most users before the cutoff, which any model must beat."""
+    return popularity_scores(pair_sides(spark, folder, cutoff), tables.user_factors(spark, folder).select("user_key"), depth)
 
-    All users share one ranking of the items. An unseen item's place in a
-    user's own list is its shared rank less the number of better-ranked items
-    that the user has seen, so no list is ever built: the work is one row
-    per pair of the log.
+
+def popular_items(pairs: DataFrame) -> DataFrame:
+    """(item_key, n, rank) of the items of distinct (user_key, item_key) pairs, those with most users first."""
+    popular = pairs.groupBy("item_key").agg(F.count(F.lit(1)).alias("n"))
+    placed = ids.ordinal_positions(popular.select("item_key", "n", F.struct(-F.col("n"), "item_key").alias("order")), "order", "rank")
+    return placed.select("item_key", "n", "rank")
+
+
+def popularity_scores(pairs: DataFrame, users: DataFrame, depth: int = RANKING_DEPTH) -> DataFrame:
+    """n_users, MAP and precision at ``depth`` of recommending popular unseen items to those users who have truth.
+
+    ``pairs`` has (user_key, item_key, in_train, in_truth). All users share one
+    ranking of the items. An unseen item's place in a user's own list is its
+    shared rank less the number of better-ranked items that the user has seen,
+    so no list is ever built: the work is one row per pair of the log.
     """
-    pairs = _pair_sides(spark, folder, cutoff)
-    popular = pairs.where("in_train").groupBy("item_key").agg(F.count(F.lit(1)).alias("n"))
-    ranks = ids.ordinal_positions(popular.select("item_key", F.struct(-F.col("n"), "item_key").alias("order")), "order", "rank")
-    users = tables.user_factors(spark, folder).select("user_key")
+    ranks = popular_items(pairs.where("in_train"))
     ranked = pairs.join(users, "user_key", "left_semi").join(ranks.select("item_key", "rank"), "item_key", "left")
     seen_before = F.count_if("in_train").over(Window.partitionBy("user_key").orderBy("rank", "item_key"))
     place = F.when(~F.col("in_train"), F.col("rank") - seen_before)

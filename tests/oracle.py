@@ -16,7 +16,7 @@ import duckdb
 
 TABLES = [
     "news_actions", "news_catalog", "candidate_lines", "target_lines",
-    "user_factors", "item_factors", "archive_factors", "movie_ratings", "title_lines",
+    "user_factors", "item_factors", "archive_factors", "movie_ratings", "title_lines", "orders", "lineitem",
 ]
 
 _DUCK_TYPES = {
