@@ -45,6 +45,8 @@ METRICS = ("dot", "cosine", "legacy_cosine")
 # Rows of one side in a block, and scores that a task holds at once.
 BLOCK_ROWS = 32_768
 SCORES_AT_ONCE = 2_000_000
+# Candidates whose best score is compared first.
+GROUP = 64
 # Rows of one side in a block that returns all its pairs.
 ALL_PAIRS_ROWS = 1024
 # Up to so many queries are sent to the candidates.
@@ -77,6 +79,51 @@ def _scores(metric: str, dots: np.ndarray, qn: np.ndarray, cn: np.ndarray) -> np
     return np.where((qn == 0) | (cn == 0), np.nan, scores)
 
 
+def _near_best(k: int, qmat: np.ndarray, cmat: np.ndarray, skip: tuple[np.ndarray, np.ndarray]):
+    """Yield (query rows, candidate rows) of all pairs whose dot product may be among the k highest of its query.
+
+    Vectors of at most unit length are multiplied in single precision. The
+    k-th highest of the best scores of whole groups of candidates is a bound
+    that k candidates reach, so only groups with a score near it are looked into.
+    """
+    n, width = len(cmat), qmat.shape[1]
+    unit = lambda m, length: (m / np.where(length > 0, length, 1)).astype(np.float32)
+    q = unit(qmat, np.linalg.norm(qmat, axis=1, keepdims=True))
+    c = np.zeros((-(-n // GROUP) * GROUP, width), np.float32)
+    c[:n] = unit(cmat, np.linalg.norm(cmat, axis=1).max())
+    slack = np.float32(4 * (width + 4) * np.finfo(np.float32).eps)
+    step = max(1, SCORES_AT_ONCE // len(c))
+    for at in range(0, len(q), step):
+        value = q[at : at + step] @ c.T
+        value[:, n:] = -np.inf
+        lo, hi = np.searchsorted(skip[0], [at, at + step])
+        value[skip[0][lo:hi] - at, skip[1][lo:hi]] = -np.inf
+        value = value.reshape(len(value), -1, GROUP)
+        tops = value.max(axis=2)
+        least = np.partition(tops, -k, axis=1)[:, -k] - slack
+        rows, groups = np.nonzero((tops >= least[:, None]) & (tops > -np.inf))
+        inside = value[rows, groups]
+        found, place = np.nonzero((inside >= least[rows, None]) & (inside > -np.inf))
+        yield rows[found] + at, groups[found] * GROUP + place
+
+
+def _best_dots(k: int, qmat: np.ndarray, cmat: np.ndarray, skip: tuple[np.ndarray, np.ndarray]):
+    """As _best for dot products of finite vectors and far more than k candidates."""
+    for rows, cols in _near_best(k, qmat, cmat, skip):
+        scores = np.empty(len(rows))
+        for i in range(0, len(rows), SCORES_AT_ONCE // 16):
+            part = slice(i, i + SCORES_AT_ONCE // 16)
+            scores[part] = ordered_dot(qmat[rows[part]], cmat[cols[part]])
+        yield _first_k(k, rows, cols, scores)
+
+
+def _first_k(k: int, rows: np.ndarray, cols: np.ndarray, scores: np.ndarray):
+    order = np.lexsort((cols, np.where(np.isnan(scores), np.inf, -scores), rows))
+    rows, cols, scores = rows[order], cols[order], scores[order]
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return rows[place < k], cols[place < k], scores[place < k]
+
+
 def _best(metric: str, k: int | None, qmat: np.ndarray, cmat: np.ndarray, skip: tuple[np.ndarray, np.ndarray]):
     """Yield (query rows, candidate rows, scores) of the k best per query; candidates are in key order.
 
@@ -86,6 +133,9 @@ def _best(metric: str, k: int | None, qmat: np.ndarray, cmat: np.ndarray, skip:
     """
     qn, cn = np.sqrt(ordered_dot(qmat, qmat)), np.sqrt(ordered_dot(cmat, cmat))
     take = len(cmat) if k is None else min(k, len(cmat))
+    if metric == "dot" and take * GROUP < len(cmat) and np.isfinite(qn).all() and np.isfinite(cn).all():
+        yield from _best_dots(take, qmat, cmat, skip)
+        return
     largest = {"dot": qn * cn.max(), "cosine": np.ones_like(qn), "legacy_cosine": qn * qn}[metric]
     step = max(1, SCORES_AT_ONCE // len(cmat))
     for at in range(0, len(qmat), step):
@@ -105,10 +155,7 @@ def _best(metric: str, k: int | None, qmat: np.ndarray, cmat: np.ndarray, skip:
         for i in range(0, len(rows), SCORES_AT_ONCE // 16):
             r, c = rows[i : i + SCORES_AT_ONCE // 16], cols[i : i + SCORES_AT_ONCE // 16]
             scores[i : i + len(r)] = _scores(metric, ordered_dot(qmat[r], cmat[c]), qn[r], cn[c])
-        order = np.lexsort((cols, np.where(np.isnan(scores), np.inf, -scores), rows))
-        rows, cols, scores = rows[order], cols[order], scores[order]
-        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        yield rows[place < take], cols[place < take], scores[place < take]
+        yield _first_k(take, rows, cols, scores)
 
 
 def _scored_rows(qkeys, ckeys, found: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:

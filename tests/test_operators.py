@@ -4,12 +4,13 @@ import glob
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from recspark.functions import ranking
 from recspark.functions.text import strip_ascii
-from recspark.operators import ids, profile, ratings
+from recspark.operators import ids, profile, ratings, scoring
 from recspark.operators.scoring import pair_ranks, ranking_scores_from_ranks, top_k_scores
 from recspark.sinks import batches, files
 
@@ -317,3 +318,26 @@ def test_ranking_scores_from_ranks(spark):
     assert row["n_users"] == 2
     assert row["map"] == pytest.approx(((1 + 2 / 3) / 2 + 1 / 2) / 2)
     assert row["precision_at_2"] == pytest.approx((1 / 2 + 1 / 2) / 2)
+
+
+def test_quick_product_leaves_few_candidates():
+    rng = np.random.default_rng(4)
+    queries, candidates = rng.normal(size=(200, 50)), rng.normal(size=(5000, 50))
+    rows = np.concatenate([r for r, _ in scoring._near_best(5, queries, candidates, scoring.NO_PAIRS)])
+    counts = np.bincount(rows, minlength=200)
+    assert counts.min() >= 5 and counts.mean() < 10
+
+
+def test_equal_scores_and_excluded_pairs_in_a_large_block(spark):
+    """The quick product only narrows down: equal vectors tie by key, excluded ones never come back, and far-off lengths do no harm."""
+    rng = np.random.default_rng(8)
+    vectors = np.repeat(rng.normal(size=(300, 5)), 3, axis=0) * np.where(np.arange(900) % 7 == 0, 1e-9, 1)[:, None]
+    users = rng.normal(size=(40, 5)) * 1e20
+    seen = {(u, int(c)) for u in range(40) for c in np.argsort(-(vectors @ users[u]))[: u % 9]}
+    table = lambda rows, key: spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], f"{key} int, features array<double>")
+    exclude = spark.createDataFrame(sorted(seen), "u int, c int")
+    found = top_k_scores(table(users, "u"), table(vectors, "c"), "u", "c", 4, exclude=exclude, block_size=1000).collect()
+    ordered = sum(users[:, None, d] * vectors[None, :, d] for d in range(5))
+    for u in range(40):
+        best = sorted((c for c in range(900) if (u, c) not in seen), key=lambda c: (-ordered[u, c], c))[:4]
+        assert [r["c"] for r in sorted((r for r in found if r["u"] == u), key=lambda r: r["rank"])] == best
