@@ -5,6 +5,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -341,3 +342,15 @@ def test_equal_scores_and_excluded_pairs_in_a_large_block(spark):
     for u in range(40):
         best = sorted((c for c in range(900) if (u, c) not in seen), key=lambda c: (-ordered[u, c], c))[:4]
         assert [r["c"] for r in sorted((r for r in found if r["u"] == u), key=lambda r: r["rank"])] == best
+
+
+def test_ranks_without_near_ties_need_no_second_scoring(monkeypatch):
+    rng = np.random.default_rng(6)
+    queries, candidates = rng.normal(size=(20, 8)), rng.normal(size=(500, 8))
+    own = sum(queries[:, None, d] * candidates[None, :, d] for d in range(8))
+    pairs = [(q, c) for q in range(20) for c in range(q, 500, 97)]
+    rows = [("q", q, -1, 0.0, v) for q, v in enumerate(queries)] + [("c", -1, c, 0.0, v) for c, v in enumerate(candidates)]
+    rows += [("x", q, c, own[q, c], None) for q, c in pairs]
+    monkeypatch.setattr(scoring, "_above", None)
+    found = scoring._rank_counts(pd.DataFrame(rows, columns=["kind", "q", "c", "s", "f"]))
+    assert {(r.q, r.c): r.above for r in found.itertuples()} == {(q, c): (own[q] > own[q, c]).sum() for q, c in pairs}
