@@ -26,31 +26,38 @@ from recspark.sources import tables
 from recspark.sources.tables import ACTION_COLUMNS
 
 
+# Up to so many unknown keys (about 150 MB of each executor) are sent to the log's rows.
+BROADCAST_KEYS = 1_000_000
+
+
+def _unknown_keys(used: DataFrame, dictionary: DataFrame, key: str, out: str) -> DataFrame:
+    """The log's distinct keys that a dictionary lacks, written once, with a flag to join them by."""
+    missing = used.select(key).distinct().join(dictionary.select(key), key, "left_anti")
+    written = used.sparkSession.read.parquet(files.write_table(missing, f"{out}/unknown_{key}"))
+    flagged = written.withColumn(f"_unknown_{key}", F.lit(True))
+    return F.broadcast(flagged) if written.count() <= BROADCAST_KEYS else flagged
+
+
 def rejection_reason(log_rows: DataFrame, users: DataFrame, items: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """The log with a ``reason`` column: the first failed check, or null for a used row.
 
     Key checks join the log to the distinct log keys missing from each
-    dictionary. Those sets are small next to the log, so adaptive execution
-    broadcasts them after measuring them, and falls back to a shuffle join
-    with skew splitting when they are not. ``keys`` may give the usable rows'
-    user and item keys, if they were folded before, to save reading the log.
+    dictionary. Those sets are small next to the log, so they are counted
+    first and sent to where its rows are read: neither the log nor a hot
+    account is shuffled. Only very many unknown keys need a shuffle join,
+    with skew splitting. ``keys`` may give the usable rows' user and item
+    keys, if they were folded before, to save reading the log.
     """
     usable = log_rows.where(F.col("item_key").isNotNull() & is_tracked_action("action")) if keys is None else keys
-    missing_users = (
-        usable.select("user_key").distinct().join(users.select("user_key"), "user_key", "left_anti")
-        .withColumn("_unknown_user", F.lit(True))
-    )
-    missing_items = (
-        usable.select("item_key").distinct().join(items.select("item_key"), "item_key", "left_anti")
-        .withColumn("_unknown_item", F.lit(True))
-    )
-    flagged = log_rows.join(missing_users, "user_key", "left").join(missing_items, "item_key", "left")
+    out = work_dir(log_rows.sparkSession, "unknown_keys")
+    flagged = log_rows.join(_unknown_keys(usable, users, "user_key", out), "user_key", "left")
+    flagged = flagged.join(_unknown_keys(usable, items, "item_key", out), "item_key", "left")
     reason = (
         F.when(F.col("item_key").isNull(), "null_item")
         .when(F.col("action").isNull(), "null_action")
         .when(~is_tracked_action("action"), "unknown_action")
-        .when(F.col("user_key").isNull() | F.col("_unknown_user").isNotNull(), "unknown_user")
-        .when(F.col("_unknown_item").isNotNull(), "unknown_item")
+        .when(F.col("user_key").isNull() | F.col("_unknown_user_key").isNotNull(), "unknown_user")
+        .when(F.col("_unknown_item_key").isNotNull(), "unknown_item")
     )
     return flagged.select(*ACTION_COLUMNS, reason.alias("reason"))
 

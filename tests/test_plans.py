@@ -92,3 +92,18 @@ def test_log_is_read_once_for_rankings_and_twice_for_ratings(spark, sf0001, monk
     plans.clear()
     build.build_ratings(spark, sf0001)
     assert log_scans() == 2
+
+
+def test_rejected_rows_are_found_without_a_shuffle_of_the_log(spark, sf0001, monkeypatch):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent = build.quarantined_rows(spark, sf0001)
+        text = plan_text(sent)
+        assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text and "hashpartitioning" not in text
+        # Too many unknown keys to send them: the same rows by a shuffle.
+        monkeypatch.setattr(build, "BROADCAST_KEYS", 0)
+        shuffled = build.quarantined_rows(spark, sf0001)
+        assert "SortMergeJoin" in plan_text(shuffled)
+        assert sorted(map(str, shuffled.collect())) == sorted(map(str, sent.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
