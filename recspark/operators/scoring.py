@@ -303,6 +303,17 @@ def best_per_query(scored: DataFrame, k: int | None, query_out: str, cand_out: s
     )
 
 
+def pair_scores(pairs: DataFrame, queries: DataFrame, candidates: DataFrame, query_key: str, cand_key: str) -> DataFrame:
+    """The dot product ``prediction`` of each given pair whose query and candidate both have a vector in ``features``.
+
+    Pairs meet the candidates last and carry a query vector by then. Hashing
+    the candidates saves sorting these wide rows, which would spill.
+    """
+    q = queries.select(query_key, F.col("features").alias("_qf"))
+    c = candidates.select(cand_key, F.col("features").alias("_cf")).hint("shuffle_hash")
+    return pairs.join(q, query_key).join(c, cand_key).select(*pairs.columns, dot("_qf", "_cf").alias("prediction"))
+
+
 def _above(vector: np.ndarray, cmat: np.ndarray, own: np.ndarray, before: np.ndarray) -> np.ndarray:
     """How many candidates come before each of one query's pairs, from scores in fixed order; equal ones stay in key order."""
     value = -ordered_dot(vector, cmat)
@@ -383,7 +394,7 @@ def pair_ranks(
     cblock = F.pmod(F.xxhash64("c"), F.lit(cb)).cast("int").alias("cb")
     every_block = F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("cb")
     scored = (
-        wanted.join(q.withColumnRenamed("f", "qf"), "q").join(c.withColumnRenamed("f", "cf"), "c")
+        wanted.join(q.withColumnRenamed("f", "qf"), "q").join(c.withColumnRenamed("f", "cf").hint("shuffle_hash"), "c")
         .select("q", "c", dot("qf", "cf").alias("s"), F.pmod(F.xxhash64("c"), "parts").cast("int").alias("part"))
     )
     none = {"q": F.lit(None).cast(qtype), "c": F.lit(None).cast(ctype), "s": F.lit(None).cast("double"), "f": F.lit(None).cast(ftype)}

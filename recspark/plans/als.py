@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from recspark.functions import ranking
 from recspark.functions.text import before_first_comma, fixed_decimals
-from recspark.functions.vectors import dot
 from recspark.operators import ids, ratings
-from recspark.operators.scoring import pair_ranks, ranking_scores_from_ranks, top_k_scores
+from recspark.operators.scoring import pair_ranks, pair_scores, ranking_scores_from_ranks, top_k_scores
 from recspark.plans import build, lists
 from recspark.plans.factors import ranked_lists, submission_lines
 from recspark.plans.holdout import CUTOFF, RANKING_DEPTH, pair_sides, popular_items, popularity_scores, regression_metrics
@@ -139,10 +138,8 @@ def predict_ratings_als(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _predict(rated: DataFrame, model: ALSModel) -> DataFrame:
-    users = model.userFactors.select(F.col("id").alias("user_id"), F.col("features").alias("uf"))
-    items = model.itemFactors.select(F.col("id").alias("item_id"), F.col("features").alias("vf"))
-    joined = rated.join(users, "user_id").join(items, "item_id")
-    return joined.select("user_id", "item_id", "rating", dot("uf", "vf").alias("prediction"))
+    users, items = model.userFactors.withColumnRenamed("id", "user_id"), model.itemFactors.withColumnRenamed("id", "item_id")
+    return pair_scores(rated.select("user_id", "item_id", "rating"), users, items, "user_id", "item_id")
 
 
 def _unseen_top(model: ALSModel, users: DataFrame, rated: DataFrame, k: int) -> DataFrame:

@@ -18,7 +18,7 @@ from recspark.functions.text import fixed_decimals, strip_ascii
 from recspark.functions.vectors import dot, norm
 from recspark.operators.fold_in import fold_in_users
 from recspark.operators.long_first import top_k_long_first
-from recspark.operators.scoring import best_per_query, grouped_scores, top_k_scores
+from recspark.operators.scoring import best_per_query, grouped_scores, pair_scores, top_k_scores
 from recspark.plans.lists import ASCII_SPACE_SQL
 from recspark.plans.news import news_ratings, target_keys, usable_log
 from recspark.session import work_dir
@@ -54,10 +54,7 @@ def lookup_item_factors(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_pairs_fixed(spark: SparkSession, folder: str) -> DataFrame:
     """Dot-product prediction for every acted-on pair whose user and item both have a vector."""
-    users = tables.user_factors(spark, folder).select("user_key", F.col("features").alias("uf"))
-    items = tables.item_factors(spark, folder).select("item_key", F.col("features").alias("vf"))
-    pairs = seen_pairs(spark, folder).join(users, "user_key").join(items, "item_key")
-    return pairs.select("user_key", "item_key", dot("uf", "vf").alias("prediction"))
+    return pair_scores(seen_pairs(spark, folder), tables.user_factors(spark, folder), tables.item_factors(spark, folder), "user_key", "item_key")
 
 
 def recommend_top5_fixed(spark: SparkSession, folder: str) -> DataFrame:

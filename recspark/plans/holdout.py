@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recspark.functions import ranking
-from recspark.functions.vectors import dot
 from recspark.operators import ids, ratings
-from recspark.operators.scoring import top_k_scores
+from recspark.operators.scoring import pair_scores, top_k_scores
 from recspark.plans.factors import ranked_lists
 from recspark.plans.news import usable_log
 from recspark.session import work_dir
@@ -37,10 +36,7 @@ def join_predictions_fixed(spark: SparkSession, folder: str, cutoff: datetime =
     """Each held-out rating with the saved model's dot-product prediction."""
     _, truth = _split(spark, folder, cutoff)
     held_out = ratings.weighted_ratings(truth)
-    users = tables.user_factors(spark, folder).select("user_key", F.col("features").alias("uf"))
-    items = tables.item_factors(spark, folder).select("item_key", F.col("features").alias("vf"))
-    joined = held_out.join(users, "user_key").join(items, "item_key")
-    return joined.select("user_key", "item_key", "rating", dot("uf", "vf").alias("prediction"))
+    return pair_scores(held_out, tables.user_factors(spark, folder), tables.item_factors(spark, folder), "user_key", "item_key")
 
 
 def regression_metrics(scored: DataFrame, rating: str = "rating", prediction: str = "prediction") -> DataFrame:

@@ -1,5 +1,7 @@
 """Guards on the physical plans and on partitioning independence."""
 
+import re
+
 import pytest
 
 from recspark.plans import build, factors, holdout, lists, news
@@ -107,3 +109,14 @@ def test_rejected_rows_are_found_without_a_shuffle_of_the_log(spark, sf0001, mon
         assert sorted(map(str, shuffled.collect())) == sorted(map(str, sent.collect()))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("job", [factors.predict_pairs_fixed, holdout.join_predictions_fixed], ids=lambda j: j.__name__)
+def test_predictions_never_sort_pairs_with_their_vectors(spark, sf0001, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(job(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One sort for each side of the join with the users.
+    assert "ShuffledHashJoin" in text and len(re.findall(r"^\(\d+\) Sort$", text, re.M)) == 2
