@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from recspark.sinks.batches import overwrite_partitions
 from recspark.sources import tables
 from recspark.sources.tables import ACTION_COLUMNS
 
+# Log rows that a task searches for copies at once.
+ROWS_PER_TASK = 500_000
+
 
 def malformed_reason(item: str = "item_key", action: str = "action") -> F.Column:
     """The first reason a log row is malformed, or null when it is well formed."""
@@ -27,12 +31,15 @@ def malformed_reason(item: str = "item_key", action: str = "action") -> F.Column
 def clean_actions(log_rows: DataFrame) -> DataFrame:
     """Distinct well-formed rows (nulls equal) with their UTC action date.
 
-    The distinct is a grouping on all six columns: partial aggregation drops
-    resent copies map-side, and hashing on every column spreads even a hot
-    account's rows over all tasks.
+    Few rows have copies, so a task that looked for them before the shuffle
+    would hold nearly all it reads. Rows are dealt by all six columns instead,
+    over tasks whose number grows with the log; a hot account's rows are
+    spread over all of them.
     """
-    well_formed = log_rows.where(is_usable_action())
-    return well_formed.select(*ACTION_COLUMNS).distinct().withColumn("action_date", utc_date("action_ts"))
+    well_formed = log_rows.where(is_usable_action()).select(*ACTION_COLUMNS)
+    least = int(log_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(least, math.ceil(log_rows.count() / ROWS_PER_TASK))
+    return well_formed.repartition(parts, *ACTION_COLUMNS).distinct().withColumn("action_date", utc_date("action_ts"))
 
 
 def write_clean_actions(clean: DataFrame, path: str) -> str:

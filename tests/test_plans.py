@@ -1,10 +1,12 @@
 """Guards on the physical plans and on partitioning independence."""
 
+import math
 import re
 
 import pytest
 
-from recspark.plans import build, factors, holdout, lists, news
+from recspark.plans import build, factors, holdout, ingest, lists, news
+from recspark.sources import tables
 
 
 def plan_text(df) -> str:
@@ -120,3 +122,12 @@ def test_predictions_never_sort_pairs_with_their_vectors(spark, sf0001, job):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # One sort for each side of the join with the users.
     assert "ShuffledHashJoin" in text and len(re.findall(r"^\(\d+\) Sort$", text, re.M)) == 2
+
+
+def test_copies_in_the_log_are_sought_after_the_shuffle_in_bounded_parts(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 100)
+    log = tables.news_actions(spark, sf0001)
+    text = plan_text(ingest.clean_actions(log))
+    assert f", {math.ceil(log.count() / 100)}), REPARTITION_BY_NUM" in text
+    tree = text[: text.index("\n(1) ")]
+    assert tree.rindex("HashAggregate") < tree.rindex("Exchange")
