@@ -131,3 +131,13 @@ def test_copies_in_the_log_are_sought_after_the_shuffle_in_bounded_parts(spark,
     assert f", {math.ceil(log.count() / 100)}), REPARTITION_BY_NUM" in text
     tree = text[: text.index("\n(1) ")]
     assert tree.rindex("HashAggregate") < tree.rindex("Exchange")
+
+
+def test_rejection_reasons_are_counted_without_moving_log_rows(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(build.quarantine_reason_counts(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only the counts are shuffled, and nothing is sorted.
+    assert text.count("hashpartitioning(") == 1 and "Sort" not in text
