@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from recspark.operators import ratings
 from recspark.plans import build, factors, holdout, ingest, lists, news
 from recspark.sources import tables
 
@@ -141,3 +142,16 @@ def test_rejection_reasons_are_counted_without_moving_log_rows(spark, sf0001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # Only the counts are shuffled, and nothing is sorted.
     assert text.count("hashpartitioning(") == 1 and "Sort" not in text
+
+
+def test_true_counts_serve_the_check_for_unknown_keys(spark, sf0001):
+    log = tables.news_actions(spark, sf0001)
+    folded = ratings.action_counts(news.usable_log(spark, sf0001))
+    users, items = lists.user_dictionary(spark, sf0001), lists.item_dictionary(spark, sf0001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = build.rejection_reason(log, users, items, folded)
+        assert "hashpartitioning(" not in plan_text(checked) and "SortMergeJoin" not in plan_text(checked)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(str, checked.where("reason is not null").collect())) == sorted(map(str, build.quarantined_rows(spark, sf0001).collect()))
