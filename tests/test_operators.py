@@ -354,3 +354,20 @@ def test_ranks_without_near_ties_need_no_second_scoring(monkeypatch):
     monkeypatch.setattr(scoring, "_above", None)
     found = scoring._rank_counts(pd.DataFrame(rows, columns=["kind", "q", "c", "s", "f"]))
     assert {(r.q, r.c): r.above for r in found.itertuples()} == {(q, c): (own[q] > own[q, c]).sum() for q, c in pairs}
+
+
+def test_pairs_reach_python_without_null_vectors(vectors, monkeypatch):
+    def filled(score):
+        def check(pdf: pd.DataFrame) -> pd.DataFrame:
+            assert pdf["f"].notna().all()
+            return score(pdf)
+
+        return check
+
+    users, items, *_ = vectors
+    pairs = users.select("user_key").crossJoin(items.select("item_key").limit(1))
+    block_scores, rank_counts = scoring._block_scores, scoring._rank_counts
+    monkeypatch.setattr(scoring, "_block_scores", lambda *settings: filled(block_scores(*settings)))
+    monkeypatch.setattr(scoring, "_rank_counts", filled(rank_counts))
+    assert top_k_scores(users, items, "user_key", "item_key", 2, exclude=pairs).count() > 0
+    assert pair_ranks(users, items, pairs, "user_key", "item_key").count() == pairs.count()
