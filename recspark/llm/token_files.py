@@ -93,6 +93,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # The worker may have encoded texts before; reading whole files needs that memory.
+    unit_encoder.cache_clear()
     for batch in batches:
         for path, data in zip(batch.column(0).to_pylist(), batch.column(1)):
             for keys, lengths, before, ids in read_blocks(data.as_py()):

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from recspark.llm import archives, decontamination, packing, packing_plan, pii, quality, repeats, simhash, token_counts, token_files
 from recspark.llm.packed_words import pack, unpack
-from recspark.llm.tokens import UnitEncoder, default_tokenizer
+from recspark.llm.tokens import UnitEncoder, default_tokenizer, unit_encoder
 from recspark.llm.transcripts import fit_roles, format_transcripts
 
 PROSE = "The quick brown fox jumps over the lazy dog while nine wise owls watch from an old oak tree near the river. "
@@ -74,6 +74,12 @@ def test_token_files_hold_every_id_in_order(spark, odd_docs, no_docs, scratch):
     assert token_files.summarize_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_reading_token_files_frees_the_encoder():
+    unit_encoder(default_tokenizer("byte_bpe_50k.json"))
+    assert not list(token_files._summaries(iter([])))
+    assert unit_encoder.cache_info().currsize == 0
+
+
 @pytest.mark.parametrize("frequent", [0, 5, 1000])
 def test_token_counts_need_no_ids(odd_docs, no_docs, frequent):
     path = default_tokenizer("byte_bpe_50k.json")
