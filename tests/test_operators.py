@@ -231,6 +231,35 @@ def test_few_queries_are_scored_without_shuffling_the_candidates(vectors):
     assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
 
 
+@pytest.mark.parametrize("metric", ["dot", "cosine"])
+def test_whole_rankings_are_made_without_shuffling_pairs(spark, metric):
+    # Items share vectors, one has zeros only, and two rows of users have the same key.
+    rng = random.Random(4)
+    kinds = [[rng.uniform(-1, 1) for _ in range(5)] for _ in range(9)] + [[0.0] * 5]
+    people = [(f"u{i % 29:02d}", [rng.uniform(-1, 1) for _ in range(5)]) for i in range(30)]
+    things = [(f"i{i:03d}", kinds[i % 10]) for i in range(70)]
+    users = spark.createDataFrame(people, "user_key string, features array<double>")
+    items = spark.createDataFrame(things, "item_key string, features array<double>")
+    every = top_k_scores(users, items, "user_key", "item_key", None, metric=metric)
+    plan = every._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("MapInArrow")] and "Window" not in plan
+
+    def score(a, b):
+        dots, qn, cn = (sum(x * y for x, y in zip(*pair)) for pair in ((a, b), (a, a), (b, b)))
+        return dots if metric == "dot" else dots / (math.sqrt(qn) * math.sqrt(cn)) if cn else None
+
+    expected = {}
+    for user, vector in people:
+        expected.setdefault(user, []).extend((score(vector, other), item) for item, other in things)
+    rows = every.orderBy("user_key", "rank").collect()
+    for user, found in expected.items():
+        found.sort(key=lambda f: (f[0] is None, -(f[0] or 0), f[1]))
+        own = [r for r in rows if r["user_key"] == user]
+        assert [r["rank"] for r in own] == list(range(1, len(found) + 1))
+        assert [r["item_key"] for r in own] == [f[1] for f in found]
+        assert [r["score"] for r in own] == pytest.approx([f[0] for f in found])
+
+
 def test_user_who_rated_every_item_gets_exact_ranks(spark):
     rng = random.Random(8)
     items = spark.createDataFrame(
