@@ -48,12 +48,12 @@ TUNED_REGULARIZATIONS = (0.01, 0.1)
 
 
 def als_blocks(spark: SparkSession) -> int:
-    """The number of blocks per side that this session's fits use."""
+    """The number of user blocks that this session's fits use."""
     return int(spark.conf.get(BLOCKS_SETTING, str(ALS_BLOCKS)))
 
 
 def save_model(model: ALSModel, path: str) -> None:
-    """Save a model, and beside it (path_settings) the number of blocks of its fit."""
+    """Save a model, and beside it (path_settings) the number of user blocks of its fit."""
     spark = model.userFactors.sparkSession
     model.write().save(path)
     spark.createDataFrame([(als_blocks(spark),)], "blocks int").coalesce(1).write.json(f"{path}_settings")
@@ -65,8 +65,11 @@ def fit_als(
 ) -> ALSModel:
     """Fit explicit ALS on (user int, item int, rating) rows.
 
-    The factors depend on the number of blocks, which bounds how many tasks
-    fit them. It comes from the session setting BLOCKS_SETTING unless given.
+    The factors depend on the number of user blocks, which bounds how many
+    tasks fit them. It comes from the session setting BLOCKS_SETTING unless given.
+    Each iteration sends every user vector to nearly every item block, and
+    users far outnumber items, so there are half as many item blocks. The fit
+    starts from the user vectors: item blocks change its factors by rounding only.
 
     Iterations are checkpointed to the shared checkpoint folder, which cuts
     the lineage ALS builds up across iterations.
@@ -75,7 +78,7 @@ def fit_als(
     blocks = blocks or als_blocks(ratings_df.sparkSession)
     params = {"checkpointInterval": 5, **ALS_SETTINGS, **settings}
     als = ALS(
-        userCol=user, itemCol=item, ratingCol=rating, seed=seed, numUserBlocks=blocks, numItemBlocks=blocks,
+        userCol=user, itemCol=item, ratingCol=rating, seed=seed, numUserBlocks=blocks, numItemBlocks=-(-blocks // 2),
         nonnegative=False, coldStartStrategy="nan", **params,
     )
     return als.fit(ratings_df.select(user, item, F.col(rating).cast("float").alias(rating)))

@@ -33,6 +33,19 @@ def fitted(spark):
     return rated, als.fit_als(rated)
 
 
+def test_fewer_item_blocks_leave_the_factors_as_they_are(spark, fitted, monkeypatch):
+    rated, model = fitted
+    fit = als.ALS.fit
+    monkeypatch.setattr(als.ALS, "fit", lambda self, rows: (self, rows))
+    settings, rows = als.fit_als(rated, blocks=10)
+    # Every user vector is sent to nearly every item block.
+    assert (settings.getNumUserBlocks(), settings.getNumItemBlocks()) == (10, 5)
+    square = fit(settings.setNumItemBlocks(10), rows)
+    for ours, other in ((model.userFactors, square.userFactors), (model.itemFactors, square.itemFactors)):
+        found, expected = (np.array([r["features"] for r in side.orderBy("id").collect()]) for side in (ours, other))
+        assert found == pytest.approx(expected, abs=1e-4)
+
+
 def test_one_vector_of_rank_length_per_rated_id(fitted):
     rated, model = fitted
     users = {r["id"]: r["features"] for r in model.userFactors.collect()}
